@@ -130,3 +130,54 @@ def global_row_numbers(df: DataFrame, order_col: str, out: str = "row_no",
     return (with_block.join(offsets, "_block")
             .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
             .drop("_block", "_offset"))
+
+
+def number_per_key(df: DataFrame, keys: Sequence[str], time_col: str,
+                   tie_breaks: Sequence[str] = (), out: str = "point_no",
+                   bucket_seconds: int = 86_400) -> DataFrame:
+    """Number each key's rows from 1 in ``(time_col, *tie_breaks)`` order, in parallel.
+
+    Rows are counted per ``(key, time bucket)``; a running sum over the small per-bucket
+    table gives every bucket its starting number, and each bucket numbers its own rows.
+    """
+    keys = list(keys)
+    part = [*keys, "_bucket"]
+    base = df.withColumn("_bucket", bucket_index(F.col(time_col), bucket_seconds))
+    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*part, F.coalesce(F.sum("_n").over(by_bucket), F.lit(0))
+                           .alias("_start"))
+    w = Window.partitionBy(*part).orderBy(F.col(time_col), *[F.col(c) for c in tie_breaks])
+    return (_null_safe_join(base, starts, part, "inner")
+            .withColumn(out, F.col("_start") + F.row_number().over(w))
+            .drop("_bucket", "_start"))
+
+
+def blocked(df: DataFrame, number_col: str, before: int, after: int,
+            block: int = 1 << 16) -> DataFrame:
+    """Copy rows so that a frame of ``before`` rows back and ``after`` rows ahead can be
+    evaluated per ``(key, _blk)`` partition instead of per key.
+
+    ``number_col`` numbers each key's rows consecutively. Every row is emitted for its own
+    block (``_own`` true) and, as read-only context, for the neighbouring block whose frames
+    reach it. Window functions partitioned by ``(*keys, "_blk")`` and ordered by
+    ``number_col`` then give exact results on the ``_own`` rows.
+    """
+    block = max(block, before, after, 1)
+    n = F.col(number_col) - 1
+    blk = (n / block).cast("bigint")
+    off = F.pmod(n, F.lit(block))
+    copies = F.array(F.struct(blk.alias("b"), F.lit(True).alias("own")))
+    if before > 0:
+        copies = F.when(off >= block - before,
+                        F.concat(copies, F.array(F.struct((blk + 1).alias("b"),
+                                                          F.lit(False).alias("own"))))
+                        ).otherwise(copies)
+    if after > 0:
+        copies = F.when((off < after) & (blk > 0),
+                        F.concat(copies, F.array(F.struct((blk - 1).alias("b"),
+                                                          F.lit(False).alias("own"))))
+                        ).otherwise(copies)
+    return (df.withColumn("_c", F.explode(copies))
+            .withColumn("_blk", F.col("_c.b")).withColumn("_own", F.col("_c.own")).drop("_c"))

@@ -47,3 +47,25 @@ def as_multiset(rows) -> dict:
         k = tuple(norm(v) for v in r)
         out[k] = out.get(k, 0) + 1
     return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got, want, key_len: int) -> None:
+    """Equal row sets, matched on the first ``key_len`` columns, floats compared closely."""
+    def key(r):
+        return tuple((v is None, v) for v in r[:key_len])
+    g, w = sorted(got, key=key), sorted(want, key=key)
+    assert len(g) == len(w), (len(g), len(w))
+    for a, b in zip(g, w):
+        assert _close(tuple(a), tuple(b)), (a, b)
