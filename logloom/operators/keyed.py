@@ -181,3 +181,25 @@ def blocked(df: DataFrame, number_col: str, before: int, after: int,
                         ).otherwise(copies)
     return (df.withColumn("_c", F.explode(copies))
             .withColumn("_blk", F.col("_c.b")).withColumn("_own", F.col("_c.own")).drop("_c"))
+
+
+def number_by_order(df: DataFrame, keys: Sequence[str], order_col: str, out: str = "row_no",
+                    block: int = 1 << 20, start: int = 0) -> DataFrame:
+    """Number each key's rows consecutively from ``start`` in ``order_col`` order, where
+    ``order_col`` is integral and unique within a key.
+
+    Like :func:`global_row_numbers` but per key: counts per ``(key, block of order
+    values)``, starting offsets from a running sum over that small table, and per-block
+    numbering in parallel.
+    """
+    keys = list(keys)
+    part = [*keys, "_block"]
+    base = df.withColumn("_block", F.floor(F.col(order_col) / block).cast("bigint"))
+    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    by_block = Window.partitionBy(*keys).orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*part, F.coalesce(F.sum("_n").over(by_block), F.lit(0)).alias("_start"))
+    w = Window.partitionBy(*part).orderBy(order_col)
+    return (_null_safe_join(base, starts, part, "inner")
+            .withColumn(out, F.col("_start") + F.row_number().over(w) - 1 + start)
+            .drop("_block", "_start"))
