@@ -1,0 +1,265 @@
+"""Continuous jobs: raw landing, transaction loading, trade detection, window join,
+windowed and running error counts, and the SQL rule monitor.
+
+Each function takes a streaming DataFrame and returns a started ``StreamingQuery`` (or
+the streaming DataFrame to start), so the same job runs from a broker topic in
+production and from replayed files in tests. Every query writes through a checkpoint
+folder: offsets, state and sink commits recover together after a stop or a lost executor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logloom.functions.text import utf8_text
+from logloom.functions.time import utc_date
+from logloom.operators.parsing import (
+    TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
+)
+from logloom.plans.common import (
+    SUCCESS_CODE, TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic,
+)
+from logloom.plans.feeds import JOIN_WINDOW_MS, tokenize_keyed
+from logloom.sinks.alerts import Sender, alert_sink
+from logloom.sinks.tables import batch_log_sink
+from logloom.sources.envelope import IDENTITY
+from logloom.streaming.sequences import detect_sequences_stream
+
+DEDUPE_DELAY = "3 hours"
+
+
+@dataclass(frozen=True)
+class Trigger:
+    """How a query is driven: ``available_now`` drains what is there and stops;
+    otherwise it runs micro-batches every ``interval``."""
+
+    available_now: bool = True
+    interval: str = "5 seconds"
+
+    def apply(self, writer):
+        if self.available_now:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=self.interval)
+
+
+DRAIN = Trigger()
+
+
+def distinct_stream(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Drop redelivered copies across micro-batches.
+
+    Copies are identical, timestamp included, so the timestamp joins the identity and the
+    watermark bounds the state: identities older than ``delay`` behind the newest message
+    are forgotten (a copy that late would be dropped as late data).
+    """
+    return messages.withWatermark("timestamp", delay) \
+        .dropDuplicates([*IDENTITY, "timestamp"])
+
+
+def land_raw_messages(messages: DataFrame, path: str, checkpoint: str,
+                      trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Land every message once, unchanged, in Parquet partitioned by topic and UTC day."""
+    out = distinct_stream(messages).withColumn("ingest_date", utc_date(F.col("timestamp")))
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint)
+              .partitionBy("topic", "ingest_date"))
+    return trigger.apply(writer).start()
+
+
+def trans_load_rows(messages: DataFrame, rule: ParseRule = TRANS_RULE) -> DataFrame:
+    """Distinct transaction messages parsed by ``rule``, each with a ``load_status``:
+    ``loaded`` rows go to the transaction table, ``quarantined`` ones (with their text and
+    the reason) to quarantine."""
+    msgs = distinct_stream(messages.where(is_trans_topic(F.col("topic"))))
+    staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
+                         utf8_text("value").alias("value_text"),
+                         message_line(utf8_text("value")).alias("_line"))
+    parsed = parse_trans_frame(staged, "_line", rule)
+    ok = F.col("_accepted")
+    reason = F.when(F.col("value_text").isNull(), F.lit("null_value")) \
+        .otherwise(F.lit("rejected"))
+    return parsed.select(
+        *IDENTITY, "timestamp", "branch", *rule.fields,
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("load_status"),
+        F.when(~ok, reason).alias("reason"),
+        F.when(~ok, F.col("value_text")).alias("value_text"))
+
+
+def load_transactions(messages: DataFrame, path: str, checkpoint: str,
+                      rule: ParseRule = TRANS_RULE, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Stream transaction messages into the typed table and the quarantine, exactly once.
+
+    Both outcomes are written by one file sink partitioned by ``load_status``: the sink's
+    commit log makes every micro-batch land once, also when it is replayed after a restart.
+    """
+    writer = (trans_load_rows(messages, rule).writeStream.format("parquet")
+              .outputMode("append").option("path", path)
+              .option("checkpointLocation", checkpoint).partitionBy("load_status"))
+    return trigger.apply(writer).start()
+
+
+def trade_rows_stream(messages: DataFrame, rule: ParseRule = TRADE_RULE) -> DataFrame:
+    """Trade messages parsed on the stream, with ``ok`` marking accepted marker lines."""
+    msgs = messages.where((F.col("topic") == TRADE_TOPIC) & F.col("key").isNotNull())
+    staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("device"),
+                         message_line(utf8_text("value")).alias("line"))
+    parsed = parse_trade_frame(staged, "line", "timestamp", rule)
+    ok = F.col("_accepted") & is_marker(F.col("className"), F.col("rowNum"))
+    return parsed.select("device", "partition", "offset", "event_time", "rowNum", "logContent",
+                         ok.alias("ok"))
+
+
+def detect_trades(messages: DataFrame, path: str, checkpoint: str,
+                  within_seconds: float = 90, delay: str = "10 minutes",
+                  trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Emit each completed trade once, as soon as its last step is placed."""
+    matches = detect_sequences_stream(trade_rows_stream(messages), TRADE_STEPS, within_seconds,
+                                      delay)
+    writer = (matches.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return trigger.apply(writer).start()
+
+
+def join_feeds(lines: DataFrame, window_ms: int = JOIN_WINDOW_MS,
+               delay: str = "5 seconds") -> DataFrame:
+    """Stream-stream inner join of the left and right feeds within tumbling windows.
+
+    Both sides carry a watermark; a row whose window has closed when it arrives is
+    dropped, and join state is purged once a window has closed.
+    """
+    rows = tokenize_keyed(lines)
+    win = F.window("event_time", f"{window_ms // 1000} seconds")
+
+    def side(name: str) -> DataFrame:
+        return (rows.where(F.col("source") == name).withWatermark("event_time", delay)
+                .select("key", win.alias("w"), "event_time",
+                        *[F.col(c).alias(f"{name}_{c}") for c in ("seq", "value", "ts_ms")]))
+
+    left, right = side("left"), side("right")
+    j = left.join(right, (left["key"] == right["key"]) & (left["w"] == right["w"]))
+    return j.select(left["key"], "left_seq", "right_seq", "left_value", "right_value",
+                    "left_ts_ms", "right_ts_ms", left["w"]["start"].alias("window_start"))
+
+
+def write_append(df: DataFrame, path: str, checkpoint: str,
+                 trigger: Trigger = DRAIN) -> StreamingQuery:
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return trigger.apply(writer).start()
+
+
+def parsed_transactions(messages: DataFrame, rule: ParseRule = TRANS_RULE) -> DataFrame:
+    """Distinct transaction messages with typed fields and an ``_accepted`` flag."""
+    msgs = distinct_stream(messages.where(is_trans_topic(F.col("topic"))))
+    staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
+                         message_line(utf8_text("value")).alias("_line"))
+    return parse_trans_frame(staged, "_line", rule).drop("_line")
+
+
+def branch_errors_per_window(messages: DataFrame, size: str = "1 minute",
+                             delay: str = "1 minute") -> DataFrame:
+    """Per branch and window of transaction start: transactions and failures, each window
+    emitted once the watermark has passed its end."""
+    t = parsed_transactions(messages)
+    acc = F.col("_accepted")
+    agg = (t.withWatermark("trans_start_datetime", delay)
+           .groupBy("branch", F.window("trans_start_datetime", size).alias("w"))
+           .agg(F.count(F.when(acc, 1)).alias("n_trans"),
+                F.count(F.when(acc & is_error(F.col("trans_return_code")), 1)).alias("n_errors")))
+    return agg.where((F.col("n_trans") > 0) & F.col("branch").isNotNull()).select(
+        "branch", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "n_trans", "n_errors")
+
+
+def running_branch_counts(messages: DataFrame) -> DataFrame:
+    """Unwindowed running counts per branch (null branch is a group), updated every batch."""
+    t = parsed_transactions(messages)
+    acc = F.col("_accepted")
+    return (t.groupBy("branch")
+            .agg(F.count(F.when(acc, 1)).alias("n_trans"),
+                 F.count(F.when(acc & is_error(F.col("trans_return_code")), 1)).alias("n_errors"),
+                 F.max(F.when(acc, F.col("trans_start_datetime"))).alias("last_start")))
+
+
+def log_updates(df: DataFrame, path: str, checkpoint: str,
+                trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Write the rows an aggregate updates in each micro-batch to a per-batch log."""
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(batch_log_sink(path)))
+    return trigger.apply(writer).start()
+
+
+@dataclass(frozen=True)
+class MonitorRule:
+    """One monitoring rule: SQL over the registered log table, delivered as alerts.
+
+    ``mode`` is ``append`` for rows that are final when emitted (filters, windows closed
+    by the watermark) and ``update`` for running aggregates. ``keys`` name the columns that
+    identify an alert for receivers that drop repeats.
+    """
+
+    name: str
+    sql: str
+    mode: str = "append"
+    keys: tuple[str, ...] = ()
+
+
+ERROR_ROWS_RULE = MonitorRule(
+    name="error_rows",
+    sql=f"""SELECT `partition`, `offset`, branch, trans_date, trans_code, trans_return_code,
+                   trans_err_msg
+            FROM trans_log
+            WHERE trans_return_code IS NOT NULL AND trans_return_code <> ''
+              AND trans_return_code <> '{SUCCESS_CODE}'""",
+    keys=("partition", "offset"))
+
+BRANCH_ERROR_RATE_RULE = MonitorRule(
+    name="branch_error_rate",
+    sql=f"""SELECT branch, window.start AS window_start, window.end AS window_end,
+                   count(*) AS n_trans,
+                   count_if(trans_return_code IS NOT NULL AND trans_return_code <> ''
+                            AND trans_return_code <> '{SUCCESS_CODE}') AS n_errors,
+                   count_if(trans_return_code IS NOT NULL AND trans_return_code <> ''
+                            AND trans_return_code <> '{SUCCESS_CODE}') / count(*) AS error_rate
+            FROM trans_log
+            WHERE branch IS NOT NULL
+            GROUP BY branch, window(trans_start_datetime, '10 minutes')
+            HAVING n_errors >= 2""",
+    keys=("branch", "window_start"))
+
+DEFAULT_RULES = (ERROR_ROWS_RULE, BRANCH_ERROR_RATE_RULE)
+
+
+def register_log_table(spark: SparkSession, messages: DataFrame, name: str = "trans_log",
+                       delay: str = "10 minutes") -> DataFrame:
+    """Parse the transaction stream and expose it to SQL under ``name``, with a watermark
+    on transaction start so windowed rules can finalise their windows."""
+    t = parsed_transactions(messages)
+    # The accepted flag is folded into a column, not a filter, so the parsing projection is
+    # evaluated once; rules see only accepted rows through the view's predicate.
+    view = t.withWatermark("trans_start_datetime", delay)
+    view.createOrReplaceTempView(f"_{name}_all")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM _{name}_all WHERE _accepted")
+    return view
+
+
+def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[MonitorRule],
+                sender: Sender, checkpoint_root: str, trigger: Trigger = DRAIN
+                ) -> list[StreamingQuery]:
+    """Fan one parsed stream out to every rule; each rule is its own checkpointed query
+    delivering to the alert endpoint."""
+    register_log_table(spark, messages)
+    queries = []
+    for rule in rules:
+        result = spark.sql(rule.sql)
+        writer = (result.writeStream.outputMode(rule.mode)
+                  .option("checkpointLocation", f"{checkpoint_root}/{rule.name}")
+                  .queryName(f"monitor_{rule.name}")
+                  .foreachBatch(alert_sink(rule.name, sender, list(rule.keys) or None)))
+        queries.append(trigger.apply(writer).start())
+    return queries
