@@ -153,22 +153,34 @@ def write_append(df: DataFrame, path: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
-def parsed_transactions(messages: DataFrame, rule: ParseRule = TRANS_RULE) -> DataFrame:
-    """Distinct transaction messages with typed fields and an ``_accepted`` flag."""
-    msgs = distinct_stream(messages.where(is_trans_topic(F.col("topic"))))
+def parsed_transactions(messages: DataFrame, rule: ParseRule = TRANS_RULE,
+                        delay: str | None = None) -> DataFrame:
+    """Distinct transaction messages with typed fields and an ``_accepted`` flag.
+
+    Without ``delay``, copies are dropped against a watermark on the envelope time. With
+    ``delay``, the watermark is set on ``trans_start_datetime`` instead (a query may carry
+    only one), so windows of transaction start can be finalised; rejected messages, which
+    have no start time, take their envelope time there.
+    """
+    msgs = messages.where(is_trans_topic(F.col("topic")))
     staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
                          message_line(utf8_text("value")).alias("_line"))
-    return parse_trans_frame(staged, "_line", rule).drop("_line")
+    parsed = parse_trans_frame(staged, "_line", rule).drop("_line")
+    if delay is None:
+        return distinct_stream(parsed)
+    start = F.coalesce(F.col("trans_start_datetime"), F.col("timestamp"))
+    return (parsed.withColumn("trans_start_datetime", start)
+            .withWatermark("trans_start_datetime", delay)
+            .dropDuplicates([*IDENTITY, "trans_start_datetime"]))
 
 
 def branch_errors_per_window(messages: DataFrame, size: str = "1 minute",
                              delay: str = "1 minute") -> DataFrame:
     """Per branch and window of transaction start: transactions and failures, each window
     emitted once the watermark has passed its end."""
-    t = parsed_transactions(messages)
+    t = parsed_transactions(messages, delay=delay)
     acc = F.col("_accepted")
-    agg = (t.withWatermark("trans_start_datetime", delay)
-           .groupBy("branch", F.window("trans_start_datetime", size).alias("w"))
+    agg = (t.groupBy("branch", F.window("trans_start_datetime", size).alias("w"))
            .agg(F.count(F.when(acc, 1)).alias("n_trans"),
                 F.count(F.when(acc & is_error(F.col("trans_return_code")), 1)).alias("n_errors")))
     return agg.where((F.col("n_trans") > 0) & F.col("branch").isNotNull()).select(
@@ -239,10 +251,7 @@ def register_log_table(spark: SparkSession, messages: DataFrame, name: str = "tr
                        delay: str = "10 minutes") -> DataFrame:
     """Parse the transaction stream and expose it to SQL under ``name``, with a watermark
     on transaction start so windowed rules can finalise their windows."""
-    t = parsed_transactions(messages)
-    # The accepted flag is folded into a column, not a filter, so the parsing projection is
-    # evaluated once; rules see only accepted rows through the view's predicate.
-    view = t.withWatermark("trans_start_datetime", delay)
+    view = parsed_transactions(messages, delay=delay)
     view.createOrReplaceTempView(f"_{name}_all")
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM _{name}_all WHERE _accepted")
     return view
