@@ -34,8 +34,11 @@ def strip_trailing_cr(line: Column) -> Column:
 
 
 def first_line(text: Column) -> Column:
-    """Text before the first newline, with one trailing carriage return removed."""
-    return strip_trailing_cr(F.substring_index(text, "\n", 1))
+    """Text before the first newline, with one trailing carriage return removed.
+
+    Written so that ``text`` is referenced once: the decoded value is computed once per row.
+    """
+    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r\\z", "")
 
 
 def java_trim(col: Column) -> Column:

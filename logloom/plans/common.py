@@ -15,8 +15,8 @@ from logloom.operators.parsing import (
     TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
 )
 from logloom.session import use_utc
-from logloom.sources.envelope import IDENTITY, distinct_messages
-from logloom.sources.tables import log_messages
+from logloom.sources.envelope import IDENTITY, distinct_where
+from logloom.sources.tables import balanced, log_messages
 
 TRANS_TOPIC = "trans_log"
 TRADE_TOPIC = "trade_log"
@@ -50,13 +50,12 @@ def trans_records(messages: DataFrame, rule: ParseRule = TRANS_RULE,
     Columns: [topic,] partition, offset, timestamp, branch (decoded key), then the rule's
     fields typed.
     """
-    msgs = messages.where(is_trans_topic(F.col("topic"))).select(
-        *IDENTITY, "timestamp", utf8_text("key").alias("branch"),
-        message_line(utf8_text("value")).alias("_line"))
+    raw = balanced(messages.where(is_trans_topic(F.col("topic")))
+                   .select(*IDENTITY, "timestamp", "key", "value"))
+    msgs = raw.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
+                      message_line(utf8_text("value")).alias("_line"))
     parsed = parse_trans_frame(msgs, "_line", rule).drop("_line")
-    # Copies are removed before rejected rows are dropped: a filter on the parse result
-    # would be pushed below the parsing projection and repeat the parsing inside it.
-    accepted = distinct_messages(parsed).where("_accepted").drop("_accepted")
+    accepted = distinct_where(parsed, "_accepted")
     cols = (["topic"] if keep_topic else []) + ["partition", "offset", "timestamp", "branch",
                                                 *rule.fields]
     return accepted.select(*cols)
@@ -65,13 +64,14 @@ def trans_records(messages: DataFrame, rule: ParseRule = TRANS_RULE,
 def trade_records(messages: DataFrame, rule: ParseRule = TRADE_RULE,
                   with_line: bool = False) -> DataFrame:
     """Accepted trade records with device and event time, one per distinct message."""
-    msgs = messages.where((F.col("topic") == TRADE_TOPIC) & F.col("key").isNotNull()).select(
-        *IDENTITY, "timestamp", utf8_text("key").alias("device"),
-        message_line(utf8_text("value")).alias("line"))
+    raw = balanced(messages.where((F.col("topic") == TRADE_TOPIC) & F.col("key").isNotNull())
+                   .select(*IDENTITY, "timestamp", "key", "value"))
+    msgs = raw.select(*IDENTITY, "timestamp", utf8_text("key").alias("device"),
+                      message_line(utf8_text("value")).alias("line"))
     rows = parse_trade_frame(msgs, "line", "timestamp", rule)
     if not with_line:
         rows = rows.drop("line")
-    accepted = distinct_messages(rows).where("_accepted").drop("_accepted")
+    accepted = distinct_where(rows, "_accepted")
     return accepted.select("partition", "offset", "timestamp", "device", "event_time",
                            *rule.fields, *(["line"] if with_line else []))
 

@@ -31,16 +31,30 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 def distinct_messages(messages: DataFrame, *, count_copies: bool = False) -> DataFrame:
     """One row per message identity.
 
-    Implemented as an aggregate so Spark combines copies map-side before the shuffle,
-    which is hash-partitioned on the identity and therefore free of hot keys.
+    Copies of a message are identical rows, so rows derived from them are identical too
+    and a plain ``distinct`` keeps one per identity. It plans as a hash aggregate that
+    combines copies map-side, before the shuffle, so even a message redelivered very many
+    times costs one row per task.
     """
+    if not count_copies:
+        return messages.distinct()
     others = [c for c in messages.columns if c not in IDENTITY]
-    aggs = [F.first(c).alias(c) for c in others]
-    if count_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
+    aggs = [F.first(c).alias(c) for c in others] + [F.count(F.lit(1)).alias("copies")]
     return messages.groupBy(*IDENTITY).agg(*aggs)
 
 
+def distinct_where(rows: DataFrame, flag: str) -> DataFrame:
+    """Distinct rows whose boolean ``flag`` holds, without the flag.
+
+    The flag is aggregated rather than grouped on, so the filter stays above the
+    aggregate: a filter on a grouping column would be pushed below it, into the projection
+    that computes the flag, and repeat that work.
+    """
+    keys = [c for c in rows.columns if c != flag]
+    return (rows.groupBy(*keys).agg(F.max(flag).alias(flag))
+            .where(F.col(flag)).drop(flag))
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Remove redelivered messages and count the copies of each identity."""
     return distinct_messages(messages.select(*IDENTITY, "timestamp"), count_copies=True) \
