@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 600
 
 
@@ -49,6 +51,9 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     part = [*keys, "_bucket"]
     item = F.struct(*[F.col(c) for c in payload])
     w = Window.partitionBy(*part).orderBy(*order)
+    # The rows feed the per-bucket heads and the rows themselves; computing them once
+    # keeps the upstream parsing and shuffles from running twice.
+    df = materialize(df)
     win = (df.withColumn("_bucket", bucket_index(F.col(time_col), bucket_seconds))
            .withColumn("_pos", F.row_number().over(w))
            .withColumn("_within", F.collect_list(item).over(w.rowsBetween(1, k))))
@@ -85,7 +90,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds:
     part = [*keys, "_bucket"]
     t = F.col(time_col)
     gap_us = int(round(gap_seconds * 1_000_000))
-    base = df.withColumn("_bucket", bucket_index(t, bucket_seconds))
+    base = materialize(df).withColumn("_bucket", bucket_index(t, bucket_seconds))
 
     last_time = base.groupBy(*part).agg(F.max(time_col).alias("_last_t"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")

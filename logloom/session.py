@@ -65,3 +65,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for a result that feeds several branches.
+
+    The rows are written to the checkpoint folder (shared storage), so a lost executor
+    does not force recomputing the upstream scan and shuffles, and every consumer reads
+    the same files instead of re-running the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -44,14 +44,16 @@ def distinct_messages(messages: DataFrame, *, count_copies: bool = False) -> Dat
 
 
 def distinct_where(rows: DataFrame, flag: str) -> DataFrame:
-    """Distinct rows whose boolean ``flag`` holds, without the flag.
+    """One row per message identity among rows whose boolean ``flag`` holds, without it.
 
-    The flag is aggregated rather than grouped on, so the filter stays above the
-    aggregate: a filter on a grouping column would be pushed below it, into the projection
-    that computes the flag, and repeat that work.
+    The identity is the only grouping key; every other column is an aggregate output.
+    Filters that later jobs apply to those columns therefore stay above the aggregate
+    instead of being pushed into (and repeating) the parsing below it, and copies of a
+    message are still combined map-side before the shuffle.
     """
-    keys = [c for c in rows.columns if c != flag]
-    return (rows.groupBy(*keys).agg(F.max(flag).alias(flag))
+    others = [c for c in rows.columns if c not in IDENTITY and c != flag]
+    return (rows.groupBy(*IDENTITY)
+            .agg(*[F.first(c).alias(c) for c in others], F.max(flag).alias(flag))
             .where(F.col(flag)).drop(flag))
 
 
