@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.keyed import global_row_numbers
+from logloom.operators.keyed import global_row_numbers, number_by_order
 
 
 def _next_start(t: np.ndarray, s: int, span_us: int, max_rows: int) -> int:
@@ -110,3 +112,43 @@ def count_or_time_windows(df: DataFrame, order_col: str, time_col: str, value_co
         emit, "first_seq long, opened_us long, n long, total long")
     return windows.select("first_seq", F.timestamp_micros("opened_us").alias("opened_at"),
                           "n", "total")
+
+
+def ordered_values(df: DataFrame, group: Sequence[Column | str], order_col: str,
+                   value_col: str, out: str = "values") -> DataFrame:
+    """Per group, the list of values in ``order_col`` order.
+
+    For order-dependent window work: the whole window is the unit (its list is the result,
+    or a fold over it), so each window's rows are gathered once.
+    """
+    vals = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
+                                                F.col(value_col).alias("v"))))
+    return df.groupBy(*group).agg(F.transform(vals, lambda x: x["v"]).alias(out))
+
+
+def fold_values(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Left fold of an ordered list: start with the first value, then ``acc = step(acc, x)``."""
+    return F.aggregate(F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))),
+                       F.element_at(values, 1), step)
+
+
+def apply_per_window(df: DataFrame, group: Sequence[str], fn: Callable, schema: str) -> DataFrame:
+    """Hand all rows of each window (or group) to ``fn(pandas.DataFrame) -> DataFrame``."""
+    return df.groupBy(*group).applyInPandas(fn, schema)
+
+
+def sum_min_max(df: DataFrame, group: Sequence[Column | str], value_col: str) -> DataFrame:
+    """Count, sum, minimum and maximum per window, with partial aggregation."""
+    v = F.col(value_col)
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("total"),
+                                  F.min(v).alias("min_v"), F.max(v).alias("max_v"))
+
+
+def count_windows(df: DataFrame, keys: Sequence[str], order_col: str, size: int) -> DataFrame:
+    """Tag rows with ``window_no``: every ``size`` consecutive rows of a key in
+    ``order_col`` order (integral, unique per key) form one window."""
+    if keys:
+        numbered = number_by_order(df, keys, order_col, out="_n")
+    else:
+        numbered = global_row_numbers(df, order_col, out="_n")
+    return numbered.withColumn("window_no", (F.col("_n") / size).cast("bigint")).drop("_n")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from logloom.functions.text import int32_text, int64_text
 from logloom.functions.time import floor_to_seconds
 from logloom.operators.joins import lookup_join, window_join
-from logloom.operators.keyed import global_row_numbers
 from logloom.operators.windows import count_or_time_windows as cot_windows
+from logloom.operators.windows import (
+    count_windows, fold_values, ordered_values, sum_min_max,
+)
 from logloom.session import use_utc
 from logloom.sources.tables import read_table, stream_lines
 
@@ -155,18 +157,12 @@ def _ten_second(df: DataFrame) -> Column:
 def numbers_sum_min_max_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, minimum and maximum of the number feed per 10-second arrival window."""
     n = number_rows(spark, data_dir)
-    return (n.groupBy(_ten_second(n).alias("w"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"),
-                 F.min("v").alias("min_v"), F.max("v").alias("max_v"))
-            .select(F.col("w.start").alias("window_start"), "n", "total", "min_v", "max_v"))
+    return sum_min_max(n, [_ten_second(n).alias("w")], "v").select(
+        F.col("w.start").alias("window_start"), "n", "total", "min_v", "max_v")
 
 
 def _ordered_values(n: DataFrame) -> DataFrame:
-    # The whole window is the unit of work here (its values are the output, or an
-    # order-dependent fold), so each 10-second window is gathered once, sorted by seq.
-    vals = F.array_sort(F.collect_list(F.struct("seq", "v")))
-    return (n.groupBy(_ten_second(n).alias("w"))
-            .agg(F.transform(vals, lambda x: x["v"]).alias("values")))
+    return ordered_values(n, [_ten_second(n).alias("w")], "seq", "v")
 
 
 def collect_numbers_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +172,10 @@ def collect_numbers_10s(spark: SparkSession, data_dir: str) -> DataFrame:
                     "values")
 
 
-FOLD_HALVES = "aggregate(slice(values, 2, size(values)), values[0], (acc, x) -> (acc + x) div 2)"
+def halve_sum(acc: Column, x: Column) -> Column:
+    """(acc + x) / 2 truncated toward zero, in 64-bit integers."""
+    s = acc + x
+    return F.when(s >= 0, F.floor(s / 2)).otherwise(-F.floor(-s / 2)).cast("bigint")
 
 
 def fold_numbers_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +184,13 @@ def fold_numbers_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _ordered_values(number_rows(spark, data_dir))
     return w.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     F.size("values").cast("bigint").alias("n"),
-                    F.expr(FOLD_HALVES).cast("bigint").alias("folded"))
+                    fold_values(F.col("values"), halve_sum).cast("bigint").alias("folded"))
 
 
 def count_windows_numbers(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Windows of ``size`` consecutive accepted numbers in arrival order, with bounds and sum."""
-    n = global_row_numbers(number_rows(spark, data_dir), "seq")
-    return (n.groupBy((F.col("row_no") / size).cast("bigint").alias("window_no"))
+    n = count_windows(number_rows(spark, data_dir), [], "seq", size)
+    return (n.groupBy("window_no")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")))
 

@@ -146,6 +146,14 @@ def join_feeds(lines: DataFrame, window_ms: int = JOIN_WINDOW_MS,
                     "left_ts_ms", "right_ts_ms", left["w"]["start"].alias("window_start"))
 
 
+def print_stream(df: DataFrame, checkpoint: str, mode: str = "append",
+                 trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Print every micro-batch to the driver's console (for development)."""
+    writer = (df.writeStream.format("console").outputMode(mode)
+              .option("checkpointLocation", checkpoint).option("truncate", "false"))
+    return trigger.apply(writer).start()
+
+
 def write_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Trigger = DRAIN) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
