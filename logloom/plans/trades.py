@@ -152,17 +152,23 @@ def approx_active_devices_hourly(spark: SparkSession, data_dir: str,
             .agg(F.approx_count_distinct("device", rsd).cast("bigint").alias("n_devices")))
 
 
-def route_lines(trades: DataFrame, watch: DataFrame) -> DataFrame:
-    """Tag each line with its device when the device is in the ``watch`` table, else null."""
-    w = F.broadcast(watch.select(F.col("device").alias("route")).distinct())
-    return trades.join(w, trades["device"] == w["route"], "left")
+def route_lines(trades: DataFrame, watch_list: list[str]) -> DataFrame:
+    """Tag each line with its device when the device is in ``watch_list``, else null."""
+    device = F.col("device")
+    return trades.withColumn("route", F.when(device.isin(watch_list), device))
+
+
+def busiest_devices(trades: DataFrame, n: int) -> list[str]:
+    """The ``n`` devices with most lines (ties by smaller address): a short parameter list."""
+    counts = trades.groupBy("device").agg(F.count(F.lit(1)).alias("n"))
+    return [r["device"] for r in
+            top_n(counts, n, [F.col("n").desc(), F.col("device").asc()]).collect()]
 
 
 def route_trade_lines_by_device(spark: SparkSession, data_dir: str,
                                 n_watched: int = 3) -> DataFrame:
     """Trade lines tagged with a route when their device is one of the ``n_watched``
-    busiest devices (ties by smaller address), ready to be written per route."""
+    busiest devices, ready to be written per route."""
     t = trade_table(spark, data_dir).select("partition", "offset", "device")
-    counts = t.groupBy("device").agg(F.count(F.lit(1)).alias("n"))
-    watch = top_n(counts, n_watched, [F.col("n").desc(), F.col("device").asc()])
-    return route_lines(t, watch).select("partition", "offset", "device", "route")
+    return route_lines(t, busiest_devices(t, n_watched)).select(
+        "partition", "offset", "device", "route")
