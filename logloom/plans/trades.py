@@ -172,3 +172,12 @@ def route_trade_lines_by_device(spark: SparkSession, data_dir: str,
     t = trade_table(spark, data_dir).select("partition", "offset", "device")
     return route_lines(t, busiest_devices(t, n_watched)).select(
         "partition", "offset", "device", "route")
+
+
+def trade_error_lines_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and UTC hour of event time: trade lines, ERROR-level lines and their share."""
+    t = trade_table(spark, data_dir)
+    err = F.btrim(F.col("logLevel")) == "ERROR"
+    return (t.groupBy("device", floor_to_seconds(F.col("event_time"), 3600).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(err, 1)).alias("n_errors"))
+            .withColumn("error_share", F.col("n_errors") / F.col("n_lines")))

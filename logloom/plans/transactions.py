@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logloom.functions.time import floor_to_seconds
 from logloom.plans.common import TRANS_FIELDS, is_error, trans_table
 
-ALERT_KEYS = ["branch", "trans_date", "trans_code", "trans_return_code", "trans_err_msg"]
 
 
 def parse_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +119,14 @@ def trans_cust_time_quantiles(spark: SparkSession, data_dir: str,
     return (trans_table(spark, data_dir).groupBy("trans_code")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("trans_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))
+
+
+def trans_duration_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC hour of transaction start: transactions, mean and longest
+    duration (end minus start, in milliseconds), and how many end before they start."""
+    t = trans_table(spark, data_dir)
+    ms = (F.unix_micros("trans_end_datetime") - F.unix_micros("trans_start_datetime")) / 1000.0
+    return (t.groupBy("trans_channel_id",
+                      floor_to_seconds(F.col("trans_start_datetime"), 3600).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_trans"), F.avg(ms).alias("avg_ms"),
+                 F.max(ms).alias("max_ms"), F.count(F.when(ms < 0, 1)).alias("n_end_before_start")))
