@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state exactly.
+"""Expected-result SQL for the jobs whose result plain SQL can state exactly.
 
 The SQL is DuckDB's dialect over the raw tables registered as views under their names.
 It is kept beside the jobs in ``plans/sql/<job>.sql`` and used by the tests to check

@@ -80,3 +80,16 @@ def alert_sink(rule: str, sender: Sender, key_cols: list[str] | None = None,
     def write(batch_df: DataFrame, batch_id: int) -> None:
         deliver(alert_payloads(batch_df, rule, batch_id, key_cols), sender, batch_size)
     return write
+
+
+def alert_table_sink(rule: str, path: str, key_cols: list[str] | None = None
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function landing a rule's alerts as JSON rows in shared storage,
+    one folder per micro-batch; a replayed batch whose folder is committed is skipped."""
+    from logloom.sinks.tables import batch_log_sink
+
+    folders = batch_log_sink(f"{path}/rule={rule}", fmt="json")
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        folders(alert_payloads(batch_df, rule, batch_id, key_cols), batch_id)
+    return write

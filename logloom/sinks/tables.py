@@ -30,7 +30,7 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
-def batch_log_sink(path: str) -> Callable[[DataFrame, int], None]:
+def batch_log_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch_id=<id>``.
 
     A replayed batch whose folder is already committed is skipped, so a restart does not
@@ -40,7 +40,7 @@ def batch_log_sink(path: str) -> Callable[[DataFrame, int], None]:
         target = f"{path}/batch_id={batch_id}"
         if _committed(batch_df.sparkSession, target):
             return
-        batch_df.write.mode("append").parquet(target)
+        batch_df.write.mode("append").format(fmt).save(target)
     return write
 
 

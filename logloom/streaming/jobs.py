@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logloom.plans.common import TRANS_TOPIC, trans_records
 from logloom.plans.transactions import error_alert_rows
 from logloom.session import new_work_dir, use_utc
-from logloom.sinks.alerts import alert_payloads, deliver, file_sender
+from logloom.sinks.alerts import alert_payloads, deliver, http_sender
 from logloom.sinks.tables import latest_per_key, merge_by_key, read_merged
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
@@ -107,34 +107,34 @@ def running_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default row and aggregate rules over the transaction stream and return the
-    alerts delivered (here to files standing in for the alert endpoint)."""
+    alerts they raised, landed per rule and micro-batch in shared storage."""
     use_utc(spark)
     work = new_work_dir(spark, "monitor_job")
     queries = pipelines.run_monitor(spark, table_stream(spark, data_dir, "log_messages"),
-                                    pipelines.DEFAULT_RULES, file_sender(f"{work}/alerts"),
-                                    f"{work}/checkpoint")
+                                    pipelines.DEFAULT_RULES, f"{work}/checkpoint",
+                                    alerts_path=f"{work}/alerts")
     for q in queries:
         _drain(q)
     return _read_alerts(spark, f"{work}/alerts")
 
 
 def _read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "rule string, key string, payload string"
     from logloom.sinks import fs
     if not fs.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    raw = spark.read.text(folder)
-    return raw.select(F.get_json_object("value", "$.rule").alias("rule"),
-                      F.get_json_object("value", "$.key").alias("key"),
-                      F.get_json_object("value", "$.payload").alias("payload"))
+        return spark.createDataFrame([], "rule string, key string, payload string")
+    return spark.read.schema("rule string, key string, payload string").json(folder) \
+        .select("rule", "key", "payload")
 
 
-def deliver_alerts_http(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the failed-transaction alerts in keyed batches; a file endpoint stands in for
-    the HTTP one, and the delivered alerts are returned."""
+def deliver_alerts_http(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Deliver the failed-transaction alerts in keyed batches of 1,000 to ``url``; without an
+    endpoint the batches land in shared storage instead. Returns the alerts sent."""
     use_utc(spark)
-    work = new_work_dir(spark, "deliver_alerts_http")
     rows = error_alert_rows(trans_records(log_messages(spark, data_dir))).drop("payload")
-    deliver(alert_payloads(rows, "error_rows", 0, ["partition", "offset"]),
-            file_sender(f"{work}/alerts"))
+    payloads = alert_payloads(rows, "error_rows", 0, ["partition", "offset"])
+    if url is not None:
+        deliver(payloads, http_sender(url))
+        return payloads
+    work = new_work_dir(spark, "deliver_alerts_http")
+    payloads.write.json(f"{work}/alerts")
     return _read_alerts(spark, f"{work}/alerts")

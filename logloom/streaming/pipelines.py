@@ -25,7 +25,7 @@ from logloom.plans.common import (
     SUCCESS_CODE, TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic,
 )
 from logloom.plans.feeds import JOIN_WINDOW_MS, tokenize_keyed
-from logloom.sinks.alerts import Sender, alert_sink
+from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
 from logloom.sinks.tables import batch_log_sink
 from logloom.sources.envelope import IDENTITY
 from logloom.streaming.sequences import detect_sequences_stream
@@ -266,17 +266,20 @@ def register_log_table(spark: SparkSession, messages: DataFrame, name: str = "tr
 
 
 def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[MonitorRule],
-                sender: Sender, checkpoint_root: str, trigger: Trigger = DRAIN
-                ) -> list[StreamingQuery]:
+                checkpoint_root: str, sender: Sender | None = None, alerts_path: str | None = None,
+                trigger: Trigger = DRAIN) -> list[StreamingQuery]:
     """Fan one parsed stream out to every rule; each rule is its own checkpointed query
-    delivering to the alert endpoint."""
+    delivering to the alert endpoint (``sender``) or landing alerts in ``alerts_path``."""
     register_log_table(spark, messages)
     queries = []
     for rule in rules:
         result = spark.sql(rule.sql)
+        keys = list(rule.keys) or None
+        sink = (alert_sink(rule.name, sender, keys) if sender is not None
+                else alert_table_sink(rule.name, alerts_path, keys))
         writer = (result.writeStream.outputMode(rule.mode)
                   .option("checkpointLocation", f"{checkpoint_root}/{rule.name}")
                   .queryName(f"monitor_{rule.name}")
-                  .foreachBatch(alert_sink(rule.name, sender, list(rule.keys) or None)))
+                  .foreachBatch(sink))
         queries.append(trigger.apply(writer).start())
     return queries
