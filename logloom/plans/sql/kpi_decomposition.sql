@@ -11,7 +11,7 @@ WITH valid AS (
 ), t AS (
     SELECT s.*, st.mu, st.sd,
            CASE WHEN point_no > 30 AND point_no <= st.n - 30 THEN avg(value) OVER c END AS trend,
-           hour("time") AS hod
+           (epoch_us("time") // 3600000000) % 24 AS hod
     FROM s JOIN st USING (kpi_id)
     WINDOW c AS (PARTITION BY s.kpi_id ORDER BY point_no ROWS BETWEEN 30 PRECEDING AND 30 FOLLOWING)
 ), season AS (

@@ -117,3 +117,11 @@ def test_merge_is_idempotent_in_any_order(spark, small_dir, scratch):
     table = read_merged(spark, path)
     cols = rows.columns
     assert as_multiset(spark_rows(table, cols)) == as_multiset(spark_rows(rows, cols))
+
+
+def test_running_counts_stream_equal_batch(spark, small_dir):
+    from logloom.streaming.jobs import running_error_counts_stream
+    cols = ["branch", "n_trans", "n_errors", "last_start"]
+    got = spark_rows(running_error_counts_stream(spark, small_dir), cols)
+    want = spark_rows(transactions.running_error_counts_by_branch(spark, small_dir), cols)
+    assert as_multiset(got) == as_multiset(want)
