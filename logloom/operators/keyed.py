@@ -124,7 +124,8 @@ def global_row_numbers(df: DataFrame, order_col: str, out: str = "row_no",
     partial aggregate, turned into starting offsets over the small per-block table, and
     each block numbers its own rows in parallel.
     """
-    with_block = df.withColumn("_block", F.floor(F.col(order_col) / block).cast("bigint"))
+    with_block = materialize(df).withColumn(
+        "_block", F.floor(F.col(order_col) / block).cast("bigint"))
     counts = with_block.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_block",
@@ -144,10 +145,11 @@ def number_per_key(df: DataFrame, keys: Sequence[str], time_col: str,
 
     Rows are counted per ``(key, time bucket)``; a running sum over the small per-bucket
     table gives every bucket its starting number, and each bucket numbers its own rows.
+    The input is computed once, as it feeds both the counts and the numbering.
     """
     keys = list(keys)
     part = [*keys, "_bucket"]
-    base = df.withColumn("_bucket", bucket_index(F.col(time_col), bucket_seconds))
+    base = materialize(df).withColumn("_bucket", bucket_index(F.col(time_col), bucket_seconds))
     counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -199,7 +201,7 @@ def number_by_order(df: DataFrame, keys: Sequence[str], order_col: str, out: str
     """
     keys = list(keys)
     part = [*keys, "_block"]
-    base = df.withColumn("_block", F.floor(F.col(order_col) / block).cast("bigint"))
+    base = materialize(df).withColumn("_block", F.floor(F.col(order_col) / block).cast("bigint"))
     counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     by_block = Window.partitionBy(*keys).orderBy("_block") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.keyed import global_row_numbers, number_by_order
+from logloom.session import materialize
 
 
 def _next_start(t: np.ndarray, s: int, span_us: int, max_rows: int) -> int:
@@ -60,7 +61,9 @@ def count_or_time_windows(df: DataFrame, order_col: str, time_col: str, value_co
     # to finish its last window.
     chunks = F.when((F.col("_off") < max_rows) & (F.col("_own") > 0),
                     F.array(F.col("_own"), F.col("_own") - 1)).otherwise(F.array(F.col("_own")))
-    rows = base.select("_o", "_t", "_v", "_r", "_own", F.explode(chunks).alias("_chunk"))
+    # computed once: the rows feed both the transition table and the final pass
+    rows = materialize(base.select("_o", "_t", "_v", "_r", "_own",
+                                   F.explode(chunks).alias("_chunk")))
 
     def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_r")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.time import floor_to_seconds
 from logloom.operators.keyed import blocked, number_per_key
-from logloom.session import use_utc
+from logloom.session import materialize, use_utc
 from logloom.sources.tables import read_table
 
 KEY = "kpi_id"
@@ -160,6 +160,7 @@ def kpi_multi_width_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decomposition(series: DataFrame, half: int = 30) -> DataFrame:
     """log1p, z-score, centred trend, hour-of-day season and residual per point."""
+    series = materialize(series)
     stats = series.groupBy(KEY).agg(F.avg("value").alias("_mu"), F.stddev_samp("value").alias("_sd"),
                                     F.count(F.lit(1)).alias("_n"))
     with_trend = framed(series, half, half, {

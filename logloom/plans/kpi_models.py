@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logloom.plans.kpi import (
     KEY, _series, multi_width_stats, point_differences, window_stats,
 )
+from logloom.session import materialize
 
 # Scored period of the anomaly model: points from this instant on are never trained on.
 SCORE_FROM = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
@@ -22,6 +23,7 @@ SCORE_FROM = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
 
 def window_features(series: DataFrame) -> DataFrame:
     """Hourly window statistics scaled by their KPI's overall level and spread."""
+    series = materialize(series)
     ws = window_stats(series)
     kpi_stats = series.groupBy(KEY).agg(F.avg("value").alias("_mu"),
                                         F.stddev_samp("value").alias("_sd"))
@@ -67,6 +69,7 @@ FEATURES = ["r5", "r15", "r60", "dprev", "pprev", "v5", "v15", "abs_r5", "abs_r6
 
 def point_features(series: DataFrame) -> DataFrame:
     """Trailing features of every point (nothing from later points is used)."""
+    series = materialize(series)
     mw = multi_width_stats(series)
     diffs = point_differences(series).select(KEY, "time", "diff_prev", "pct_prev")
     j = mw.join(diffs, [KEY, "time"])

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.session import materialize
 from logloom.sinks import fs
 
 
@@ -68,7 +69,8 @@ def changelog_from_updates(log: DataFrame, keys: Sequence[str], value_cols: Sequ
         .select(*keys, version_col, "_c.*")
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)$")
+_BUCKET = re.compile(r"^bucket=(\d+)$")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -80,29 +82,51 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The newest committed folder of every bucket of a merged table."""
+    latest = {}
+    for v in _versions(spark, path):
+        for name in fs.child_dirs(spark, f"{path}/v={v}"):
+            m = _BUCKET.match(name)
+            if m:
+                latest[int(m.group(1))] = f"{path}/v={v}/{name}"
+    return latest
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of a merged table, or None before the first merge."""
-    versions = _versions(spark, path)
-    if not versions:
+    """The current rows of a merged table, or None before the first merge."""
+    folders = _bucket_folders(spark, path)
+    if not folders:
         return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    return spark.read.option("basePath", path).parquet(*folders.values()).drop("v", "bucket")
 
 
-def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
+                 buckets: int = 16) -> DataFrame:
     """Insert new keys and overwrite existing ones with the incoming rows.
 
-    Incoming copies of one key are identical, so any of them stands for the key. The merge
-    writes the next version folder; merging the same rows again yields the same table.
+    Rows live in ``buckets`` hash buckets of the key. A merge rewrites only the buckets its
+    rows touch, as a new committed version folder; untouched buckets keep their files, and
+    no committed folder is ever changed. Incoming copies of one key are identical, so any
+    of them stands for the key; merging the same rows again yields the same table.
     """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     others = [c for c in updates.columns if c not in keys]
-    incoming = updates.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
-    current = read_merged(spark, path)
-    if current is None:
-        merged = incoming
-    else:
-        kept = current.join(incoming.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns))
+    # computed once: it feeds both the list of touched buckets and the rewrite
+    incoming = materialize(updates.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+                           .withColumn("bucket", bucket))
+    # the touched bucket numbers: at most ``buckets`` small integers
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    current = _bucket_folders(spark, path)
+    merged = incoming
+    old_paths = [current[b] for b in touched if b in current]
+    if old_paths:
+        old = (spark.read.option("basePath", path).parquet(*old_paths).drop("v")
+               .withColumn("bucket", F.col("bucket").cast("int")))
+        kept = old.join(incoming.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(incoming.select(*kept.columns))
     versions = _versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{path}/version={nxt}")
-    return spark.read.parquet(f"{path}/version={nxt}")
+    (merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+     .parquet(f"{path}/v={nxt}"))
+    return read_merged(spark, path)
