@@ -125,6 +125,20 @@ def detect_trades(messages: DataFrame, path: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
+def device_sessions(messages: DataFrame, gap: str = "60 seconds",
+                    delay: str = "10 minutes") -> DataFrame:
+    """Per device, activity sessions of trade lines on the stream: lines less than ``gap``
+    apart merge. Each session is emitted once the watermark has passed its end."""
+    rows = (trade_rows_stream(messages).where(F.col("event_time").isNotNull())
+            .withWatermark("event_time", delay)
+            .dropDuplicates(["partition", "offset", "event_time"]))
+    return (rows.groupBy("device", F.session_window("event_time", gap).alias("s"))
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count(F.when(F.col("ok"), 1)).alias("n_markers"))
+            .select("device", F.col("s.start").alias("session_start"),
+                    F.col("s.end").alias("session_end"), "n_lines", "n_markers"))
+
+
 def join_feeds(lines: DataFrame, window_ms: int = JOIN_WINDOW_MS,
                delay: str = "5 seconds") -> DataFrame:
     """Stream-stream inner join of the left and right feeds within tumbling windows.
