@@ -14,7 +14,7 @@ Two rule kinds exist:
   optionally signed integer; any other slot takes the longest text that still lets the
   rest of the line match, left to right.
 
-Typed records are then produced by :func:`conform`, which converts text fields to the
+Typed records are then produced by :func:`parse_frame`, which converts text fields to the
 declared Spark types and rejects a record when a required field is missing or does not
 convert.
 """
@@ -108,11 +108,6 @@ TRANS_TYPES = {
 TRADE_TYPES = {"rowNum": "int"}
 
 
-def split_fields(line: Column, rule: ParseRule) -> dict[str, Column]:
-    """Text fields of a ``split`` rule; missing trailing parts are null."""
-    return _split_texts(_split_parts(line, rule), rule)
-
-
 def _split_parts(line: Column, rule: ParseRule) -> Column:
     if rule.is_regex:
         return F.split(line, F.lit(rule.separator), rule.limit)
@@ -164,23 +159,6 @@ def extract_regex(pattern: str) -> tuple[str, list[str]]:
     return "".join(pieces), names
 
 
-def extract_fields(line: Column, rule: ParseRule) -> tuple[Column, dict[str, Column]]:
-    """(whole line matched, text fields) of an ``extract`` rule; fields are null on a miss."""
-    regex, slots = extract_regex(rule.pattern)
-    if len(slots) != len(rule.fields):
-        raise ValueError(f"rule {rule.rule_id!r}: {len(slots)} slots but {len(rule.fields)} fields")
-    matched = line.rlike(regex)
-    return matched, {name: F.when(matched, F.regexp_extract(line, regex, i + 1))
-                     for i, name in enumerate(rule.fields)}
-
-
-def rule_fields(line: Column, rule: ParseRule) -> tuple[Column, dict[str, Column]]:
-    """(line accepted by the rule's layout, text fields) for either rule kind."""
-    if rule.kind == "split":
-        return F.lit(True), split_fields(line, rule)
-    return extract_fields(line, rule)
-
-
 def convert(text: Column, spark_type: str) -> Column:
     """Convert one text field to ``spark_type``; null when the text does not fit."""
     if spark_type == "string":

@@ -48,3 +48,35 @@ def test_union_topics_keeps_every_parsed_row(spark, small_dir):
     assert u.count() == parse_trans_lines(spark, small_dir).count() + \
         parse_trade_lines(spark, small_dir).count()
     assert {"trans_date", "rowNum", "event_time", "branch", "device"} <= set(u.columns)
+
+
+def test_changelog_from_update_log(spark):
+    from logloom.sinks.tables import changelog_from_updates, latest_per_key
+    log = spark.createDataFrame(
+        [("a", 0, 1), ("a", 2, 3), ("b", 1, 5), ("a", 3, 4)], "k string, batch_id long, n long")
+    rows = changelog_from_updates(log, ["k"], ["n"]).orderBy("k", "batch_id", "is_add").collect()
+    assert [(r.k, r.batch_id, r.is_add, r.n) for r in rows] == [
+        ("a", 0, True, 1), ("a", 2, False, 1), ("a", 2, True, 3), ("a", 3, False, 3),
+        ("a", 3, True, 4), ("b", 1, True, 5)]
+    assert sorted(tuple(r) for r in latest_per_key(log, ["k"]).collect()) == [("a", 3, 4), ("b", 1, 5)]
+
+
+def test_window_helpers(spark):
+    import pandas as pd
+    from logloom.operators.joins import one_row_per_key
+    from logloom.operators.records import with_processing_time
+    from logloom.operators.windows import apply_per_window, fold_values, ordered_values
+    df = spark.createDataFrame([(1, 3, 10), (1, 1, 20), (2, 5, 7), (1, 2, -4)], "w int, o int, v long")
+    vals = {r.w: list(r.values) for r in ordered_values(df, ["w"], "o", "v").collect()}
+    assert vals == {1: [20, -4, 10], 2: [7]}
+    summed = ordered_values(df, ["w"], "o", "v").select(
+        "w", fold_values(F.col("values"), lambda a, x: a + x).alias("s")).collect()
+    assert {r.w: r.s for r in summed} == {1: 26, 2: 7}
+
+    def count_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"w": [int(pdf["w"].iloc[0])], "n": [len(pdf)]})
+    got = apply_per_window(df, ["w"], count_rows, "w int, n long").collect()
+    assert {r.w: r.n for r in got} == {1: 3, 2: 1}
+    assert with_processing_time(df).select("proc_time").first()[0] is not None
+    dim = spark.createDataFrame([(1, "x", 1), (1, "y", 2), (2, "z", 1)], "id int, name string, ver int")
+    assert sorted(tuple(r) for r in one_row_per_key(dim, "id", "ver").collect()) == [(1, "y", 2), (2, "z", 1)]
