@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logloom.sources.tables import table_path
@@ -38,9 +40,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                 starting_offsets: str = "earliest", options: dict | None = None) -> DataFrame:
+                 starting_offsets: str = "earliest", options: dict | None = None,
+                 value_decoder: Callable[[Column], Column] | None = None) -> DataFrame:
     """Broker topics from their earliest offsets, with the message envelope columns.
 
+    ``value_decoder`` turns the value bytes into a typed column (for example
+    ``lambda v: F.from_json(v.cast("string"), schema)``), added as ``decoded``.
     Needs the Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
@@ -49,7 +54,10 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
               .option("startingOffsets", starting_offsets))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(*[f.name for f in MESSAGE_SCHEMA.fields])
+    stream = reader.load().select(*[f.name for f in MESSAGE_SCHEMA.fields])
+    if value_decoder is not None:
+        stream = stream.withColumn("decoded", value_decoder(stream["value"]))
+    return stream
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
