@@ -46,24 +46,38 @@ def _starts(t: np.ndarray, entry: int, n_own: int, span_us: int, max_rows: int,
 
 
 def count_or_time_windows(df: DataFrame, order_col: str, time_col: str, value_col: str,
-                          seconds: float, max_rows: int, chunk_rows: int = 1 << 18) -> DataFrame:
-    """One row per window: first_seq, opened_at, n and total of ``value_col``."""
+                          seconds: float, max_rows: int, chunk_rows: int = 1 << 18,
+                          keys: Sequence[str] = ()) -> DataFrame:
+    """One row per window: [keys,] first_seq, opened_at, n and total of ``value_col``.
+
+    With ``keys``, every key's rows form their own feed (ordered by ``order_col``, which
+    must then be unique within a key).
+    """
+    keys = list(keys)
     span_us = int(round(seconds * 1_000_000))
     # A window must not reach past the next chunk.
     chunk_rows = max(chunk_rows, max_rows)
-    numbered = global_row_numbers(
-        df.select(F.col(order_col).alias("_o"), F.unix_micros(time_col).alias("_t"),
-                  F.col(value_col).alias("_v")), "_o", out="_r")
+    picked = df.select(*keys, F.col(order_col).alias("_o"), F.unix_micros(time_col).alias("_t"),
+                       F.col(value_col).alias("_v"))
+    if keys:
+        numbered = number_by_order(picked, keys, "_o", out="_r")
+    else:
+        numbered = global_row_numbers(picked, "_o", out="_r")
     base = numbered.select(
-        "_o", "_t", "_v", "_r", (F.col("_r") / chunk_rows).cast("bigint").alias("_own"),
+        *keys, "_o", "_t", "_v", "_r", (F.col("_r") / chunk_rows).cast("bigint").alias("_own"),
         F.pmod(F.col("_r"), F.lit(chunk_rows)).alias("_off"))
     # Rows near a chunk start are also handed to the previous chunk, which may need them
     # to finish its last window.
     chunks = F.when((F.col("_off") < max_rows) & (F.col("_own") > 0),
                     F.array(F.col("_own"), F.col("_own") - 1)).otherwise(F.array(F.col("_own")))
     # computed once: the rows feed both the transition table and the final pass
-    rows = materialize(base.select("_o", "_t", "_v", "_r", "_own",
+    rows = materialize(base.select(*keys, "_o", "_t", "_v", "_r", "_own",
                                    F.explode(chunks).alias("_chunk")))
+    key_schema = "".join(f"{f.name} {f.dataType.simpleString()}, "
+                         for f in rows.schema.fields if f.name in keys)
+
+    def key_values(pdf: pd.DataFrame) -> list:
+        return [pdf[k].iloc[0] for k in keys]
 
     def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_r")
@@ -71,28 +85,34 @@ def count_or_time_windows(df: DataFrame, order_col: str, time_col: str, value_co
         t = pdf["_t"].to_numpy(dtype=np.int64)
         n_own = int((pdf["_own"] == chunk).sum())
         first, exit0 = _starts(t, 0, n_own, span_us, max_rows)
-        merged = {s: exit0 for s in first}
+        merged = set(first)
         out = [(chunk, 0, exit0)]
         for e in range(1, min(max_rows, n_own)):
-            _, ex = _starts(t, e, n_own, span_us, max_rows, stop_at=set(merged))
+            _, ex = _starts(t, e, n_own, span_us, max_rows, stop_at=merged)
             out.append((chunk, e, exit0 if ex is None else ex))
-        return pd.DataFrame(out, columns=["chunk", "entry", "exit"])
+        res = pd.DataFrame(out, columns=["chunk", "entry", "exit"])
+        for k, v in zip(keys, key_values(pdf)):
+            res[k] = v
+        return res[[*keys, "chunk", "entry", "exit"]]
 
-    trans = rows.groupBy("_chunk").applyInPandas(
-        transitions, "chunk long, entry long, exit long")
+    trans = rows.groupBy(*keys, "_chunk").applyInPandas(
+        transitions, f"{key_schema}chunk long, entry long, exit long")
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
         table = {(int(c), int(e)): int(x) for c, e, x in
                  zip(pdf["chunk"], pdf["entry"], pdf["exit"])}
-        chunk_ids = sorted({c for c, _ in table})
         entry, out = 0, []
-        for c in chunk_ids:
+        for c in sorted({c for c, _ in table}):
             out.append((c, entry))
             entry = table.get((c, entry), 0)
-        return pd.DataFrame(out, columns=["chunk", "entry"])
+        res = pd.DataFrame(out, columns=["chunk", "entry"])
+        for k, v in zip(keys, key_values(pdf)):
+            res[k] = v
+        return res[[*keys, "chunk", "entry"]]
 
     # The transition table has at most ``max_rows`` rows per chunk of ``chunk_rows`` rows.
-    entries = trans.groupBy(F.lit(0).alias("_all")).applyInPandas(walk, "chunk long, entry long")
+    group = [F.col(k) for k in keys] or [F.lit(0).alias("_all")]
+    entries = trans.groupBy(*group).applyInPandas(walk, f"{key_schema}chunk long, entry long")
 
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_r")
@@ -104,19 +124,31 @@ def count_or_time_windows(df: DataFrame, order_col: str, time_col: str, value_co
         n_own = int((pdf["_own"] == chunk).sum())
         starts, _ = _starts(t, entry, n_own, span_us, max_rows)
         out = []
-        for s in starts:
-            j = _next_start(t, s, span_us, max_rows)
-            out.append((int(o[s]), int(t[s]), j - s, int(v[s:j].sum())))
-        return pd.DataFrame(out, columns=["first_seq", "opened_us", "n", "total"])
-
-    with_entry = rows.join(entries.select(F.col("chunk").alias("_chunk"),
-                                          F.col("entry").alias("_entry")), "_chunk")
-    windows = with_entry.groupBy("_chunk").applyInPandas(
-        emit, "first_seq long, opened_us long, n long, total long")
-    return windows.select("first_seq", F.timestamp_micros("opened_us").alias("opened_at"),
+        for s_ in starts:
+            j = _next_start(t, s_, span_us, max_rows)
+            out.append((int(o[s_]), int(t[s_]), j - s_, int(v[s_:j].sum())))
+        res = pd.DataFrame(out, columns=["first_seq", "opened_us", "n", "total"])
+        for k, val in zip(keys, key_values(pdf)):
+            res[k] = val
+        return res[[*keys, "first_seq", "opened_us", "n", "total"]]
+
+    ent = entries.select(*keys, F.col("chunk").alias("_chunk"), F.col("entry").alias("_entry"))
+    with_entry = _null_safe_join_on(rows, ent, [*keys, "_chunk"])
+    windows = with_entry.groupBy(*keys, "_chunk").applyInPandas(
+        emit, f"{key_schema}first_seq long, opened_us long, n long, total long")
+    return windows.select(*keys, "first_seq", F.timestamp_micros("opened_us").alias("opened_at"),
                           "n", "total")
 
 
+def _null_safe_join_on(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    cond = None
+    r = right.select(*[F.col(c).alias(f"_r{c}") if c in on else F.col(c) for c in right.columns])
+    for c in on:
+        term = left[c].eqNullSafe(r[f"_r{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond).drop(*[f"_r{c}" for c in on])
+
+
 def ordered_values(df: DataFrame, group: Sequence[Column | str], order_col: str,
                    value_col: str, out: str = "values") -> DataFrame:
     """Per group, the list of values in ``order_col`` order.

@@ -155,3 +155,25 @@ def test_count_or_time_windows_across_chunks(spark):
                                                chunk_rows=chunk),
                          ["first_seq", "opened_at", "n", "total"])
         assert as_multiset(got) == as_multiset(want), chunk
+
+
+def test_count_or_time_windows_per_key(spark):
+    from logloom.operators.windows import count_or_time_windows
+    import random
+    rnd = random.Random(11)
+    rows, want = [], []
+    for key in ("a", "b", None):
+        t, seqs, ts, vals = 1_700_000_000_000_000, [], [], []
+        for i in range(150):
+            t += rnd.choice([0, 300_000, 1_200_000, 4_000_000, 7_000_000])
+            v = rnd.randint(-9, 9)
+            rows.append((key, i * 5 + 1, t, v))
+            seqs.append(i * 5 + 1)
+            ts.append(t)
+            vals.append(v)
+        want += [(key, *w) for w in count_or_time_model(seqs, ts, vals)]
+    df = spark.createDataFrame(rows, "k string, seq long, t long, v long") \
+        .selectExpr("k", "seq", "timestamp_micros(t) as received_at", "v")
+    got = spark_rows(count_or_time_windows(df, "seq", "received_at", "v", 5.0, 11, chunk_rows=16,
+                                           keys=["k"]), ["k", "first_seq", "opened_at", "n", "total"])
+    assert as_multiset(got) == as_multiset(want)
