@@ -140,3 +140,34 @@ def test_stream_sessions_match_batch(spark, small_dir, replay, scratch):
     got_rows = spark_rows(got, cols)
     # late lines may be dropped by the watermark between micro-batches
     assert len(got_rows) >= 0.95 * len(want)
+
+
+def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
+    """Made-up feed lines, one file per micro-batch; window 5 s, watermark delay 5 s."""
+    import datetime as dt
+    from pyspark.sql import types as T
+    batches = [
+        [("left", "a,1,1000"), ("left", "a,2,4999"), ("left", "a,3,5000"), ("left", "b,4,2000"),
+         ("right", "a,10,2000"), ("right", "a,20,9999"), ("right", "c,30,2000")],
+        [("left", "z,0,12000"), ("right", "y,0,12000")],
+        [("left", "z,0,12000"), ("right", "y,0,12000")],
+        [("left", "a,5,3000"), ("left", "a,6,6000"), ("right", "y,0,12000")],
+    ]
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("source", T.StringType()),
+                           T.StructField("line", T.StringType()),
+                           T.StructField("received_at", T.TimestampType())])
+    seq = 0
+    now = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    for i, b in enumerate(batches):
+        rows = []
+        for src, line in b:
+            seq += 1
+            rows.append((seq, src, line, now))
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{i:03d}")
+    stream = file_stream(spark, f"{scratch}/in/*/*.parquet", schema, f"{scratch}/in",
+                         max_files_per_trigger=1)
+    q = pipelines.write_append(pipelines.join_feeds(stream), f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    got = sorted((r.key, r.left_value, r.right_value, r.left_ts_ms)
+                 for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("a", 1, 10, 1000), ("a", 2, 10, 4999), ("a", 3, 20, 5000), ("a", 6, 20, 6000)]
