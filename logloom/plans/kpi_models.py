@@ -93,8 +93,10 @@ def fit_and_score(features: DataFrame, score_from: dt.datetime, seed: int = 11,
                   max_iter: int = 40) -> DataFrame:
     """Fit on labelled points before ``score_from``; score every point from then on.
 
-    The decision threshold is the one with the best F1 on the training points. Running
-    again with a later ``score_from`` refits on the newly labelled days.
+    The decision threshold is the one with the best F1 on the training points, but never
+    below 0.5: a point is flagged only when the model finds it at least as likely
+    anomalous as not. Running again with a later ``score_from`` refits on the newly
+    labelled days.
     """
     cutoff = F.lit(score_from).cast("timestamp")
     train = features.where((F.col("time") < cutoff) & F.col("label").isNotNull()) \
@@ -116,7 +118,7 @@ def fit_and_score(features: DataFrame, score_from: dt.datetime, seed: int = 11,
             F.sum(((F.col("score") < F.col("_t")) & (F.col("_y") == 1)).cast("long")).alias("fn"))
     best = stats.select("_t", (2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")))
                         .alias("_f1")).orderBy(F.col("_f1").desc_nulls_last(), "_t").first()
-    threshold = best["_t"] if best is not None else 0.5
+    threshold = max(best["_t"], 0.5) if best is not None else 0.5
     scored = prob(features.where(F.col("time") >= cutoff))
     return scored.select(KEY, "time", "score",
                          (F.col("score") >= F.lit(threshold)).cast("int").alias("predicted"))
