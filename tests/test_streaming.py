@@ -171,3 +171,19 @@ def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
     got = sorted((r.key, r.left_value, r.right_value, r.left_ts_ms)
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("a", 1, 10, 1000), ("a", 2, 10, 4999), ("a", 3, 20, 5000), ("a", 6, 20, 6000)]
+
+
+def test_monitor_rules_deliver_batch_results(spark, small_dir):
+    import json
+    from logloom.streaming.jobs import monitor_job
+    alerts = monitor_job(spark, small_dir).collect()
+    rows = [json.loads(a.payload) for a in alerts if a.rule == "error_rows"]
+    want = transactions.monitor_error_rows(spark, small_dir)
+    assert sorted((r["partition"], r["offset"]) for r in rows) == \
+        sorted((r.partition, r.offset) for r in want.collect())
+    windows = {(json.loads(a.payload)["branch"], json.loads(a.payload)["n_errors"])
+               for a in alerts if a.rule == "branch_error_rate"}
+    batch = {(r.branch, r.n_errors) for r in transactions.monitor_branch_error_rate(spark, small_dir).collect()}
+    assert windows and windows <= batch
+    keys = [a.key for a in alerts]
+    assert len(keys) == len(set(keys))
