@@ -17,7 +17,7 @@ from logloom.sinks.alerts import alert_payloads, deliver, http_sender
 from logloom.sinks.tables import latest_per_key, merge_by_key, read_merged
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
-from logloom.streaming import pipelines
+from logloom.streaming import continuous
 from logloom.streaming.sources import table_stream
 
 RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
@@ -40,7 +40,7 @@ def ingest_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message stream once per message in a table partitioned by topic and day."""
     use_utc(spark)
     work = new_work_dir(spark, "ingest_raw_messages")
-    _drain(pipelines.land_raw_messages(table_stream(spark, data_dir, "log_messages"),
+    _drain(continuous.land_raw_messages(table_stream(spark, data_dir, "log_messages"),
                                        f"{work}/raw", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/raw").select(*RAW_COLUMNS)
 
@@ -51,7 +51,7 @@ def load_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     rule = load_rules(rule_table(spark, data_dir))[TRANS_TOPIC]
     work = new_work_dir(spark, "load_trans_log")
-    _drain(pipelines.load_transactions(table_stream(spark, data_dir, "log_messages"),
+    _drain(continuous.load_transactions(table_stream(spark, data_dir, "log_messages"),
                                        f"{work}/loaded", f"{work}/checkpoint", rule))
     table = spark.read.parquet(f"{work}/loaded").where(F.col("load_status") == "loaded")
     return table.select(*TRANS_TABLE_COLUMNS)
@@ -72,7 +72,7 @@ def upsert_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trade_sequences_from(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Run the continuous trade detector over a message stream and return its output."""
     work = new_work_dir(spark, "stream_trade_sequences")
-    _drain(pipelines.detect_trades(messages, f"{work}/matches", f"{work}/checkpoint"))
+    _drain(continuous.detect_trades(messages, f"{work}/matches", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/matches")
 
 
@@ -80,9 +80,9 @@ def stream_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-second window join of the left and right feeds, run as a stream."""
     use_utc(spark)
     work = new_work_dir(spark, "stream_join_5s")
-    joined = pipelines.join_feeds(table_stream(spark, data_dir, "stream_lines")
+    joined = continuous.join_feeds(table_stream(spark, data_dir, "stream_lines")
                                   .where(F.col("source").isin("left", "right")))
-    _drain(pipelines.write_append(joined, f"{work}/pairs", f"{work}/checkpoint"))
+    _drain(continuous.write_append(joined, f"{work}/pairs", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/pairs")
 
 
@@ -90,8 +90,8 @@ def stream_branch_errors_per_minute(spark: SparkSession, data_dir: str) -> DataF
     """Per-minute failure counts per branch, each window written once it is final."""
     use_utc(spark)
     work = new_work_dir(spark, "stream_branch_errors_per_minute")
-    counts = pipelines.branch_errors_per_window(table_stream(spark, data_dir, "log_messages"))
-    _drain(pipelines.write_append(counts, f"{work}/counts", f"{work}/checkpoint"))
+    counts = continuous.branch_errors_per_window(table_stream(spark, data_dir, "log_messages"))
+    _drain(continuous.write_append(counts, f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -99,8 +99,8 @@ def running_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Running per-branch counts kept as streaming state; the final state after the stream."""
     use_utc(spark)
     work = new_work_dir(spark, "running_error_counts")
-    counts = pipelines.running_branch_counts(table_stream(spark, data_dir, "log_messages"))
-    _drain(pipelines.log_updates(counts, f"{work}/updates", f"{work}/checkpoint"))
+    counts = continuous.running_branch_counts(table_stream(spark, data_dir, "log_messages"))
+    _drain(continuous.log_updates(counts, f"{work}/updates", f"{work}/checkpoint"))
     final = latest_per_key(spark.read.parquet(f"{work}/updates"), ["branch"])
     return final.where(F.col("n_trans") > 0).select("branch", "n_trans", "n_errors", "last_start")
 
@@ -110,8 +110,8 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts they raised, landed per rule and micro-batch in shared storage."""
     use_utc(spark)
     work = new_work_dir(spark, "monitor_job")
-    queries = pipelines.run_monitor(spark, table_stream(spark, data_dir, "log_messages"),
-                                    pipelines.DEFAULT_RULES, f"{work}/checkpoint",
+    queries = continuous.run_monitor(spark, table_stream(spark, data_dir, "log_messages"),
+                                    continuous.DEFAULT_RULES, f"{work}/checkpoint",
                                     alerts_path=f"{work}/alerts")
     for q in queries:
         _drain(q)

@@ -14,7 +14,7 @@ from logloom.plans import trades, transactions
 from logloom.plans.common import TRANS_TOPIC, trade_table, trans_records
 from logloom.sinks.tables import merge_by_key, read_merged
 from logloom.sources.tables import log_messages
-from logloom.streaming import pipelines
+from logloom.streaming import continuous
 from logloom.streaming.sources import MESSAGE_SCHEMA, file_stream
 from tests.helpers import as_multiset, spark_rows
 
@@ -60,7 +60,7 @@ def run_in_two_parts(spark, root, start, scratch):
 
 
 def test_stream_trades_match_batch_after_restart(spark, small_dir, replay, scratch):
-    run_in_two_parts(spark, replay, pipelines.detect_trades, scratch)
+    run_in_two_parts(spark, replay, continuous.detect_trades, scratch)
     got = spark.read.parquet(f"{scratch}/out").where(F.col("device") != "end-of-input")
     cols = ["device", "start_partition", "start_offset", "start_time", "end_time", "duration_ms",
             "start_content"]
@@ -78,7 +78,7 @@ def test_stream_trades_match_batch_after_restart(spark, small_dir, replay, scrat
 
 
 def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scratch):
-    run_in_two_parts(spark, replay, pipelines.load_transactions, scratch)
+    run_in_two_parts(spark, replay, continuous.load_transactions, scratch)
     loaded = spark.read.parquet(f"{scratch}/out")
     cols = ["partition", "offset", "branch", "trans_date", "trans_start_datetime", "trans_cust_time",
             "trans_return_code", "trans_err_msg"]
@@ -94,7 +94,7 @@ def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scrat
 
 
 def test_stream_landing_keeps_each_message_once(spark, small_dir, replay, scratch):
-    run_in_two_parts(spark, replay, pipelines.land_raw_messages, scratch)
+    run_in_two_parts(spark, replay, continuous.land_raw_messages, scratch)
     landed = spark.read.parquet(f"{scratch}/out").where(F.col("topic").isNull() |
                                                          (F.col("topic") != "trade_log") |
                                                          (F.col("partition") != 0) |
@@ -129,7 +129,7 @@ def test_running_counts_stream_equal_batch(spark, small_dir):
 
 def test_stream_sessions_match_batch(spark, small_dir, replay, scratch):
     def start(stream, out, ckpt):
-        return pipelines.write_append(pipelines.device_sessions(stream), out, ckpt)
+        return continuous.write_append(continuous.device_sessions(stream), out, ckpt)
     # one micro-batch holding all rows, then the end-of-input mark closes every session
     q = start(stream_of(spark, replay, N_FILES + 1).where(F.lit(True)), f"{scratch}/out",
               f"{scratch}/ckpt")
@@ -166,7 +166,7 @@ def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{i:03d}")
     stream = file_stream(spark, f"{scratch}/in/*/*.parquet", schema, f"{scratch}/in",
                          max_files_per_trigger=1)
-    q = pipelines.write_append(pipelines.join_feeds(stream), f"{scratch}/out", f"{scratch}/ckpt")
+    q = continuous.write_append(continuous.join_feeds(stream), f"{scratch}/out", f"{scratch}/ckpt")
     q.awaitTermination()
     got = sorted((r.key, r.left_value, r.right_value, r.left_ts_ms)
                  for r in spark.read.parquet(f"{scratch}/out").collect())
