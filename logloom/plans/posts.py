@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import strip_trailing_cr
 from logloom.operators.keyed import number_by_order
 from logloom.operators.ranking import top_n
-from logloom.session import use_utc
+from logloom.session import materialize, new_work_dir, use_utc
 from logloom.sources.tables import read_table
 
 POST_FIELDS = ["uid", "mid", "time", "forward_count", "comment_count", "like_count", "content"]
@@ -38,21 +38,37 @@ def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_lines")
 
 
-def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post export as a typed post table."""
+def posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post export as a typed post table (not written)."""
     return parse_posts(post_lines(spark, data_dir))
 
 
+def load_posts_into(spark: SparkSession, data_dir: str, table_path: str,
+                    contents_path: str) -> DataFrame:
+    """Write the post table and, as a side output, every loaded post's content."""
+    posts = materialize(posts_table(spark, data_dir))
+    posts.write.mode("errorifexists").parquet(table_path)
+    write_post_contents(posts, contents_path)
+    return spark.read.parquet(table_path)
+
+
+def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the post export into a typed post table plus a side text output of contents,
+    and return the table as written; short lines are rejected."""
+    work = new_work_dir(spark, "load_posts")
+    return load_posts_into(spark, data_dir, f"{work}/posts", f"{work}/contents")
+
+
 def write_post_contents(posts: DataFrame, path: str) -> None:
     """Side output: every loaded post's content, one per line, with its file and line."""
     (posts.select(F.concat_ws("\t", "file_name", F.col("line_no").cast("string"), "content")
                   .alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(path))
 
 
 def post_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, distinct users and summed engagement counts per day of posting time."""
-    p = load_posts(spark, data_dir)
+    p = posts_table(spark, data_dir)
     day = F.to_date(F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")))
     return (p.select(day.alias("day"), "uid", *COUNT_FIELDS).where(F.col("day").isNotNull())
             .groupBy("day")
@@ -63,7 +79,7 @@ def post_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posters(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` users with most loaded posts (ties by smaller uid) and their total likes."""
-    per_user = (load_posts(spark, data_dir).groupBy("uid")
+    per_user = (posts_table(spark, data_dir).groupBy("uid")
                 .agg(F.count(F.lit(1)).alias("n_posts"),
                      F.sum("like_count").alias("total_likes")))
     return top_n(per_user, n, [F.col("n_posts").desc(), F.col("uid").asc()], rank_col="rank") \

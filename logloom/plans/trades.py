@@ -21,6 +21,8 @@ from logloom.operators.sequence import (
 from logloom.plans.common import (
     TRADE_FIELDS, TRADE_STEP_NAMES, TRADE_STEPS, is_marker, trade_table,
 )
+from logloom.session import new_work_dir
+from logloom.sinks.tables import write_partitioned
 
 TRADE_WITHIN_SECONDS = 90
 MARKER_ORDER = ["partition", "offset"]
@@ -165,15 +167,24 @@ def busiest_devices(trades: DataFrame, n: int) -> list[str]:
             top_n(counts, n, [F.col("n").desc(), F.col("device").asc()]).collect()]
 
 
-def route_trade_lines_by_device(spark: SparkSession, data_dir: str,
-                                n_watched: int = 3) -> DataFrame:
+def routed_trade_lines(spark: SparkSession, data_dir: str, n_watched: int = 3) -> DataFrame:
     """Trade lines tagged with a route when their device is one of the ``n_watched``
-    busiest devices, ready to be written per route."""
+    busiest devices (not written)."""
     t = trade_table(spark, data_dir).select("partition", "offset", "device")
     return route_lines(t, busiest_devices(t, n_watched)).select(
         "partition", "offset", "device", "route")
 
 
+def route_trade_lines_by_device(spark: SparkSession, data_dir: str,
+                                n_watched: int = 3) -> DataFrame:
+    """Tag trade lines by watched device and write each route to its own folder; returns
+    the rows as written."""
+    path = f"{new_work_dir(spark, 'route_trade_lines')}/routes"
+    write_partitioned(routed_trade_lines(spark, data_dir, n_watched), path, ["route"],
+                      mode="errorifexists")
+    return spark.read.parquet(path).select("partition", "offset", "device", "route")
+
+
 def trade_error_lines_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC hour of event time: trade lines, ERROR-level lines and their share."""
     t = trade_table(spark, data_dir)

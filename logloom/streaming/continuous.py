@@ -9,7 +9,7 @@ folder: offsets, state and sink commits recover together after a stop or a lost
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,8 @@ from logloom.operators.parsing import (
 from logloom.plans.common import (
     SUCCESS_CODE, TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic,
 )
-from logloom.plans.feeds import JOIN_WINDOW_MS, tokenize_keyed
+from logloom.operators.joins import lookup_join
+from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
 from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
 from logloom.sinks.tables import batch_log_sink
 from logloom.sources.envelope import IDENTITY
@@ -168,6 +169,24 @@ def print_stream(df: DataFrame, checkpoint: str, mode: str = "append",
     return trigger.apply(writer).start()
 
 
+def enrich_ids(lines: DataFrame, load_dimension: Callable[[SparkSession], DataFrame], path: str,
+               checkpoint: str, how: str = "inner", trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Attach user names to the id feed on a stream, reading the dimension afresh for every
+    micro-batch so that changes to it reach the next batch; each batch lands once."""
+    ids = parse_ids(lines.where(F.col("source") == "ids"))
+    land = batch_log_sink(path)
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        dim = load_dimension(batch_df.sparkSession)
+        found = "found" if how == "left" else None
+        out = lookup_join(batch_df, dim, F.col("id").cast("bigint"), "id", how=how,
+                          found_col=found)
+        land(out.select("seq", "id", *(["found"] if found else []), "user_name"), batch_id)
+
+    writer = ids.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return trigger.apply(writer).start()
+
+
 def write_append(df: DataFrame, path: str, checkpoint: str,
                  trigger: Trigger = DRAIN) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")

@@ -41,8 +41,19 @@ def test_alerts_delivered_once_per_key(spark, small_dir, scratch):
 
 
 def test_routes_written_per_folder(spark, small_dir, scratch):
-    routed = trades.route_trade_lines_by_device(spark, small_dir)
+    routed = trades.routed_trade_lines(spark, small_dir)
     write_partitioned(routed, f"{scratch}/routes", ["route"])
     back = spark.read.parquet(f"{scratch}/routes")
     assert back.count() == routed.count()
     assert back.where(F.col("route").isNotNull()).select("route").distinct().count() == 3
+
+
+def test_post_load_writes_table_and_contents(spark, small_dir, scratch):
+    from logloom.plans.posts import load_posts_into, posts_table
+    table = load_posts_into(spark, small_dir, f"{scratch}/posts", f"{scratch}/contents")
+    n = posts_table(spark, small_dir).count()
+    assert table.count() == n
+    lines = spark.read.text(f"{scratch}/contents")
+    assert lines.count() == n
+    first = lines.first()["value"].split("\t", 2)
+    assert len(first) == 3 and first[1].isdigit()

@@ -187,3 +187,22 @@ def test_monitor_rules_deliver_batch_results(spark, small_dir):
     assert windows and windows <= batch
     keys = [a.key for a in alerts]
     assert len(keys) == len(set(keys))
+
+
+def test_stream_enrichment_reads_dimension_each_batch(spark, small_dir, scratch):
+    from logloom.plans.feeds import enrich_ids_with_names, user_dimension
+    from logloom.streaming.sources import table_stream
+    reads = []
+
+    def load(session):
+        reads.append(1)
+        return user_dimension(session, small_dir)
+
+    q = continuous.enrich_ids(table_stream(spark, small_dir, "stream_lines"), load,
+                              f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    cols = ["seq", "id", "user_name"]
+    got = spark_rows(spark.read.parquet(f"{scratch}/out"), cols)
+    want = spark_rows(enrich_ids_with_names(spark, small_dir), cols)
+    assert as_multiset(got) == as_multiset(want)
+    assert len(reads) >= 1
