@@ -89,3 +89,18 @@ def trade_table(spark: SparkSession, data_dir: str, with_line: bool = False) ->
 def is_marker(class_name: Column, row_num: Column) -> Column:
     """Trade marker lines: a trade class with one of the step codes."""
     return F.coalesce(class_name.isin(TRADE_CLASSES) & row_num.isin(TRADE_STEPS), F.lit(False))
+
+
+def emit_alerts(spark: SparkSession, rows: DataFrame, rule: str, key_cols: list[str],
+                job: str) -> DataFrame:
+    """Land ``rows`` as keyed alerts for the alert endpoint and return them.
+
+    The rows are computed once (they feed both the alert output and the caller); the
+    alerts are JSON rows below the checkpoint root, one folder per job run.
+    """
+    from logloom.session import materialize, new_work_dir
+    from logloom.sinks.alerts import alert_payloads
+
+    rows = materialize(rows)
+    alert_payloads(rows, rule, 0, key_cols).write.json(f"{new_work_dir(spark, job)}/alerts")
+    return rows

@@ -19,7 +19,7 @@ from logloom.operators.sequence import (
     match_sequence, micros_between, step_codes_match, with_successors,
 )
 from logloom.plans.common import (
-    TRADE_FIELDS, TRADE_STEP_NAMES, TRADE_STEPS, is_marker, trade_table,
+    TRADE_FIELDS, TRADE_STEP_NAMES, TRADE_STEPS, emit_alerts, is_marker, trade_table,
 )
 from logloom.session import new_work_dir
 from logloom.sinks.tables import write_partitioned
@@ -68,8 +68,11 @@ def _match_columns(m: DataFrame) -> DataFrame:
 
 
 def detect_trade_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed five-step trades per device: start, end, duration and start content."""
-    return _match_columns(trade_matches(trade_table(spark, data_dir)))
+    """Completed five-step trades per device (start, end, duration, start content),
+    emitted to the alert output."""
+    matches = _match_columns(trade_matches(trade_table(spark, data_dir)))
+    return emit_alerts(spark, matches, "trade_completed", ["start_partition", "start_offset"],
+                       "detect_trade_sequences")
 
 
 def trade_match_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.time import floor_to_seconds
-from logloom.plans.common import TRANS_FIELDS, is_error, trans_table
+from logloom.plans.common import TRANS_FIELDS, emit_alerts, is_error, trans_table
+from logloom.plans.monitor_rules import (
+    BRANCH_ERROR_RATE_RULE, ERROR_ROWS_RULE, register_log_table, run_rule,
+)
 
 
 
@@ -43,8 +46,12 @@ def branch_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_branch_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate alert rule: 10-minute windows of a branch with at least two failures."""
-    return branch_error_rate(trans_table(spark, data_dir))
+    """Aggregate alert rule: 10-minute windows of a branch with at least two failures, run
+    as the monitoring rule's SQL over the registered table and delivered as alerts."""
+    register_log_table(trans_table(spark, data_dir))
+    rows = run_rule(spark, BRANCH_ERROR_RATE_RULE)
+    return emit_alerts(spark, rows, BRANCH_ERROR_RATE_RULE.name,
+                       list(BRANCH_ERROR_RATE_RULE.keys), "monitor_branch_error_rate")
 
 
 def branch_error_rate(t: DataFrame, min_errors: int = 2) -> DataFrame:
@@ -55,20 +62,28 @@ def branch_error_rate(t: DataFrame, min_errors: int = 2) -> DataFrame:
                     (F.col("n_errors") / F.col("n_trans")).alias("error_rate")))
 
 
-def error_alert_rows(t: DataFrame) -> DataFrame:
-    """Failed transactions as alert rows with a JSON payload (nulls kept as JSON null)."""
+def with_payload(rows: DataFrame) -> DataFrame:
+    """Alert rows of failed transactions with their JSON payload (nulls kept as JSON null)."""
     payload = F.to_json(
         F.struct(F.col("branch"), F.date_format("trans_date", "yyyy-MM-dd").alias("trans_date"),
                  "trans_code", "trans_return_code", "trans_err_msg"),
         {"ignoreNullFields": "false"})
-    return (t.where(is_error(F.col("trans_return_code")))
-            .select("partition", "offset", "branch", "trans_date", "trans_code",
-                    "trans_return_code", "trans_err_msg", payload.alias("payload")))
+    return rows.select("partition", "offset", "branch", "trans_date", "trans_code",
+                       "trans_return_code", "trans_err_msg", payload.alias("payload"))
+
+
+def error_alert_rows(t: DataFrame) -> DataFrame:
+    """Failed transactions as alert rows with a JSON payload."""
+    return with_payload(t.where(is_error(F.col("trans_return_code"))))
 
 
 def monitor_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row alert rule: every failed transaction, ready for the alert endpoint."""
-    return error_alert_rows(trans_table(spark, data_dir))
+    """Row alert rule: every failed transaction, selected by the monitoring rule's SQL over
+    the registered table and delivered as alerts."""
+    register_log_table(trans_table(spark, data_dir))
+    rows = with_payload(run_rule(spark, ERROR_ROWS_RULE))
+    return emit_alerts(spark, rows, ERROR_ROWS_RULE.name, list(ERROR_ROWS_RULE.keys),
+                       "monitor_error_rows")
 
 
 def running_counts(t: DataFrame) -> DataFrame:

@@ -21,9 +21,8 @@ from logloom.functions.time import utc_date
 from logloom.operators.parsing import (
     TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
 )
-from logloom.plans.common import (
-    SUCCESS_CODE, TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic,
-)
+from logloom.plans.common import TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic
+from logloom.plans.monitor_rules import DEFAULT_RULES, MonitorRule
 from logloom.operators.joins import lookup_join
 from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
 from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
@@ -247,48 +246,7 @@ def log_updates(df: DataFrame, path: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
-@dataclass(frozen=True)
-class MonitorRule:
-    """One monitoring rule: SQL over the registered log table, delivered as alerts.
-
-    ``mode`` is ``append`` for rows that are final when emitted (filters, windows closed
-    by the watermark) and ``update`` for running aggregates. ``keys`` name the columns that
-    identify an alert for receivers that drop repeats.
-    """
-
-    name: str
-    sql: str
-    mode: str = "append"
-    keys: tuple[str, ...] = ()
-
-
-ERROR_ROWS_RULE = MonitorRule(
-    name="error_rows",
-    sql=f"""SELECT `partition`, `offset`, branch, trans_date, trans_code, trans_return_code,
-                   trans_err_msg
-            FROM trans_log
-            WHERE trans_return_code IS NOT NULL AND trans_return_code <> ''
-              AND trans_return_code <> '{SUCCESS_CODE}'""",
-    keys=("partition", "offset"))
-
-BRANCH_ERROR_RATE_RULE = MonitorRule(
-    name="branch_error_rate",
-    sql=f"""SELECT branch, window.start AS window_start, window.end AS window_end,
-                   count(*) AS n_trans,
-                   count_if(trans_return_code IS NOT NULL AND trans_return_code <> ''
-                            AND trans_return_code <> '{SUCCESS_CODE}') AS n_errors,
-                   count_if(trans_return_code IS NOT NULL AND trans_return_code <> ''
-                            AND trans_return_code <> '{SUCCESS_CODE}') / count(*) AS error_rate
-            FROM trans_log
-            WHERE branch IS NOT NULL
-            GROUP BY branch, window(trans_start_datetime, '10 minutes')
-            HAVING n_errors >= 2""",
-    keys=("branch", "window_start"))
-
-DEFAULT_RULES = (ERROR_ROWS_RULE, BRANCH_ERROR_RATE_RULE)
-
-
-def register_log_table(spark: SparkSession, messages: DataFrame, name: str = "trans_log",
+def register_log_stream(spark: SparkSession, messages: DataFrame, name: str = "trans_log",
                        delay: str = "10 minutes") -> DataFrame:
     """Parse the transaction stream and expose it to SQL under ``name``, with a watermark
     on transaction start so windowed rules can finalise their windows."""
@@ -303,7 +261,7 @@ def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[Monito
                 trigger: Trigger = DRAIN) -> list[StreamingQuery]:
     """Fan one parsed stream out to every rule; each rule is its own checkpointed query
     delivering to the alert endpoint (``sender``) or landing alerts in ``alerts_path``."""
-    register_log_table(spark, messages)
+    register_log_stream(spark, messages)
     queries = []
     for rule in rules:
         result = spark.sql(rule.sql)
