@@ -29,7 +29,9 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
 
 
 def test_trade_matching_partitions_by_device_and_bucket(spark, small_dir):
-    full = trades.detect_trade_sequences(spark, small_dir)._jdf.queryExecution().toString()
+    from logloom.plans.common import trade_table
+    matches = trades.trade_matches(trade_table(spark, small_dir))
+    full = matches._jdf.queryExecution().toString()
     assert "_bucket" in full
     assert "hashpartitioning(device" in full.replace(" ", "") or "hashpartitioning(device#" in full
     assert log_messages(spark, small_dir).count() > 0
