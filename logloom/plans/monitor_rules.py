@@ -20,13 +20,14 @@ class MonitorRule:
     """One monitoring rule: SQL over the registered log table, delivered as alerts.
 
     ``mode`` is ``append`` for rows that are final when emitted (filters, windows closed
-    by the watermark) and ``update`` for running aggregates. ``keys`` name the columns that
-    identify an alert for receivers that drop repeats.
+    by the watermark), ``update`` for running aggregates, or None to try ``append`` first
+    and fall back to ``update`` when the rule's rows can still change. ``keys`` name the
+    columns that identify an alert for receivers that drop repeats.
     """
 
     name: str
     sql: str
-    mode: str = "append"
+    mode: str | None = "append"
     keys: tuple[str, ...] = ()
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import utf8_text
@@ -264,13 +265,27 @@ def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[Monito
     register_log_stream(spark, messages)
     queries = []
     for rule in rules:
-        result = spark.sql(rule.sql)
         keys = list(rule.keys) or None
         sink = (alert_sink(rule.name, sender, keys) if sender is not None
                 else alert_table_sink(rule.name, alerts_path, keys))
-        writer = (result.writeStream.outputMode(rule.mode)
-                  .option("checkpointLocation", f"{checkpoint_root}/{rule.name}")
-                  .queryName(f"monitor_{rule.name}")
-                  .foreachBatch(sink))
-        queries.append(trigger.apply(writer).start())
+        queries.append(_start_rule(spark, rule, sink, f"{checkpoint_root}/{rule.name}", trigger))
     return queries
+
+
+def _start_rule(spark: SparkSession, rule: MonitorRule, sink, checkpoint: str,
+                trigger: Trigger) -> StreamingQuery:
+    def start(mode: str) -> StreamingQuery:
+        writer = (spark.sql(rule.sql).writeStream.outputMode(mode)
+                  .option("checkpointLocation", checkpoint)
+                  .queryName(f"monitor_{rule.name}").foreachBatch(sink))
+        return trigger.apply(writer).start()
+
+    if rule.mode is not None:
+        return start(rule.mode)
+    try:
+        return start("append")
+    except AnalysisException as err:
+        # an aggregate without a watermarked window keeps changing: emit its updates
+        if "output mode" not in str(err).lower() and "OUTPUT_MODE" not in str(err):
+            raise
+        return start("update")

@@ -206,3 +206,18 @@ def test_stream_enrichment_reads_dimension_each_batch(spark, small_dir, scratch)
     want = spark_rows(enrich_ids_with_names(spark, small_dir), cols)
     assert as_multiset(got) == as_multiset(want)
     assert len(reads) >= 1
+
+
+def test_monitor_rule_without_mode_falls_back_to_update(spark, small_dir, scratch):
+    from logloom.plans.monitor_rules import MonitorRule
+    from logloom.streaming.sources import table_stream
+    rule = MonitorRule(name="errors_per_branch", mode=None, keys=("branch",),
+                       sql="""SELECT branch, count(*) AS n FROM trans_log
+                              WHERE trans_return_code <> '000000' GROUP BY branch""")
+    queries = continuous.run_monitor(spark, table_stream(spark, small_dir, "log_messages"), [rule],
+                                     f"{scratch}/ckpt", alerts_path=f"{scratch}/alerts")
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    alerts = spark.read.json(f"{scratch}/alerts")
+    assert alerts.count() > 0
