@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.plans.common import TRANS_TOPIC, trans_records
+from logloom.plans.monitor_rules import DEFAULT_RULES
 from logloom.plans.transactions import error_alert_rows
 from logloom.session import new_work_dir, use_utc
 from logloom.sinks import fs
@@ -112,7 +113,7 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "monitor_job")
     queries = continuous.run_monitor(spark, table_stream(spark, data_dir, "log_messages"),
-                                    continuous.DEFAULT_RULES, f"{work}/checkpoint",
+                                    DEFAULT_RULES, f"{work}/checkpoint",
                                     alerts_path=f"{work}/alerts")
     for q in queries:
         _drain(q)
