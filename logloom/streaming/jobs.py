@@ -78,6 +78,14 @@ def stream_trade_sequences_from(spark: SparkSession, messages: DataFrame) -> Dat
     return spark.read.parquet(f"{work}/matches")
 
 
+def stream_device_sessions_from(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Run the streaming per-device activity sessions over a message stream."""
+    work = new_work_dir(spark, "stream_device_sessions")
+    _drain(continuous.write_append(continuous.device_sessions(messages), f"{work}/sessions",
+                                   f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/sessions")
+
+
 def stream_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-second window join of the left and right feeds, run as a stream."""
     use_utc(spark)
