@@ -115,3 +115,63 @@ def detect_sequences_stream(rows: DataFrame, codes: Sequence[int], within_second
             .applyInPandasWithState(sequence_matcher(codes, int(within_seconds * 1_000_000)),
                                     MATCH_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+WINDOW_STATE = "t0 long, first_seq long, n long, total long"
+WINDOW_OUT = "source string, first_seq bigint, opened_at timestamp, n bigint, total bigint"
+
+
+def count_or_time_step(span_us: int, max_rows: int):
+    """State function of :func:`count_or_time_stream`: one open window per key."""
+    def emit(key, t0, first_seq, n, total):
+        return (key, first_seq, pd.Timestamp(t0, unit="us", tz="UTC"), n, total)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = [pdf for pdf in batches if not pdf.empty and "seq" in pdf.columns]
+        window = tuple(state.get) if state.exists else None
+        out = []
+        if rows:
+            pdf = pd.concat(rows).sort_values("seq")
+            for seq, t, v in zip(pdf["seq"], pdf["t"], pdf["v"]):
+                seq, t, v = int(seq), int(t), int(v)
+                if window is not None and (t >= window[0] + span_us or window[2] >= max_rows):
+                    out.append(emit(key[0], *window))
+                    window = None
+                if window is None:
+                    window = (t, seq, 1, v)
+                else:
+                    window = (window[0], window[1], window[2] + 1, window[3] + v)
+                if window[2] >= max_rows:
+                    out.append(emit(key[0], *window))
+                    window = None
+        elif window is not None and state.hasTimedOut:
+            out.append(emit(key[0], *window))
+            window = None
+        if window is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(window)
+            state.setTimeoutTimestamp(max((window[0] + span_us) // 1000,
+                                          state.getCurrentWatermarkMs()))
+        if out:
+            yield pd.DataFrame(out, columns=["source", "first_seq", "opened_at", "n", "total"])
+
+    return step
+
+
+def count_or_time_stream(numbers: DataFrame, seconds: float = 5.0, max_rows: int = 11,
+                         key: str = "source") -> DataFrame:
+    """Count-or-time windows on a stream, per ``key``: a window closes after ``seconds`` of
+    arrival time or right after its ``max_rows``-th row, and is emitted once closed (a
+    time-closed window when the arrival-time watermark passes its end).
+
+    ``numbers`` needs ``key``, seq, received_at and v; rows of a key arrive in seq order.
+    """
+    prepared = numbers.select(F.col(key).alias("source"), "seq", "received_at",
+                              F.unix_micros("received_at").alias("t"), "v")
+    return (prepared.withWatermark("received_at", "0 seconds")
+            .groupBy("source")
+            .applyInPandasWithState(count_or_time_step(int(seconds * 1_000_000), max_rows),
+                                    WINDOW_OUT, WINDOW_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))

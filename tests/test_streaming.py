@@ -221,3 +221,29 @@ def test_monitor_rule_without_mode_falls_back_to_update(spark, small_dir, scratc
         assert q.exception() is None
     alerts = spark.read.json(f"{scratch}/alerts")
     assert alerts.count() > 0
+
+
+def test_count_or_time_stream_equals_batch(spark, small_dir, scratch):
+    import datetime as dt
+    from logloom.plans.feeds import count_or_time_windows, parse_numbers
+    from logloom.sources.tables import stream_lines
+    from logloom.streaming.sequences import count_or_time_stream
+    lines = stream_lines(spark, small_dir).where(F.col("source") == "nums")
+    lines.coalesce(1).write.parquet(f"{scratch}/in/000")
+    # a made-up far-future number line closes the last window
+    end = [(10 ** 12, "nums", "0", dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))]
+    spark.createDataFrame(end, lines.schema).write.parquet(f"{scratch}/in/001")
+    stream = file_stream(spark, f"{scratch}/in/*/*.parquet", lines.schema, f"{scratch}/in",
+                         max_files_per_trigger=1)
+    q = write_out(count_or_time_stream(parse_numbers(stream).withColumn("source", F.lit("nums"))),
+                        f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = spark.read.parquet(f"{scratch}/out").where(F.col("first_seq") < 10 ** 12)
+    cols = ["first_seq", "opened_at", "n", "total"]
+    want = spark_rows(count_or_time_windows(spark, small_dir), cols)
+    assert as_multiset(spark_rows(got, cols)) == as_multiset(want)
+
+
+def write_out(df, path, ckpt):
+    return continuous.write_append(df, path, ckpt)
