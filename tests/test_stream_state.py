@@ -9,7 +9,6 @@ from logloom.streaming.sequences import sequence_matcher
 
 STEPS = [234, 190, 406, 204, 423]
 WITHIN_US = 90_000_000
-DELAY_US = 600_000_000
 
 
 class FakeState:
@@ -59,8 +58,8 @@ rows_strategy = st.lists(st.tuples(st.integers(0, 600), st.sampled_from(STEPS)),
 
 
 @settings(max_examples=200, deadline=None)
-@given(rows_strategy, st.integers(1, 6), st.integers(0, 2))
-def test_state_function_equals_batch_when_nothing_is_late(rows, n_batches, jitter):
+@given(rows_strategy, st.integers(1, 6), st.integers(0, 2), st.sampled_from([600, 10]))
+def test_state_function_equals_batch_when_nothing_is_late(rows, n_batches, jitter, delay_s):
     # event times in seconds; rows arrive roughly in time order but shuffled within a batch
     data = [(secs * 1_000_000, 0, i, code, f"c{i}") for i, (secs, code) in enumerate(sorted(rows))]
     batches = [data[i::n_batches] if jitter == 2 else data[i * len(data) // n_batches:
@@ -75,12 +74,14 @@ def test_state_function_equals_batch_when_nothing_is_late(rows, n_batches, jitte
             emitted += [(r.start_partition, r.start_offset) for r in out.itertuples()]
         if batch:
             seen_max = max([seen_max or 0] + [r[0] for r in batch])
-            state.watermark_ms = max(state.watermark_ms, (seen_max - DELAY_US) // 1000)
+            state.watermark_ms = max(state.watermark_ms, (seen_max - delay_s * 1_000_000) // 1000)
     # end of input: the watermark passes everything
     state.watermark_ms = 10 ** 15
     for out in step(("d",), iter([]), state):
         emitted += [(r.start_partition, r.start_offset) for r in out.itertuples()]
-    placed_late = jitter == 2 and n_batches > 1
+    # round-robin batches with a short delay deliver rows behind the watermark: those are
+    # dropped, so only a subset of the matches can appear
+    placed_late = jitter == 2 and n_batches > 1 and delay_s < 600
     want = model(data)
     assert len(emitted) == len(set(emitted))
     if placed_late:
