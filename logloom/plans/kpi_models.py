@@ -22,19 +22,31 @@ SCORE_FROM = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
 
 
 def window_features(series: DataFrame) -> DataFrame:
-    """Hourly window statistics scaled by their KPI's overall level and spread."""
+    """Hourly window statistics compared with what is usual for the KPI.
+
+    ``f_spread`` and ``f_range`` compare the window's deviation and range with the KPI's
+    average window; ``f_level`` compares the window mean with the means of the same hour of
+    day on other days. Spikes and drops raise the first two, level shifts the third.
+    """
     series = materialize(series)
-    ws = window_stats(series)
-    kpi_stats = series.groupBy(KEY).agg(F.avg("value").alias("_mu"),
-                                        F.stddev_samp("value").alias("_sd"))
-    scale = F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
-    return ws.join(kpi_stats, KEY).select(
+    ws = window_stats(series).withColumn("_hod", F.hour("window_start")) \
+        .withColumn("_range", F.col("max_v") - F.col("min_v")) \
+        .withColumn("_sd", F.coalesce(F.col("stddev"), F.lit(0.0)))
+    per_kpi = ws.groupBy(KEY).agg(F.avg("_sd").alias("_kpi_sd"), F.avg("_range").alias("_kpi_range"),
+                                  F.stddev_samp("mean").alias("_kpi_level_sd"))
+    per_hour = ws.groupBy(KEY, "_hod").agg(F.avg("mean").alias("_hod_mean"),
+                                           F.stddev_samp("mean").alias("_hod_sd"))
+    j = ws.join(per_kpi, KEY).join(per_hour, [KEY, "_hod"])
+
+    def ratio(num, den):
+        return F.log1p(F.abs(num) / F.when(den > 0, den).otherwise(F.lit(1.0)))
+
+    level_scale = F.coalesce(F.when(F.col("_hod_sd") > 0, F.col("_hod_sd")), F.col("_kpi_level_sd"))
+    return j.select(
         KEY, "window_start", "n", "mean", "stddev", "max_v", "min_v",
-        ((F.col("mean") - F.col("_mu")) / scale).alias("f_level"),
-        (F.coalesce(F.col("stddev"), F.lit(0.0)) / scale).alias("f_spread"),
-        ((F.col("max_v") - F.col("min_v")) / scale).alias("f_range"),
-        ((F.col("max_v") - F.col("_mu")) / scale).alias("f_high"),
-        ((F.col("min_v") - F.col("_mu")) / scale).alias("f_low"))
+        ratio(F.col("_sd"), F.col("_kpi_sd")).alias("f_spread"),
+        ratio(F.col("_range"), F.col("_kpi_range")).alias("f_range"),
+        ratio(F.col("mean") - F.col("_hod_mean"), level_scale).alias("f_level"))
 
 
 def cluster_windows(series: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
@@ -44,7 +56,7 @@ def cluster_windows(series: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
     marked abnormal.
     """
     feats = window_features(series)
-    cols = ["f_level", "f_spread", "f_range", "f_high", "f_low"]
+    cols = ["f_level", "f_spread", "f_range"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.plans import kpi
 from tests.helpers import as_multiset, assert_rows_close, micros, spark_rows
@@ -146,3 +147,14 @@ def test_window_stats_and_trend(spark, case):
     assert_rows_close(got, want, 3)
     got = spark_rows(kpi.kpi_hourly_trend(spark, d), ["kpi_id", "window_start", "n", "slope"])
     assert_rows_close(got, want_tr, 2)
+
+
+def test_window_clusters_find_planted_anomalies(spark, small_dir):
+    from logloom.plans import kpi_models
+    c = kpi_models.kpi_window_clusters(spark, small_dir)
+    s = kpi.kpi_clean_series(spark, small_dir) \
+        .withColumn("window_start", F.date_trunc("hour", "time"))
+    j = s.join(c.select("kpi_id", "window_start", "abnormal"), ["kpi_id", "window_start"])
+    share = {r.abnormal: r.share for r in
+             j.groupBy("abnormal").agg(F.avg(F.col("label").cast("double")).alias("share")).collect()}
+    assert share[True] > 10 * share[False]
