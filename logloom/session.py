@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,10 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must write (streaming checkpoints, landed tables, lineage cuts) place
-    their output below it, so every executor sees the same files.
+    their output below it, so every executor sees the same files. Only a local session,
+    whose executor is the driver itself, gets a temporary folder where none is set.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[|$)", sc.master):
+        path = tempfile.mkdtemp(prefix="run-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
