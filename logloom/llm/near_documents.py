@@ -1,21 +1,18 @@
 """Near-duplicate documents by MinHash bands, screened with odd sketches.
 
-Every document gets MinHash samples of its shingle set. Bands of samples propose pairs;
-the samples are also folded into an odd sketch, a bitmap of parities, and the number of
-differing bits of two sketches tells how many samples differ. Pairs that pass this cheap
-screen are confirmed on their full shingle sets.
+Bands of MinHash samples of a document's shingle set propose pairs. A larger set of
+samples, one for each part of the hash range, is folded into an odd sketch, a bitmap of
+parities: the number of bits in which two sketches differ tells how many samples differ.
+Pairs that pass this cheap and precise screen are confirmed on their full shingle sets.
 
 Documents with the same set form one class, so copies are never paired with each other.
 Within a bucket of equal bands, members are first held against the bucket's smallest id.
-Only where a bucket still holds several components after that are pairs across
-components made, so a large group of near copies costs a multiple of its size and no
-link between different texts is lost.
+Where a bucket still holds several components after that, sketches are compared across
+components, and only pairs that pass are made, so no link between different texts is lost.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +25,8 @@ from logloom.sources.tables import read_table
 
 BANDS, ROWS = 24, 5  # two sets of similarity 0.8 share no band once in 14,000 pairs
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+PARTS = 4096  # of the hash range, each with a sample of its own in the sketch
+SKETCH_BITS = 2048
 SKETCH_WORDS = SKETCH_BITS // 64
 
 FEATURES = pa.struct([
@@ -45,20 +43,33 @@ def _samples(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return least
 
 
-def sketches(samples: np.ndarray) -> np.ndarray:
-    """Odd sketches of rows of MinHash samples: SKETCH_WORDS 64-bit words per row."""
-    place = mix(samples + np.arange(1, samples.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    place = (place % np.uint64(SKETCH_BITS)).astype(np.int64)
-    rows = np.arange(len(samples))[:, None]
-    counts = np.bincount((rows * SKETCH_BITS + place).ravel(), minlength=len(samples) * SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64).reshape(-1, SKETCH_WORDS)
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Parities of the smallest hash in each part of the hash range, given sorted hashes."""
+    part = hashes >> np.uint64(64 - PARTS.bit_length() + 1)
+    least = hashes[np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))]
+    counts = np.bincount((mix(least) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
 
+def _may_be_near(percent: int) -> Column:
+    """Whether sets of na and nb shingles with sketches sa and sb can be similar enough.
+
+    At the least similarity, the expected number of differing samples follows from the set
+    sizes. A pair passes up to 4.5 standard deviations beyond that.
+    """
+    p, na, nb = percent / 100, F.col("na"), F.col("nb")
 
-def most_differing_bits(similarity: float) -> int:
-    """Bits in which sketches of sets at least this similar differ, but for 1 pair in 10^6."""
-    differing = SAMPLES * (1 - similarity) + 4.8 * math.sqrt(SAMPLES * similarity * (1 - similarity))
-    odd = (1 - (1 - 2 / SKETCH_BITS) ** (2 * min(differing, SAMPLES))) / 2
-    return math.ceil(SKETCH_BITS * odd + 2 * math.sqrt(SKETCH_BITS * odd * (1 - odd)))
+    def samples(n: Column) -> Column:
+        return PARTS * (1 - F.exp(-n / PARTS))
+    union = (na + nb) / (1 + p)
+    shared = samples(union)
+    load = 2 * (samples(na) + samples(nb) - 2 * p * shared) / SKETCH_BITS
+    odd = SKETCH_BITS / 2 * (1 - F.exp(-load))
+    variance = 4 * p * (1 - p) * shared * (1 - shared / union) * F.exp(-2 * load) \
+        + SKETCH_BITS / 4 * (1 - (1 + 2 * load) * F.exp(-2 * load))
+    most = odd + 4.5 * F.sqrt(variance) + 1
+    differing = sum((F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (differing <= most)
 
 
 def _set_features(size: int):
@@ -70,10 +81,11 @@ def _set_features(size: int):
         salts = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
         samples = np.zeros((len(texts), SAMPLES), np.uint64)
         sums = np.zeros((len(texts), 3), np.uint64)
+        parities = np.zeros((len(texts), SKETCH_WORDS), np.uint64)
         for i in range(len(texts)):
             found = np.unique(shingles(words[borders[i]:borders[i + 1]], size))
             if len(found):
-                samples[i] = _samples(found, salts)
+                samples[i], parities[i] = _samples(found, salts), odd_sketch(found)
                 sums[i] = len(found), found.sum(), mix(found).sum()
         bands = np.zeros((len(texts), BANDS), np.uint64)
         for r in range(ROWS):
@@ -85,7 +97,7 @@ def _set_features(size: int):
                 pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.int32()),
                 pa.array(x.ravel().view(np.int64)))
         n, f1, f2 = (pa.array(np.ascontiguousarray(sums[:, k]).view(np.int64)) for k in range(3))
-        return pa.StructArray.from_arrays([n, f1, f2, lists(bands), lists(sketches(samples))],
+        return pa.StructArray.from_arrays([n, f1, f2, lists(bands), lists(parities)],
                                           fields=list(FEATURES))
     return features
 
@@ -104,20 +116,10 @@ def _shingle_set(size: int):
     return distinct_shingles
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)),
-               F.lit(0))
-
-
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
                percent: int) -> DataFrame:
-    """Those distinct (a, b) pairs of classes whose full sets are similar enough."""
-    light = classes.select("node", "n", "sketch")
-    near = written(
-        pairs.join(light.toDF("a", "na", "sa"), "a").join(light.toDF("b", "nb", "sb"), "b")
-        .where((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-               & (_differing_bits("sa", "sb") <= most_differing_bits(percent / 100)))
-        .select("a", "b", "na", "nb"), "near_documents")
+    """Those distinct (a, b, na, nb) pairs of classes whose full sets are similar enough."""
+    near = written(pairs, "near_documents")
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct() \
         .join(classes.select("node", "k1", "k2"), "node")
     texts = docs.join(wanted, ["k1", "k2"]).select("node", "text").dropDuplicates(["node"])
@@ -155,11 +157,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("members")) \
         .where("members > 1").drop("members")
     buckets = written(bands.join(shared, "band"), "near_documents")
-    stars = buckets.where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    light = classes.select("node", "n", "sketch", "bands")
+    stars = (buckets.where("a <> node").select("a", F.col("node").alias("b")).distinct()
+             .join(light.drop("bands").toDF("a", "na", "sa"), "a").join(light.drop("bands").toDF("b", "nb", "sb"), "b")
+             .where(_may_be_near(percent)).select("a", "b", "na", "nb"))
     links = written(_confirmed(stars, classes, docs, shingle_words, percent), "near_documents")
     components = written(connected_components(links, "a", "b"), "near_documents")
 
-    across = written(_across_components(buckets, components), "near_documents")
+    across = written(_across_components(buckets, components, light, percent), "near_documents")
     if not across.isEmpty():
         more = _confirmed(across, classes, docs, shingle_words, percent)
         components = written(connected_components(links.unionByName(more), "a", "b"), "near_documents")
@@ -173,21 +178,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                            F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _across_components(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a bucket that lie in different components: all that stars may have missed.
-
-    Members of a bucket's largest component are paired only with the bucket's others.
-    """
+def _across_components(buckets: DataFrame, components: DataFrame, light: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that may be linked but lie in different components: what stars may
+    have missed. Members of its largest component are compared only with the others, and a
+    pair only in the first bucket that it shares."""
     member = buckets.drop("a").join(components, "node", "left") \
-        .withColumn("c", F.coalesce("component_id", "node")).drop("component_id")
+        .select("band", "node", F.coalesce("component_id", "node").alias("c"))
     sizes = member.groupBy("band", "c").count()
     mixed = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("count", "c")).alias("top")) \
         .where("parts > 1").select("band", F.col("top.c").alias("largest"))
-    member = member.join(mixed, "band")
-    others = member.where("c <> largest").select("band", F.col("node").alias("x"), F.col("c").alias("cx"))
-    return (others.join(member, "band")
-            .where((F.col("c") != F.col("cx")) & ((F.col("c") == F.col("largest")) | (F.col("x") < F.col("node"))))
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    member = written(member.join(mixed, "band").join(light, "node"), "near_documents")
+    others = member.where("c <> largest").select(
+        "band", F.col("node").alias("a"), F.col("c").alias("ca"), F.col("n").alias("na"), F.col("sketch").alias("sa"),
+        F.col("bands").alias("ba"))
+    member = member.select("band", "largest", F.col("node").alias("b"), "c", F.col("n").alias("nb"),
+                           F.col("sketch").alias("sb"), F.col("bands").alias("bb"))
+    across = (F.col("c") != F.col("ca")) & ((F.col("c") == F.col("largest")) | (F.col("a") < F.col("b")))
+    first_shared = F.element_at(F.array_intersect("ba", "bb"), 1) == F.col("x.band")
+    return others.alias("x").join(
+        member.alias("y"), (F.col("x.band") == F.col("y.band")) & across & _may_be_near(percent) & first_shared) \
+        .select("a", "b", "na", "nb")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

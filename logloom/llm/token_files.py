@@ -26,7 +26,7 @@ from logloom.session import new_work_dir
 from logloom.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
-CODE_BITS = 16  # longest code; up to 65,536 different ids have one
+CODE_BITS = 16  # longest code, so ids below 65,536 can all have one
 BLOCK_TOKENS = 1 << 20
 STEP = 512  # tokens between two bit offsets
 LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -37,6 +37,8 @@ def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, list[str]]:
     """The tokenizer, which ids begin with a space, and its special tokens' strings."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tok = Tokenizer.from_file(path)
+    if tok.get_vocab_size() > 1 << 16:
+        raise ValueError(f"{path} has ids beyond 65,535")
     spaced = np.zeros(tok.get_vocab_size(), bool)
     for token, i in tok.get_vocab().items():
         spaced[i] = token[0] == "Ġ"
@@ -47,10 +49,10 @@ def _encode_words(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     """(ids, ends) of words that begin with their only space: many are encoded as one text
     and told apart by the tokens that begin with a space."""
     tok, spaced, _ = _tokenizer(path)
-    ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    ids, sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
     for at in range(0, len(words), 1 << 15):
         texts = ["".join(words[i:i + 512]) for i in range(at, min(at + (1 << 15), len(words)), 512)]
-        part = np.concatenate([np.array(e.ids, np.int64)
+        part = np.concatenate([np.array(e.ids, np.uint16)
                                for e in tok.encode_batch_fast(texts, add_special_tokens=False)])
         starts = np.flatnonzero(spaced[part])
         ids.append(part)
@@ -73,35 +75,40 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     words, codes, borders = distinct_words(pa.array(values, pa.string()))
     first = np.zeros(len(codes), np.int64)
     first[borders[:-1]] = 1  # a text's first word has no space before it
-    used, codes = np.unique(codes + first * len(words), return_inverse=True)
+    codes = codes + first * len(words)
+    there = np.bincount(codes, minlength=1) > 0
+    used, codes = np.flatnonzero(there), (np.cumsum(there) - 1)[codes]
     inner = int(np.searchsorted(used, len(words)))
     ids, ends = _encode_words([" " + words[c] for c in used[:inner]], path)
     alone = [e.ids for e in tok.encode_batch_fast([words[c - len(words)] for c in used[inner:]],
                                                   add_special_tokens=False)]
-    ids = np.concatenate([ids, np.fromiter((i for x in alone for i in x), np.int64)])
+    ids = np.concatenate([ids, np.fromiter((i for x in alone for i in x), np.uint16)])
     ends = np.concatenate([ends, ends[-1] + np.cumsum([len(x) for x in alone], dtype=np.int64)])
     out = lay_out(ids, ends, codes)
     sizes = np.diff(np.concatenate([[0], np.cumsum((ends[1:] - ends[:-1])[codes])])[borders])
     if any(len(texts[i].as_py() or "") for i in whole):
         parts = np.split(out, np.cumsum(sizes)[:-1])
         for i, e in zip(whole, tok.encode_batch_fast([texts[i].as_py() or "" for i in whole], add_special_tokens=False)):
-            parts[i] = np.array(e.ids, np.int64)
+            parts[i] = np.array(e.ids, np.uint16)
         out, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
     return out, np.concatenate([[0], np.cumsum(sizes)])
 
 
 def token_ids(text: str, end_id: int, tokenizer_file: str | None = None) -> Column:
-    """The ids of the text in column ``text`` and ``end_id``, as 32-bit little-endian binary."""
+    """The ids of the text in column ``text`` and ``end_id``, as 16-bit little-endian binary."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         out = []
         for part in batches(texts):
             ids, borders = encode_texts(part, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-            ids = np.insert(ids, borders[1:], end_id).astype("<u4")
-            borders = 4 * (borders + np.arange(len(borders)))
+            borders = borders + np.arange(len(borders))
+            ended = np.full(borders[-1], end_id, "<u2")
+            inside = np.ones(len(ended), bool)
+            inside[borders[1:] - 1] = False
+            ended[inside] = ids
             out.append(pa.Array.from_buffers(pa.large_binary(), len(part), [
-                None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary()))
+                None, pa.py_buffer(2 * borders), pa.py_buffer(ended)]).cast(pa.binary()))
         return pa.concat_arrays(out) if out else pa.array([], pa.binary())
     return encode(text)
 
@@ -181,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_fil
         total = np.zeros(0, np.int64)
         for b in batches:
             for ids in b.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u2"))
                 total, found = (total, found) if len(total) >= len(found) else (found, total)
                 total[:len(found)] += found
         used = np.flatnonzero(total)
@@ -206,7 +213,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_fil
                 "sizes": [len(x) for _, x in held], "offsets": offsets, "bits": bits}], schema=layout)
         for b in batches:
             for doc_id, ids in zip(b.column(0).to_pylist(), b.column(1)):
-                held.append((doc_id, np.frombuffer(ids.as_py(), "<u4")))
+                held.append((doc_id, np.frombuffer(ids.as_py(), "<u2")))
                 size += len(held[-1][1])
                 if size >= BLOCK_TOKENS:
                     yield block()

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from logloom.llm.components import connected_components
-from logloom.llm.near_documents import drop_near_copies, most_differing_bits, near_duplicates
+from logloom.llm.near_documents import _may_be_near, drop_near_copies, near_duplicates, odd_sketch
 from logloom.llm.near_vectors import linked_vectors, near_vector_groups
 from logloom.llm.repeated_lines import REPEATED_LINES_SQL, drop_repeated_lines, repeated_line_report
 from logloom.sources.tables import read_table
@@ -86,8 +86,19 @@ def test_near_copies_with_missing_and_repeated_ids(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
-def test_sketch_screen_lets_similar_sets_pass():
-    assert most_differing_bits(0.8) < most_differing_bits(0.5) < 256
+@pytest.mark.parametrize("size", [5, 150, 1500, 20000])
+def test_sketches_let_similar_sets_pass(spark, size):
+    rng = np.random.default_rng(size)
+    rows = []
+    for near in [True] * 150 + [False] * 50:
+        hashes = rng.integers(0, 2 ** 63, 2 * size + 2, dtype=np.uint64) * np.uint64(2)
+        shared = -(-8 * size // 9) if near else size // 2  # similarity 0.8 or a third
+        a, b = hashes[:size], np.concatenate([hashes[:shared], hashes[size:2 * size - shared]])
+        rows.append((near, size, size, *(odd_sketch(np.sort(x)).view(np.int64).tolist() for x in (a, b))))
+    df = spark.createDataFrame(rows, "near boolean, na long, nb long, sa array<long>, sb array<long>")
+    passed = df.where(_may_be_near(80)).groupBy("near").count().collect()
+    assert {r[0]: r[1] for r in passed}.get(True) == 150
+    assert size < 100 or {r[0]: r[1] for r in passed}.get(False, 0) == 0
 
 
 def check_lines(spark, rows):
