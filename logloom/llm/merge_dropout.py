@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from logloom.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
 MODEL = "piece_bpe_32k.model"
+VARIED = 6  # characters of the longest words that are cut differently in different variants
 
 
 @dataclass
@@ -110,7 +112,8 @@ def encode(text: str, variant: Column, skip: float = 0.1, seed: int = 0,
 
     ``skip`` is the chance of skipping a merge; 0 gives the model's usual encoding, but for
     runs of spaces, which stay single pieces. Texts with the same ``seed`` and ``variant``
-    (a small integer) get the same segmentation for the same word. Null and empty texts
+    (a small integer) get the same segmentation for the same word; words of more than VARIED
+    characters, most of which are rare, do not depend on the variant. Null and empty texts
     have no ids. ``model_file`` is read by the tasks; by default it is the public model in
     the folder TOKENIZER_DIR.
     """
@@ -123,7 +126,8 @@ def encode(text: str, variant: Column, skip: float = 0.1, seed: int = 0,
             words, codes, borders = distinct_words(part)
             dealt = np.repeat(variants.slice(at, len(part)).to_numpy(zero_copy_only=False), np.diff(borders))
             at += len(part)
-            codes = codes + dealt.astype(np.int64) * len(words)
+            short = np.fromiter(map(len, words), np.int64, len(words)) <= VARIED
+            codes = codes + np.where(short[codes], dealt, 0).astype(np.int64) * len(words)
             used, codes = np.unique(codes, return_inverse=True)
             found = [word_ids(words[c % len(words)], pieces, skip, b"%d:%d" % (seed, c // len(words)))
                      for c in used.tolist()]
@@ -133,9 +137,10 @@ def encode(text: str, variant: Column, skip: float = 0.1, seed: int = 0,
             word_ends = np.concatenate([[0], np.cumsum(sizes[codes])])[borders]
             lists = pa.ListArray.from_arrays(pa.array(word_ends, pa.int32()), pa.array(lay_out(flat, ends, codes)))
             filled = pa.array([bool(t.as_py()) for t in part])
-            out.append(pa.compute.if_else(filled, lists, pa.scalar([], lists.type)))
+            out.append(pc.if_else(filled, lists, pa.scalar([], lists.type)))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
-    return ids(text, variant)
+    # Declared nondeterministic, or the optimizer would run it again for each use of its result.
+    return ids.asNondeterministic()(text, variant)
 
 
 def decode(ids: str, model_file: str | None = None) -> Column:
@@ -144,8 +149,19 @@ def decode(ids: str, model_file: str | None = None) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         spelled = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)).spelled
-        return pa.array([b"".join(map(spelled.__getitem__, x.as_py() or []))[1:].decode("utf-8", "replace")
-                         for x in lists], pa.string())
+        flat = np.frombuffer(b"".join(spelled), np.uint8)
+        ends = np.concatenate([[0], np.cumsum([len(p) for p in spelled])])
+        out = [pa.array([], pa.string())]
+        for at in range(0, len(lists), 1000):
+            part = lists.slice(at, 1000).fill_null([])
+            found = part.flatten().to_numpy(zero_copy_only=False)
+            sizes = np.concatenate([[0], np.cumsum(ends[found + 1] - ends[found])])
+            borders = sizes[np.concatenate([[0], np.cumsum(pc.list_value_length(part).to_numpy())])]
+            data = lay_out(flat, ends, found).tobytes()
+            # The space before the first word was added by the encoder.
+            out.append(pa.array([data[a + 1:b].decode("utf-8", "replace") for a, b in zip(borders, borders[1:])],
+                                pa.string()))
+        return pa.concat_arrays(out)
     return text(ids)
 
 
