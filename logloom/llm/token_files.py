@@ -15,6 +15,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ TOKENIZER = "byte_bpe_50k.json"
 CODE_BITS = 16  # longest code, so ids below 65,536 can all have one
 BLOCK_TOKENS = 1 << 20
 STEP = 512  # tokens between two bit offsets
+#: Letters and what follows them, if it begins with a sign that no token joins to a letter.
+LETTERS_FIRST = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[\n!-/:-@\[-`{-~](?s:.*))$"
 LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
 
@@ -79,11 +82,24 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     there = np.bincount(codes, minlength=1) > 0
     used, codes = np.flatnonzero(there), (np.cumsum(there) - 1)[codes]
     inner = int(np.searchsorted(used, len(words)))
-    ids, ends = _encode_words([" " + words[c] for c in used[:inner]], path)
-    alone = [e.ids for e in tok.encode_batch_fast([words[c - len(words)] for c in used[inner:]],
-                                                  add_special_tokens=False)]
-    ids = np.concatenate([ids, np.fromiter((i for x in alone for i in x), np.uint16)])
-    ends = np.concatenate([ends, ends[-1] + np.cumsum([len(x) for x in alone], dtype=np.int64)])
+    # Most words differ only in what follows their letters: letters and rest are encoded apart.
+    spaced = pa.array(words, pa.string()).take(pa.array(used[:inner]))
+    cut = pc.extract_regex(spaced, LETTERS_FIRST)
+    heads = pc.coalesce(pc.struct_field(cut, 0), spaced).dictionary_encode()
+    tails = pc.coalesce(pc.struct_field(cut, 1), pa.scalar("")).dictionary_encode()
+    alone = tails.dictionary.to_pylist() + [words[c - len(words)] for c in used[inner:]]
+    ids, ends = _encode_words([" " + w for w in heads.dictionary.to_pylist()], path)
+    more = [e.ids for e in tok.encode_batch_fast(alone, add_special_tokens=False)]
+    ids = np.concatenate([ids, np.fromiter((i for x in more for i in x), np.uint16)])
+    ends = np.concatenate([ends, ends[-1] + np.cumsum([len(x) for x in more], dtype=np.int64)])
+    first_alone = len(heads.dictionary)
+    halves = np.stack([heads.indices.to_numpy(), tails.indices.to_numpy() + first_alone], axis=1).ravel()
+    parts = np.concatenate([halves, np.arange(first_alone + len(tails.dictionary), len(ends) - 1)])
+    sizes = (ends[1:] - ends[:-1])[parts]
+    ids = lay_out(ids, ends, parts)
+    # Two parts make a word after a space, one a text's first word.
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([
+        np.arange(0, 2 * inner, 2), np.arange(2 * inner, len(parts) + 1)])]
     out = lay_out(ids, ends, codes)
     sizes = np.diff(np.concatenate([[0], np.cumsum((ends[1:] - ends[:-1])[codes])])[borders])
     if any(len(texts[i].as_py() or "") for i in whole):
@@ -185,12 +201,11 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_fil
     encoded = written(docs.select("doc_id", token_ids("text", end_id, tokenizer_file).alias("ids")), "token_files")
 
     def count(batches):
-        total = np.zeros(0, np.int64)
+        total = np.zeros(1 << 16, np.int64)
         for b in batches:
-            for ids in b.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u2"))
-                total, found = (total, found) if len(total) >= len(found) else (found, total)
-                total[:len(found)] += found
+            ids = np.frombuffer(b"".join(b.column(0).to_pylist()), "<u2")
+            for at in range(0, len(ids), BLOCK_TOKENS):
+                total += np.bincount(ids[at:at + BLOCK_TOKENS], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
     counts = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")) \
