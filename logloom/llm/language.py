@@ -170,7 +170,7 @@ def predict(network: ByteNetwork | None, text: str) -> Column:
     return classify(text)
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     """``docs`` without the rows whose language the network cannot tell.
 
     Rows go if their text is null, has no letter, or if no language reaches ``min_score``.
