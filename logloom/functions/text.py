@@ -52,7 +52,7 @@ def literal_split(col: Column, separator: str, limit: int = -1) -> Column:
 
 
 def _strict_integer(col: Column, target: str) -> Column:
-    ok = col.rlike(r"^[+-]?[0-9]+$")
+    ok = col.rlike(r"^[+-]?[0-9]+\z")  # $ would also match before a final line break
     return F.when(ok, col.try_cast(target))
 
 

@@ -1,15 +1,15 @@
 """Lookups against a remote service that can only answer point queries.
 
 For dimensions too large or too live to scan, rows are enriched inside each partition by
-concurrent point queries. Results keep the input order of each Arrow batch, a slow answer
-fails the batch after ``timeout`` seconds (Spark then retries the task), and errors
+concurrent point queries. Results keep the input order of each Arrow batch, a query without
+an answer fails the task after ``timeout`` seconds (Spark then retries it), and errors
 propagate instead of being swallowed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,20 +28,20 @@ def remote_lookup(df: DataFrame, key_col: str, fetch_many: Callable[[], Fetch],
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = fetch_many()
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        pool = ThreadPoolExecutor(max_workers=concurrency)
+        try:
             for pdf in batches:
                 keys = pdf[key_col].tolist()
                 parts = [keys[i:i + chunk] for i in range(0, len(keys), chunk)]
                 futures = [pool.submit(fetch, [k for k in p if k is not None]) for p in parts]
-                done, pending = wait(futures, timeout=timeout)
-                if pending:
-                    raise TimeoutError(f"lookup did not answer within {timeout} s")
                 found = {}
                 for f in futures:
-                    found.update(f.result())
+                    found.update(f.result(timeout=timeout))
                 for col in value_cols:
                     pdf[col] = [found.get(k, {}).get(col) for k in keys]
                 pdf["found"] = [k in found for k in keys]
                 yield pdf
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)  # a hung query must not hold the task
 
     return df.mapInPandas(run, out_schema)

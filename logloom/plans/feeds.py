@@ -23,12 +23,15 @@ from logloom.sources.tables import read_table, stream_lines
 TOKEN_SEPARATORS = r"[^a-z0-9_]+"
 JOIN_WINDOW_MS = 5_000
 
+MAX_MILLIS = (2 ** 63 - 1) // 1000  # timestamps count microseconds in 64 bits
+
 
 def tokenize_keyed(lines: DataFrame) -> DataFrame:
     """``key<sep>value<sep>epoch_millis`` lines to typed rows; malformed lines are dropped.
 
     Lines are lower-cased and split on runs of separators (a minus sign is one), so the
-    key is the first token and value and time the next two, read as 64-bit integers.
+    key is the first token and value and time the next two, read as 64-bit integers. A time
+    beyond what a timestamp can hold keeps its ts_ms and has no event_time.
     """
     tokens = F.split(F.lower(F.col("line")), TOKEN_SEPARATORS, -1)
     staged = lines.select("seq", "source", tokens.alias("_tok"))
@@ -37,7 +40,8 @@ def tokenize_keyed(lines: DataFrame) -> DataFrame:
                            int64_text(value_t).alias("value"), int64_text(ts_t).alias("ts_ms"))
     ok = (F.col("key") != "") & F.col("value").isNotNull() & F.col("ts_ms").isNotNull()
     return (parsed.where(F.coalesce(ok, F.lit(False)))
-            .withColumn("event_time", F.timestamp_millis("ts_ms")))
+            .withColumn("event_time", F.when(F.col("ts_ms").between(-MAX_MILLIS, MAX_MILLIS),
+                                             F.timestamp_millis("ts_ms"))))
 
 
 def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

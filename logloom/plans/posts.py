@@ -28,7 +28,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     for i, name in enumerate(POST_FIELDS):
         part = F.get("_p", i)
         if name in COUNT_FIELDS:
-            part = F.when(part.rlike("^[0-9]+$"), part.try_cast("bigint"))
+            part = F.when(part.rlike(r"^[0-9]+\z"), part.try_cast("bigint"))
         cols.append(part.alias(name))
     return staged.where(F.size("_p") >= 7).select("file_name", "line_no", *cols)
 

@@ -31,17 +31,17 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/_SUCCESS")
 
 
-def batch_log_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_log_sink(path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch_id=<id>``.
 
     A replayed batch whose folder is already committed is skipped, so a restart does not
-    write the batch twice.
+    write the batch twice; what an interrupted try has left is overwritten.
     """
     def write(batch_df: DataFrame, batch_id: int) -> None:
         target = f"{path}/batch_id={batch_id}"
         if _committed(batch_df.sparkSession, target):
             return
-        batch_df.write.mode("append").format(fmt).save(target)
+        batch_df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(target)
     return write
 
 

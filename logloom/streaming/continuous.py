@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logloom.functions.text import utf8_text
 from logloom.functions.time import utc_date
@@ -26,13 +27,12 @@ from logloom.plans.common import TRADE_STEPS, TRADE_TOPIC, is_error, is_marker,
 from logloom.plans.monitor_rules import MonitorRule
 from logloom.operators.joins import lookup_join
 from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
+from logloom.sinks import fs
 from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
 from logloom.sinks.tables import batch_log_sink
 from logloom.sources.envelope import IDENTITY
 from logloom.streaming.sequences import detect_sequences_stream
 
-DEDUPE_DELAY = "3 hours"
-
 
 @dataclass(frozen=True)
 class Trigger:
@@ -51,32 +51,48 @@ class Trigger:
 DRAIN = Trigger()
 
 
-def distinct_stream(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered copies across micro-batches.
+def land_raw_messages(messages: DataFrame, path: str, checkpoint: str,
+                      trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Land every message once, unchanged, in Parquet by micro-batch, topic and UTC day.
 
-    Copies are identical, timestamp included, so the timestamp joins the identity and the
-    watermark bounds the state: identities older than ``delay`` behind the newest message
-    are forgotten (a copy that late would be dropped as late data).
+    Redelivered copies are identical, so they share topic and day: each batch is compared
+    with what earlier batches landed for its days. No message is too late, however unevenly
+    the partitions of a topic are drained.
     """
-    return messages.withWatermark("timestamp", delay) \
-        .dropDuplicates([*IDENTITY, "timestamp"])
+    land = batch_log_sink(path, partition_by=("topic", "ingest_date"))
 
-
-def land_raw_messages(messages: DataFrame, path: str, checkpoint: str,
-                      trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Land every message once, unchanged, in Parquet partitioned by topic and UTC day."""
-    out = distinct_stream(messages).withColumn("ingest_date", utc_date(F.col("timestamp")))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .partitionBy("topic", "ingest_date"))
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        spark = batch_df.sparkSession
+        fresh = batch_df.dropDuplicates(IDENTITY).withColumn("ingest_date", utc_date(F.col("timestamp")))
+        earlier = [d for d in fs.child_dirs(spark, path) if d.startswith("batch_id=") and int(d[9:]) < batch_id]
+        if earlier:
+            days = [r[0] for r in batch_df.select(utc_date(F.col("timestamp"))).distinct().collect()]
+            landed = (spark.read.option("basePath", path).schema(fresh.schema)
+                      .parquet(*[f"{path}/{d}" for d in earlier])
+                      .where(F.col("ingest_date").isin(days)).select(*IDENTITY))
+            same = (fresh["partition"] == landed["partition"]) & (fresh["offset"] == landed["offset"]) \
+                & fresh["topic"].eqNullSafe(landed["topic"])
+            fresh = fresh.join(landed, same, "left_anti")
+        land(fresh, batch_id)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()
 
 
+def landed_messages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``land_raw_messages`` writes, as a stream that holds each message once.
+
+    ``schema`` is that of the landed messages. Jobs that count or load read this stream, so
+    they need no deduplication of their own and no bound on lateness.
+    """
+    return spark.readStream.schema(schema).parquet(path).select(schema.names)
+
+
 def trans_load_rows(messages: DataFrame, rule: ParseRule = TRANS_RULE) -> DataFrame:
-    """Distinct transaction messages parsed by ``rule``, each with a ``load_status``:
+    """Landed transaction messages parsed by ``rule``, each with a ``load_status``:
     ``loaded`` rows go to the transaction table, ``quarantined`` ones (with their text and
     the reason) to quarantine."""
-    msgs = distinct_stream(messages.where(is_trans_topic(F.col("topic"))))
+    msgs = messages.where(is_trans_topic(F.col("topic")))
     staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
                          utf8_text("value").alias("value_text"),
                          message_line(utf8_text("value")).alias("_line"))
@@ -196,23 +212,20 @@ def write_append(df: DataFrame, path: str, checkpoint: str,
 
 def parsed_transactions(messages: DataFrame, rule: ParseRule = TRANS_RULE,
                         delay: str | None = None) -> DataFrame:
-    """Distinct transaction messages with typed fields and an ``_accepted`` flag.
+    """Landed transaction messages with typed fields and an ``_accepted`` flag.
 
-    Without ``delay``, copies are dropped against a watermark on the envelope time. With
-    ``delay``, the watermark is set on ``trans_start_datetime`` instead (a query may carry
-    only one), so windows of transaction start can be finalised; rejected messages, which
-    have no start time, take their envelope time there.
+    With ``delay``, ``trans_start_datetime`` carries a watermark, so windows of transaction
+    start can be finalised; rejected messages, which have no start time, take their envelope
+    time there. Rules without windows see every row, however late.
     """
     msgs = messages.where(is_trans_topic(F.col("topic")))
     staged = msgs.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
                          message_line(utf8_text("value")).alias("_line"))
     parsed = parse_trans_frame(staged, "_line", rule).drop("_line")
     if delay is None:
-        return distinct_stream(parsed)
+        return parsed
     start = F.coalesce(F.col("trans_start_datetime"), F.col("timestamp"))
-    return (parsed.withColumn("trans_start_datetime", start)
-            .withWatermark("trans_start_datetime", delay)
-            .dropDuplicates([*IDENTITY, "trans_start_datetime"]))
+    return parsed.withColumn("trans_start_datetime", start).withWatermark("trans_start_datetime", delay)
 
 
 def branch_errors_per_window(messages: DataFrame, size: str = "1 minute",

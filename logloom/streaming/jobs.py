@@ -38,6 +38,13 @@ def _drain(query) -> None:
         raise query.exception()
 
 
+def _land(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Land the message table below ``work`` and return it as a stream of distinct messages."""
+    messages = table_stream(spark, data_dir, "log_messages")
+    _drain(continuous.land_raw_messages(messages, f"{work}/raw", f"{work}/landing"))
+    return continuous.landed_messages(spark, f"{work}/raw", messages.schema)
+
+
 def ingest_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message stream once per message in a table partitioned by topic and day."""
     use_utc(spark)
@@ -53,7 +60,7 @@ def load_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     rule = load_rules(rule_table(spark, data_dir))[TRANS_TOPIC]
     work = new_work_dir(spark, "load_trans_log")
-    _drain(continuous.load_transactions(table_stream(spark, data_dir, "log_messages"),
+    _drain(continuous.load_transactions(_land(spark, data_dir, work),
                                        f"{work}/loaded", f"{work}/checkpoint", rule))
     table = spark.read.parquet(f"{work}/loaded").where(F.col("load_status") == "loaded")
     return table.select(*TRANS_TABLE_COLUMNS)
@@ -100,7 +107,7 @@ def stream_branch_errors_per_minute(spark: SparkSession, data_dir: str) -> DataF
     """Per-minute failure counts per branch, each window written once it is final."""
     use_utc(spark)
     work = new_work_dir(spark, "stream_branch_errors_per_minute")
-    counts = continuous.branch_errors_per_window(table_stream(spark, data_dir, "log_messages"))
+    counts = continuous.branch_errors_per_window(_land(spark, data_dir, work))
     _drain(continuous.write_append(counts, f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 
@@ -109,7 +116,7 @@ def running_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Running per-branch counts kept as streaming state; the final state after the stream."""
     use_utc(spark)
     work = new_work_dir(spark, "running_error_counts")
-    counts = continuous.running_branch_counts(table_stream(spark, data_dir, "log_messages"))
+    counts = continuous.running_branch_counts(_land(spark, data_dir, work))
     _drain(continuous.log_updates(counts, f"{work}/updates", f"{work}/checkpoint"))
     final = latest_per_key(spark.read.parquet(f"{work}/updates"), ["branch"])
     return final.where(F.col("n_trans") > 0).select("branch", "n_trans", "n_errors", "last_start")
@@ -120,7 +127,7 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts they raised, landed per rule and micro-batch in shared storage."""
     use_utc(spark)
     work = new_work_dir(spark, "monitor_job")
-    queries = continuous.run_monitor(spark, table_stream(spark, data_dir, "log_messages"),
+    queries = continuous.run_monitor(spark, _land(spark, data_dir, work),
                                     DEFAULT_RULES, f"{work}/checkpoint",
                                     alerts_path=f"{work}/alerts")
     for q in queries:

@@ -92,3 +92,12 @@ def test_rules_load_from_the_rule_table(spark, small_dir):
     rules = load_rules(rule_table(spark, small_dir))
     assert rules["trans_log"] == TRANS_RULE
     assert rules["trade_log"] == TRADE_RULE
+
+
+def test_integers_allow_no_line_break_and_times_no_overflow(spark):
+    from logloom.functions.text import int32_text
+    from logloom.plans.feeds import tokenize_keyed
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",), ("+7",)], "t string")
+    assert [r[0] for r in rows.select(int32_text(rows["t"])).collect()] == [12, None, None, 7]
+    line = spark.createDataFrame([(1, "left", "k,1,9223372036854775807")], "seq long, source string, line string")
+    assert [(r.ts_ms, r.event_time) for r in tokenize_keyed(line).collect()] == [(2 ** 63 - 1, None)]

@@ -27,6 +27,17 @@ def test_remote_lookup_matches_join(spark, small_dir):
     assert as_multiset(spark_rows(got, cols)) == as_multiset(spark_rows(want, cols))
 
 
+def test_remote_lookup_that_hangs_fails_in_time(spark):
+    import time
+
+    import pytest
+    started = time.time()
+    with pytest.raises(Exception, match="TimeoutError"):
+        remote_lookup(spark.createDataFrame([(1,)], "id long"), "id", lambda: lambda keys: time.sleep(30),
+                      "id long, name string, found boolean", ["name"], timeout=1).collect()
+    assert time.time() - started < 20
+
+
 def test_alerts_delivered_once_per_key(spark, small_dir, scratch):
     from logloom.plans.transactions import monitor_error_rows
     rows = monitor_error_rows(spark, small_dir).drop("payload")
@@ -36,7 +47,7 @@ def test_alerts_delivered_once_per_key(spark, small_dir, scratch):
     sent = [json.loads(line) for name in os.listdir(folder)
             for line in open(os.path.join(folder, name), encoding="utf-8")]
     assert len(sent) == rows.count()
-    assert len({a["key"] for a in sent}) <= len(sent)
+    assert {a["key"] for a in sent} == {r.key for r in alert_payloads(rows, "error_rows", 0, ["partition", "offset"]).collect()}
     assert all(a["rule"] == "error_rows" for a in sent)
 
 

@@ -77,8 +77,37 @@ def test_stream_trades_match_batch_after_restart(spark, small_dir, replay, scrat
     assert len(got_set) > 0.99 * len(want_set)
 
 
+def land_and(job):
+    """Start ``job`` on the messages landed so far, after landing the given ones."""
+    def start(messages, path, checkpoint):
+        continuous.land_raw_messages(messages, f"{path}-raw", f"{checkpoint}-raw").awaitTermination()
+        return job(continuous.landed_messages(messages.sparkSession, f"{path}-raw", messages.schema), path, checkpoint)
+    return start
+
+
+def test_partition_far_behind_loses_nothing(spark, scratch):
+    """One partition is drained a day after another, and some messages come twice."""
+    def message(partition, offset, day):
+        at = dt.datetime(2026, 3, day, 10, offset, tzinfo=dt.timezone.utc)
+        line = f"2026-03-0{day}|0001|c|2026-03-0{day} 10:00:00.000|2026-03-0{day} 10:00:01.000|1000|o|k|E1|bad|t"
+        return (b"br", line.encode(), "trans_log" if offset % 2 else None, partition, offset, at, 0)
+    files = [[message(0, i, 5) for i in range(10)], [message(1, i, 4) for i in range(10)] + [message(0, 3, 5)],
+             [message(2, i, 3) for i in range(10)] + [message(1, 4, 4)] * 2]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/all/{i:03d}")
+    for upto in (2, 3):
+        pattern = f"{scratch}/all/{{{','.join(f'{i:03d}' for i in range(upto))}}}/*.parquet"
+        stream = file_stream(spark, pattern, MESSAGE_SCHEMA, f"{scratch}/all", max_files_per_trigger=1)
+        q = land_and(continuous.load_transactions)(stream, f"{scratch}/out", f"{scratch}/ckpt")
+        q.awaitTermination()
+        assert q.exception() is None
+    assert spark.read.parquet(f"{scratch}/out-raw").count() == 30
+    loaded = spark.read.parquet(f"{scratch}/out")
+    assert loaded.count() == loaded.select("topic", "partition", "offset").distinct().count() == 30
+
+
 def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scratch):
-    run_in_two_parts(spark, replay, continuous.load_transactions, scratch)
+    run_in_two_parts(spark, replay, land_and(continuous.load_transactions), scratch)
     loaded = spark.read.parquet(f"{scratch}/out")
     cols = ["partition", "offset", "branch", "trans_date", "trans_start_datetime", "trans_cust_time",
             "trans_return_code", "trans_err_msg"]
