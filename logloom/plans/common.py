@@ -17,7 +17,7 @@ from logloom.operators.parsing import (
 from logloom.session import materialize, new_work_dir, use_utc
 from logloom.sinks.alerts import alert_payloads
 from logloom.sources.envelope import IDENTITY, distinct_where
-from logloom.sources.tables import balanced, log_messages
+from logloom.sources.tables import log_messages
 
 TRANS_TOPIC = "trans_log"
 TRADE_TOPIC = "trade_log"
@@ -51,8 +51,7 @@ def trans_records(messages: DataFrame, rule: ParseRule = TRANS_RULE,
     Columns: [topic,] partition, offset, timestamp, branch (decoded key), then the rule's
     fields typed.
     """
-    raw = balanced(messages.where(is_trans_topic(F.col("topic")))
-                   .select(*IDENTITY, "timestamp", "key", "value"))
+    raw = messages.where(is_trans_topic(F.col("topic")))
     msgs = raw.select(*IDENTITY, "timestamp", utf8_text("key").alias("branch"),
                       message_line(utf8_text("value")).alias("_line"))
     parsed = parse_trans_frame(msgs, "_line", rule).drop("_line")
@@ -65,8 +64,7 @@ def trans_records(messages: DataFrame, rule: ParseRule = TRANS_RULE,
 def trade_records(messages: DataFrame, rule: ParseRule = TRADE_RULE,
                   with_line: bool = False) -> DataFrame:
     """Accepted trade records with device and event time, one per distinct message."""
-    raw = balanced(messages.where((F.col("topic") == TRADE_TOPIC) & F.col("key").isNotNull())
-                   .select(*IDENTITY, "timestamp", "key", "value"))
+    raw = messages.where((F.col("topic") == TRADE_TOPIC) & F.col("key").isNotNull())
     msgs = raw.select(*IDENTITY, "timestamp", utf8_text("key").alias("device"),
                       message_line(utf8_text("value")).alias("line"))
     rows = parse_trade_frame(msgs, "line", "timestamp", rule)

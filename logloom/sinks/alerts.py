@@ -2,22 +2,19 @@
 
 Delivery from a micro-batch is at-least-once, so every payload carries a key built from
 the rule, the micro-batch id and the row's position; a receiver drops repeats by key.
-Senders are plain callables, so the same job can post over HTTP in production and write
-to files in a test.
+Senders are plain callables, so the same job can post over HTTP in production and hand its
+batches to a stand-in in a test.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.session import local_path
 from logloom.sinks.tables import batch_log_sink
 
 Sender = Callable[[list[dict]], None]
@@ -35,19 +32,6 @@ def http_sender(url: str, timeout: float = 20.0, headers: dict | None = None) ->
     return send
 
 
-def file_sender(folder: str) -> Sender:
-    """Append each batch of alerts as one JSON-lines file in ``folder`` (shared storage)."""
-    root = local_path(folder)
-
-    def send(batch: list[dict]) -> None:
-        os.makedirs(root, exist_ok=True)
-        path = os.path.join(root, f"alerts-{uuid.uuid4().hex}.jsonl")
-        with open(path, "w", encoding="utf-8") as f:
-            for a in batch:
-                f.write(json.dumps(a, ensure_ascii=False) + "\n")
-    return send
-
-
 def alert_payloads(rows: DataFrame, rule: str, batch_id: int, key_cols: list[str] | None = None
                    ) -> DataFrame:
     """(rule, key, payload) per row; the key identifies the row for deduplication."""

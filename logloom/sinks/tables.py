@@ -105,11 +105,16 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
                  buckets: int = 16) -> DataFrame:
     """Insert new keys and overwrite existing ones with the incoming rows.
 
-    Rows live in ``buckets`` hash buckets of the key. A merge rewrites only the buckets its
+    Rows live in ``buckets`` hash buckets of the key; the number that the first merge gave is
+    stored with the table and holds for all later ones. A merge rewrites only the buckets its
     rows touch, as a new committed version folder; untouched buckets keep their files, and
     no committed folder is ever changed. Incoming copies of one key are identical, so any
     of them stands for the key; merging the same rows again yields the same table.
     """
+    if fs.exists(spark, f"{path}/layout/_SUCCESS"):
+        buckets = spark.read.parquet(f"{path}/layout").first()["buckets"]
+    else:
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/layout")
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     others = [c for c in updates.columns if c not in keys]
     # computed once: it feeds both the list of touched buckets and the rewrite

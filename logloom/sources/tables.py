@@ -32,16 +32,3 @@ def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket feed lines: seq, source, line, received_at."""
     return read_table(spark, data_dir, "stream_lines")
 
-
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer partitions than cores.
-
-    A table stored as a few large row groups is read by a few tasks; CPU-heavy parsing
-    after such a scan would run on those tasks alone. When the scan already has at least
-    ``min_partitions`` (default: the cluster's parallelism) partitions, as any large
-    table has, nothing is added to the plan.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)

@@ -16,7 +16,7 @@ from logloom.plans.transactions import error_alert_rows
 from logloom.session import new_work_dir, use_utc
 from logloom.sinks import fs
 from logloom.sinks.alerts import alert_payloads, deliver, http_sender
-from logloom.sinks.tables import latest_per_key, merge_by_key, read_merged
+from logloom.sinks.tables import latest_per_key, merge_by_key
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous
@@ -67,15 +67,12 @@ def load_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge parsed transaction-topic rows into a table keyed by (partition, offset); the
-    input is merged twice to show that a replay changes nothing."""
+    """Merge parsed transaction-topic rows into a table keyed by (partition, offset)."""
     use_utc(spark)
     work = new_work_dir(spark, "upsert_trans_log")
     rows = trans_records(log_messages(spark, data_dir), keep_topic=True) \
         .where(F.col("topic") == TRANS_TOPIC).select(*UPSERT_COLUMNS)
-    merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"])
-    merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"])
-    return read_merged(spark, f"{work}/table").select(*UPSERT_COLUMNS)
+    return merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"]).select(*UPSERT_COLUMNS)
 
 
 def stream_trade_sequences_from(spark: SparkSession, messages: DataFrame) -> DataFrame:

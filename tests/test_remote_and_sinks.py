@@ -1,11 +1,12 @@
 import json
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from logloom.operators.remote import remote_lookup
 from logloom.plans import feeds, trades
-from logloom.sinks.alerts import alert_payloads, deliver, file_sender
+from logloom.sinks.alerts import alert_payloads, deliver
 from logloom.sinks.tables import write_partitioned
 from tests.helpers import as_multiset, spark_rows
 
@@ -38,6 +39,15 @@ def test_remote_lookup_that_hangs_fails_in_time(spark):
     assert time.time() - started < 20
 
 
+def file_sender(folder):
+    """Stands in for an endpoint: each batch becomes a file of JSON lines."""
+    def send(batch):
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8") as f:
+            f.writelines(json.dumps(a) + "\n" for a in batch)
+    return send
+
+
 def test_alerts_delivered_once_per_key(spark, small_dir, scratch):
     from logloom.plans.transactions import monitor_error_rows
     rows = monitor_error_rows(spark, small_dir).drop("payload")
