@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from logloom.functions.text import int32_text, int64_text
 from logloom.functions.time import floor_to_seconds
 from logloom.operators.joins import lookup_join, window_join
+from logloom.operators.keyed import number_per_key
 from logloom.operators.windows import count_or_time_windows as cot_windows
 from logloom.operators.windows import (
     count_windows, fold_values, ordered_values, sum_min_max,
 )
-from logloom.session import use_utc
+from logloom.session import materialize, use_utc
 from logloom.sources.tables import read_table, stream_lines
 
 # Characters that are not letters, digits or underscore separate tokens of keyed lines.
@@ -204,3 +205,20 @@ def count_or_time_windows(spark: SparkSession, data_dir: str, seconds: float = 5
     """Windows that close after ``seconds`` or right after their ``max_rows``-th row."""
     return cot_windows(number_rows(spark, data_dir), "seq", "received_at", "v",
                        seconds, max_rows)
+
+
+def count_or_time_windows_by_source(spark: SparkSession, data_dir: str, seconds: float = 5.0,
+                                    max_rows: int = 11) -> DataFrame:
+    """Windows of each feed's accepted numbers, apart from other feeds: one closes after
+    ``seconds`` or right after its ``max_rows``-th row, in order of arrival."""
+    use_utc(spark)
+    accepted = read_table(spark, data_dir, "burst_lines").select(
+        "source", "seq", "received_at", int32_text(F.col("line")).cast("bigint").alias("v")).where("v IS NOT NULL")
+    rows = materialize(number_per_key(accepted, ["source"], "received_at", ["seq"], out="no"))
+    windows = cot_windows(rows, "no", "received_at", "v", seconds, max_rows, keys=["source"])
+    seq = rows.select("source", "no", "seq")
+    return (windows.withColumnRenamed("first_seq", "no")
+            .join(seq.withColumnRenamed("seq", "first_seq"), ["source", "no"])
+            .withColumn("no", F.col("no") + F.col("n") - 1)
+            .join(seq.withColumnRenamed("seq", "last_seq"), ["source", "no"])
+            .select("source", "first_seq", "last_seq", "opened_at", "n", "total"))

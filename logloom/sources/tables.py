@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "log_messages", "parse_rules", "user_directory", "stream_lines",
-    "metric_points", "post_lines", "product_orders",
+    "metric_points", "post_lines", "product_orders", "burst_lines",
 )
 
 
