@@ -6,6 +6,8 @@ processing time). Processing-time windows are windows of ``received_at``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,18 @@ JOIN_WINDOW_MS = 5_000
 MAX_MILLIS = (2 ** 63 - 1) // 1000  # timestamps count microseconds in 64 bits
 
 
-def tokenize_keyed(lines: DataFrame) -> DataFrame:
+def tokenize_keyed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``key<sep>value<sep>epoch_millis`` lines to typed rows; malformed lines are dropped.
 
     Lines are lower-cased and split on runs of separators (a minus sign is one), so the
     key is the first token and value and time the next two, read as 64-bit integers. A time
-    beyond what a timestamp can hold keeps its ts_ms and has no event_time.
+    beyond what a timestamp can hold keeps its ts_ms and has no event_time. Columns
+    named in ``keep`` stay as they are.
     """
     tokens = F.split(F.lower(F.col("line")), TOKEN_SEPARATORS, -1)
-    staged = lines.select("seq", "source", tokens.alias("_tok"))
+    staged = lines.select("seq", "source", *keep, tokens.alias("_tok"))
     key, value_t, ts_t = F.get("_tok", 0), F.get("_tok", 1), F.get("_tok", 2)
-    parsed = staged.select("seq", "source", key.alias("key"),
+    parsed = staged.select("seq", "source", *keep, key.alias("key"),
                            int64_text(value_t).alias("value"), int64_text(ts_t).alias("ts_ms"))
     ok = (F.col("key") != "") & F.col("value").isNotNull() & F.col("ts_ms").isNotNull()
     return (parsed.where(F.coalesce(ok, F.lit(False)))

@@ -33,12 +33,12 @@ class MonitorRule:
 
 ERROR_ROWS_RULE = MonitorRule(
     name="error_rows",
-    sql=f"""SELECT `partition`, `offset`, branch, trans_date, trans_code, trans_return_code,
+    sql=f"""SELECT topic, `partition`, `offset`, branch, trans_date, trans_code, trans_return_code,
                    trans_err_msg
             FROM trans_log
             WHERE trans_return_code IS NOT NULL AND trans_return_code <> ''
               AND trans_return_code <> '{SUCCESS_CODE}'""",
-    keys=("partition", "offset"))
+    keys=("topic", "partition", "offset"))
 
 BRANCH_ERROR_RATE_RULE = MonitorRule(
     name="branch_error_rate",

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.time import floor_to_seconds
-from logloom.plans.common import TRANS_FIELDS, emit_alerts, is_error, trans_table
+from logloom.plans.common import TRANS_FIELDS, emit_alerts, is_error, trans_records, trans_table
 from logloom.plans.monitor_rules import (
     BRANCH_ERROR_RATE_RULE, ERROR_ROWS_RULE, register_log_table, run_rule,
 )
-
+from logloom.session import use_utc
+from logloom.sources.tables import log_messages
 
 
 def parse_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def with_payload(rows: DataFrame) -> DataFrame:
         F.struct(F.col("branch"), F.date_format("trans_date", "yyyy-MM-dd").alias("trans_date"),
                  "trans_code", "trans_return_code", "trans_err_msg"),
         {"ignoreNullFields": "false"})
-    return rows.select("partition", "offset", "branch", "trans_date", "trans_code",
+    return rows.select("topic", "partition", "offset", "branch", "trans_date", "trans_code",
                        "trans_return_code", "trans_err_msg", payload.alias("payload"))
 
 
@@ -80,10 +81,11 @@ def error_alert_rows(t: DataFrame) -> DataFrame:
 def monitor_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row alert rule: every failed transaction, selected by the monitoring rule's SQL over
     the registered table and delivered as alerts."""
-    register_log_table(trans_table(spark, data_dir))
+    use_utc(spark)
+    register_log_table(trans_records(log_messages(spark, data_dir), keep_topic=True))
     rows = with_payload(run_rule(spark, ERROR_ROWS_RULE))
     return emit_alerts(spark, rows, ERROR_ROWS_RULE.name, list(ERROR_ROWS_RULE.keys),
-                       "monitor_error_rows")
+                       "monitor_error_rows").drop("topic")
 
 
 def running_counts(t: DataFrame) -> DataFrame:

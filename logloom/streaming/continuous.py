@@ -157,13 +157,16 @@ def device_sessions(messages: DataFrame, gap: str = "60 seconds",
 
 
 def join_feeds(lines: DataFrame, window_ms: int = JOIN_WINDOW_MS,
-               delay: str = "5 seconds") -> DataFrame:
+               delay: str = "5 seconds", ahead: str = "1 minute") -> DataFrame:
     """Stream-stream inner join of the left and right feeds within tumbling windows.
 
     Both sides carry a watermark; a row whose window has closed when it arrives is
-    dropped, and join state is purged once a window has closed.
+    dropped, and join state is purged once a window has closed. A line dated more than
+    ``ahead`` after its arrival comes from a wrong clock; it is left out, or it would close
+    the windows of all lines until then.
     """
-    rows = tokenize_keyed(lines)
+    rows = tokenize_keyed(lines, keep=["received_at"]) \
+        .where(F.col("event_time") <= F.col("received_at") + F.expr(f"INTERVAL {ahead}"))
     win = F.window("event_time", f"{window_ms // 1000} seconds")
 
     def side(name: str) -> DataFrame:

@@ -143,8 +143,8 @@ def deliver_alerts_http(spark: SparkSession, data_dir: str, url: str | None = No
     """Deliver the failed-transaction alerts in keyed batches of 1,000 to ``url``; without an
     endpoint the batches land in shared storage instead. Returns the alerts sent."""
     use_utc(spark)
-    rows = error_alert_rows(trans_records(log_messages(spark, data_dir))).drop("payload")
-    payloads = alert_payloads(rows, "error_rows", 0, ["partition", "offset"])
+    rows = error_alert_rows(trans_records(log_messages(spark, data_dir), keep_topic=True)).drop("payload")
+    payloads = alert_payloads(rows, "error_rows", 0, ["topic", "partition", "offset"])
     if url is not None:
         deliver(payloads, http_sender(url))
         return payloads

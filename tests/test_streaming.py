@@ -172,14 +172,15 @@ def test_stream_sessions_match_batch(spark, small_dir, replay, scratch):
 
 
 def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
-    """Made-up feed lines, one file per micro-batch; window 5 s, watermark delay 5 s."""
+    """Made-up feed lines, one file per micro-batch; window 5 s, watermark delay 5 s.
+    Lines dated a day after their arrival close no window."""
     import datetime as dt
     from pyspark.sql import types as T
     batches = [
         [("left", "a,1,1000"), ("left", "a,2,4999"), ("left", "a,3,5000"), ("left", "b,4,2000"),
          ("right", "a,10,2000"), ("right", "a,20,9999"), ("right", "c,30,2000")],
-        [("left", "z,0,12000"), ("right", "y,0,12000")],
-        [("left", "z,0,12000"), ("right", "y,0,12000")],
+        [("left", "z,0,12000"), ("right", "y,0,12000"), ("left", "ahead,0,1772755200000")],
+        [("left", "z,0,12000"), ("right", "y,0,12000"), ("right", "ahead,0,1772755200000")],
         [("left", "a,5,3000"), ("left", "a,6,6000"), ("right", "y,0,12000")],
     ]
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("source", T.StringType()),
