@@ -11,6 +11,7 @@ for any bucket width; the width only trades task size against summary size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,6 +76,24 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return joined.withColumn(out, nxt).drop("_bucket", "_pos", "_within", "_following")
 
 
+def next_rows_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], time_col: str,
+                     payload: Sequence[str], k: int, within_seconds: float,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, out: str = "next") -> DataFrame:
+    """Like :func:`next_rows`, but sure to hold only successors less than ``within_seconds`` later.
+
+    Each bucket also gets the following bucket's rows of that span, so one shuffle and one
+    window suffice. Successors further away may be missing, never those before them.
+    """
+    bucket_seconds = max(bucket_seconds, math.ceil(within_seconds))
+    own = bucket_index(F.col(time_col), bucket_seconds)
+    into = F.pmod(F.unix_micros(time_col), F.lit(bucket_seconds * 1_000_000))
+    buckets = F.when(into < int(within_seconds * 1_000_000), F.array(own, own - 1)).otherwise(F.array(own))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(1, k)
+    return (df.withColumn("_own", own).withColumn("_bucket", F.explode(buckets))
+            .withColumn(out, F.collect_list(F.struct(*payload)).over(w))
+            .where(F.col("_own") == F.col("_bucket")).drop("_own", "_bucket"))
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float,
                  tie_breaks: Sequence[str] = (),
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.time import floor_to_seconds, utc_date
-from logloom.operators.keyed import gap_sessions
+from logloom.operators.keyed import gap_sessions, next_rows_within
 from logloom.operators.ranking import top_n
 from logloom.operators.sequence import (
     match_sequence, micros_between, step_codes_match, with_successors,
@@ -44,17 +44,18 @@ def trade_marker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "device", "event_time", "className", "rowNum")
 
 
-def markers_with_successors(trades: DataFrame, with_line: bool = False) -> DataFrame:
+def markers_with_successors(trades: DataFrame) -> DataFrame:
     """Marker rows, each with its next four marker rows of the same device."""
-    payload = ["rowNum", "event_time", "partition", "offset"] + (["line"] if with_line else [])
-    return with_successors(markers(trades), ["device"], "event_time", MARKER_ORDER, payload,
-                           len(TRADE_STEPS))
+    return with_successors(markers(trades), ["device"], "event_time", MARKER_ORDER,
+                           ["rowNum", "event_time", "partition", "offset"], len(TRADE_STEPS))
 
 
 def trade_matches(trades: DataFrame, with_line: bool = False) -> DataFrame:
     """First marker row of every completed trade, with ``next`` holding the other four."""
-    return match_sequence(markers_with_successors(trades, with_line), "rowNum", "event_time",
-                          TRADE_STEPS, TRADE_WITHIN_SECONDS)
+    payload = ["rowNum", "event_time", "partition", "offset"] + (["line"] if with_line else [])
+    rows = next_rows_within(markers(trades), ["device"], ["event_time", *MARKER_ORDER], "event_time", payload,
+                            len(TRADE_STEPS) - 1, TRADE_WITHIN_SECONDS)
+    return match_sequence(rows, "rowNum", "event_time", TRADE_STEPS, TRADE_WITHIN_SECONDS)
 
 
 def _match_columns(m: DataFrame) -> DataFrame:

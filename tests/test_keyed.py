@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators.keyed import (
-    blocked, gap_sessions, global_row_numbers, next_rows, number_by_order, number_per_key,
+    blocked, gap_sessions, global_row_numbers, next_rows, next_rows_within, number_by_order, number_per_key,
 )
 from tests.helpers import as_multiset, spark_rows
 
@@ -47,6 +47,19 @@ def test_next_rows_equals_lead(spark, seed, bucket):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("seed,bucket", [(1, 1), (2, 7), (3, 60), (4, 3600)])
+def test_next_rows_within_a_span_equal_lead(spark, seed, bucket):
+    rows, span = made_up_rows(seed), 20
+    got = next_rows_within(df_of(spark, rows), ["k"], ["ts", "p", "o"], "ts", ["o", "ts"], 3, span,
+                           bucket_seconds=bucket)
+    got = got.select("o", F.transform("next", lambda x: F.struct(x["o"], F.unix_micros(x["ts"]))).alias("next"))
+    near = {r.o: [x[0] for x in r.next if x[1] < dict((q[3], q[1]) for q in rows)[r.o] + span * 1_000_000]
+            for r in got.collect()}
+    want = {r[3]: [x[3] for x in rs[i + 1:i + 4] if x[1] < r[1] + span * 1_000_000]
+            for rs in ordered(rows).values() for i, r in enumerate(rs)}
+    assert near == want
+
+
 @pytest.mark.parametrize("seed,bucket,gap", [(5, 1, 1.0), (6, 7, 30.0), (7, 60, 60.0), (8, 3600, 45.0)])
 def test_gap_sessions_equal_sequential_scan(spark, seed, bucket, gap):
     rows = made_up_rows(seed)
