@@ -64,8 +64,14 @@ def benchmark_hits(docs, items, size=10):
     return out
 
 
+def either_case(word):
+    return "".join(f"[{c}{c.upper()}]" for c in word)
+
+
+WORDS = "|".join([*map(either_case, ("password", "passwd", "secret", "token")),
+                  either_case("api") + "_?" + either_case("key")])
 BASE_PATTERNS = (
-    ("assign", r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    ("assign", rf"""(?:{WORDS})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     ("access", r"(AKIA[A-Z0-9]+)", 18),
     ("hex", r"([0-9a-f]+)", 16),
 )
