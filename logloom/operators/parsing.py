@@ -7,7 +7,8 @@ the executors; no per-row Python is involved.
 Two rule kinds exist:
 
 * ``split``: split the line on a separator into named fields, optionally trimming and
-  limiting the number of parts (the last part keeps the rest of the line).
+  limiting the number of parts (the last part keeps the rest of the line). Fields may be told
+  to read blank text as null, or a comma before the fraction as a point.
 * ``extract``: match the whole line against a small pattern language with named slots,
   such as ``<time> <level> <class> <int:rowNum> | <content>``. ``<time>`` is a clock time
   ``HH:mm:ss`` with an optional fraction after ``:``, ``.`` or ``,``; ``<int:...>`` an
@@ -58,6 +59,8 @@ class ParseRule:
     limit: int = -1
     pattern: str | None = None
     read: str = "lines"
+    blank_as_null: tuple[str, ...] = ()
+    decimal_comma: tuple[str, ...] = ()
 
     @classmethod
     def from_dict(cls, spec: dict) -> "ParseRule":
@@ -67,7 +70,9 @@ class ParseRule:
                        required=tuple(spec.get("required", ())), separator=s["separator"],
                        is_regex=bool(s.get("regex", False)),
                        keep_empty=bool(s.get("keepEmpty", True)), trim=bool(s.get("trim", False)),
-                       limit=int(s.get("limit", -1) or -1), read=spec.get("read", "lines"))
+                       limit=int(s.get("limit", -1) or -1), read=spec.get("read", "lines"),
+                       blank_as_null=tuple(s.get("blankAsNull", ())),
+                       decimal_comma=tuple(s.get("decimalComma", ())))
         if "extract" in spec:
             e = spec["extract"]
             return cls(rule_id=spec.get("id"), kind="extract", fields=tuple(e["fields"]),
@@ -120,8 +125,10 @@ def _split_texts(parts: Column, rule: ParseRule) -> dict[str, Column]:
         value = F.get(parts, i)
         if rule.trim:
             value = java_trim(value)
-        if not rule.keep_empty:
+        if not rule.keep_empty or name in rule.blank_as_null:
             value = F.when(value != "", value)
+        if name in rule.decimal_comma:
+            value = F.regexp_replace(value, ",([0-9]+)$", ".$1")
         out[name] = value
     return out
 

@@ -1,7 +1,8 @@
 """KPI time-series features and anomaly detection.
 
-Every feature starts from the clean series: one point per KPI and time, numbered per KPI
-in time order (``point_no``). Row-based frames (the last n points, a centred span) are
+Every feature starts from the clean series: one point per KPI and time. Windows of time need
+no more; for features over rows the points are numbered per KPI in time order (``point_no``).
+Row-based frames (the last n points, a centred span) are
 evaluated on blocks of consecutive points with a halo copied from the neighbouring block,
 so a long series is spread over many tasks and each result is still exact.
 """
@@ -23,17 +24,21 @@ KEY = "kpi_id"
 FRAME_BLOCK = 1 << 16
 
 
-def clean_series(points: DataFrame) -> DataFrame:
+def clean_points(points: DataFrame) -> DataFrame:
     """One point per KPI and time: mean value of the distinct rows there, largest label.
 
     Rows with a null or NaN value are dropped; exact repeated rows count once.
     """
     valid = points.where(F.col("value").isNotNull() & ~F.isnan("value")) \
         .select(KEY, "time", "value", "label")
-    per_key = (valid.distinct()
-               .groupBy(KEY, "time")
-               .agg(F.avg("value").alias("value"), F.max("label").alias("label")))
-    return number_per_key(per_key, [KEY], "time")
+    return (valid.distinct()
+            .groupBy(KEY, "time")
+            .agg(F.avg("value").alias("value"), F.max("label").alias("label")))
+
+
+def clean_series(points: DataFrame) -> DataFrame:
+    """The clean points, numbered per KPI in time order, for features over rows."""
+    return number_per_key(clean_points(points), [KEY], "time")
 
 
 def kpi_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,25 +65,56 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(kpi_points(spark, data_dir))
 
 
+def _hour_stats() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n"), F.max("time").alias("time"),
+            F.max_by("value", "time").alias("last_value"), F.avg("value").alias("mean"),
+            F.max("value").alias("max_v"), F.min("value").alias("min_v"),
+            F.stddev_samp("value").alias("stddev")]
+
+
 def window_stats(series: DataFrame) -> DataFrame:
     """Per KPI and UTC hour: n, last value, mean, max, min and sample deviation."""
-    last = F.max_by(F.struct("time", "value"), "time")
     return (series.groupBy(KEY, floor_to_seconds(F.col("time"), 3600).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n"), last.alias("_last"), F.avg("value").alias("mean"),
-                 F.max("value").alias("max_v"), F.min("value").alias("min_v"),
-                 F.stddev_samp("value").alias("stddev"))
-            .select(KEY, F.col("_last.time").alias("time"), "window_start", "n",
-                    F.col("_last.value").alias("last_value"), "mean", "max_v", "min_v", "stddev"))
+            .agg(*_hour_stats())
+            .select(KEY, "time", "window_start", "n", "last_value", "mean", "max_v", "min_v", "stddev"))
+
+
+def hour_summaries(points: DataFrame, width: int = 5) -> DataFrame:
+    """All features of a KPI's hour that need that hour's clean points only, and its last
+    ``width`` values, newest first, for those that look further back."""
+    newest = Window.partitionBy(KEY, "window_start").orderBy(F.col("time").desc())
+    numbered = points.withColumn("window_start", floor_to_seconds(F.col("time"), 3600)) \
+        .withColumn("_back", F.row_number().over(newest))
+    tail = F.sort_array(F.collect_list(F.when(F.col("_back") <= width, F.struct("_back", "value"))))
+    return (numbered.groupBy(KEY, "window_start")
+            .agg(*_hour_stats(), hour_slope().alias("slope"), F.max("label").alias("label"),
+                 F.transform(tail, lambda p: p["value"]).alias("tail")))
+
+
+def hour_features(summaries: DataFrame, width: int = 5) -> DataFrame:
+    """The feature table: summaries with the weighted average of the KPI's last ``width``
+    points at the hour's end and the change of the mean since its previous non-empty hour."""
+    w = Window.partitionBy(KEY).orderBy("window_start")
+    empty = F.array().cast("array<double>")
+    tails = F.flatten(F.array("tail", *[F.coalesce(F.lag("tail", i).over(w), empty) for i in range(1, width)]))
+    weighted = F.transform(F.slice("_last", 1, width), lambda v, i: F.struct(
+        (v * (width - i)).alias("v"), (width - i).cast("double").alias("w")))
+    total = {k: F.aggregate(F.transform(weighted, lambda p: p[k]), F.lit(0.0), lambda a, b: a + b)
+             for k in ("v", "w")}
+    return (summaries.withColumn("_last", tails)
+            .withColumn("mean_change", F.col("mean") - F.lag("mean").over(w))
+            .select(KEY, "window_start", "n", "last_value", "mean", "max_v", "min_v", "stddev",
+                    (total["v"] / total["w"]).alias("wma_5"), "slope", "mean_change", "label"))
 
 
 def kpi_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KPI and hour: the last value (and its time), mean, max, min, deviation."""
-    return window_stats(_series(spark, data_dir))
+    return window_stats(clean_points(kpi_points(spark, data_dir)))
 
 
 def kpi_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KPI, count, mean and max over one-hour windows sliding every 15 minutes."""
-    s = _series(spark, data_dir)
+    s = clean_points(kpi_points(spark, data_dir))
     return (s.groupBy(KEY, F.window("time", "1 hour", "15 minutes").alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                  F.max("value").alias("max_v"))
@@ -111,11 +147,15 @@ def kpi_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KPI and hour: points and the least-squares slope of value on seconds since
     the hour began."""
-    s = _series(spark, data_dir).withColumn(
-        "window_start", floor_to_seconds(F.col("time"), 3600))
-    secs = (F.unix_micros("time") - F.unix_micros("window_start")) / 1e6
-    return (s.groupBy(KEY, "window_start")
-            .agg(F.count(F.lit(1)).alias("n"), F.regr_slope(F.col("value"), secs).alias("slope")))
+    s = clean_points(kpi_points(spark, data_dir))
+    return (s.groupBy(KEY, floor_to_seconds(F.col("time"), 3600).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n"), hour_slope().alias("slope")))
+
+
+def hour_slope() -> Column:
+    """Aggregate: least-squares slope of value on seconds since the UTC hour began."""
+    secs = F.pmod(F.unix_micros("time"), F.lit(3_600_000_000)) / 1e6
+    return F.regr_slope(F.col("value"), secs)
 
 
 def point_differences(series: DataFrame) -> DataFrame:
@@ -222,6 +262,23 @@ def anomaly_onsets(flags: DataFrame) -> DataFrame:
                     "stretch_len"))
 
 
+def anomaly_spans(flags: DataFrame) -> DataFrame:
+    """Every run of consecutive flagged points: first and last time, length and greatest
+    residual. ``flags`` also holds ``next_time``, the time of the KPI's next point; that of
+    the run's last point is kept, and is null while the run may still go on."""
+    f = number_per_key(flags.where("flagged"), [KEY], "time", out="_flag_no")
+    size = F.struct(F.abs("residual"), -F.col("point_no"))
+    return (f.groupBy(KEY, (F.col("point_no") - F.col("_flag_no")).alias("_run"))
+            .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"),
+                 F.count(F.lit(1)).alias("n_points"), F.max_by("residual", size).alias("peak_residual"),
+                 F.max_by("next_time", "time").alias("next_time"))
+            .drop("_run"))
+
+
+def with_next_time(series: DataFrame) -> DataFrame:
+    return framed(series, 0, 1, {"next_time": lambda w: F.lead("time").over(w)})
+
+
 def kpi_anomaly_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first point of each stretch of flagged points, and the stretch's length."""
     return anomaly_onsets(forecast_flags(_series(spark, data_dir)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.plans.kpi import (
-    KEY, _series, multi_width_stats, point_differences, window_stats,
+    KEY, _series, clean_points, kpi_points, multi_width_stats, point_differences, window_stats,
 )
 from logloom.session import materialize
 
@@ -28,8 +28,7 @@ def window_features(series: DataFrame) -> DataFrame:
     average window; ``f_level`` compares the window mean with the means of the same hour of
     day on other days. Spikes and drops raise the first two, level shifts the third.
     """
-    series = materialize(series)
-    ws = window_stats(series).withColumn("_hod", F.hour("window_start")) \
+    ws = materialize(window_stats(series)).withColumn("_hod", F.hour("window_start")) \
         .withColumn("_range", F.col("max_v") - F.col("min_v")) \
         .withColumn("_sd", F.coalesce(F.col("stddev"), F.lit(0.0)))
     per_kpi = ws.groupBy(KEY).agg(F.avg("_sd").alias("_kpi_sd"), F.avg("_range").alias("_kpi_range"),
@@ -73,7 +72,7 @@ def cluster_windows(series: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
 
 def kpi_window_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPI windows clustered into normal and abnormal groups."""
-    return cluster_windows(_series(spark, data_dir))
+    return cluster_windows(clean_points(kpi_points(spark, data_dir)))
 
 
 FEATURES = ["r5", "r15", "r60", "dprev", "pprev", "v5", "v15", "abs_r5", "abs_r60"]
@@ -110,6 +109,7 @@ def fit_and_score(features: DataFrame, score_from: dt.datetime, seed: int = 11,
     anomalous as not. Running again with a later ``score_from`` refits on the newly
     labelled days.
     """
+    features = materialize(features)  # read for fitting, for the threshold and for scoring
     cutoff = F.lit(score_from).cast("timestamp")
     train = features.where((F.col("time") < cutoff) & F.col("label").isNotNull()) \
         .withColumn("_y", F.col("label").cast("double"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logloom.plans.common import SUCCESS_CODE
 
@@ -22,13 +23,17 @@ class MonitorRule:
     ``mode`` is ``append`` for rows that are final when emitted (filters, windows closed
     by the watermark), ``update`` for running aggregates, or None to try ``append`` first
     and fall back to ``update`` when the rule's rows can still change. ``keys`` name the
-    columns that identify an alert for receivers that drop repeats.
+    columns that identify an alert for receivers that drop repeats. ``per_row`` says that the
+    rule judges every row by itself; such rules share one query on the stream. ``schema``
+    declares the columns and types of the result (DDL), checked before anything is sent.
     """
 
     name: str
     sql: str
     mode: str | None = "append"
     keys: tuple[str, ...] = ()
+    per_row: bool = False
+    schema: str | None = None
 
 
 ERROR_ROWS_RULE = MonitorRule(
@@ -38,7 +43,7 @@ ERROR_ROWS_RULE = MonitorRule(
             FROM trans_log
             WHERE trans_return_code IS NOT NULL AND trans_return_code <> ''
               AND trans_return_code <> '{SUCCESS_CODE}'""",
-    keys=("topic", "partition", "offset"))
+    keys=("topic", "partition", "offset"), per_row=True)
 
 BRANCH_ERROR_RATE_RULE = MonitorRule(
     name="branch_error_rate",
@@ -64,4 +69,14 @@ def register_log_table(t: DataFrame, name: str = LOG_TABLE) -> None:
 
 def run_rule(spark: SparkSession, rule: MonitorRule) -> DataFrame:
     """The rows a rule raises over the registered table."""
-    return spark.sql(rule.sql)
+    return checked(spark.sql(rule.sql), rule.name, rule.schema)
+
+
+def checked(rows: DataFrame, rule: str, schema: str | None) -> DataFrame:
+    """``rows`` if they have the columns and types that the rule declares, else an error."""
+    if schema is not None:
+        want = [(f.name, f.dataType) for f in StructType.fromDDL(schema)]
+        got = [(f.name, f.dataType) for f in rows.schema]
+        if got != want:
+            raise ValueError(f"rule {rule!r} declares {want} but gives {got}")
+    return rows

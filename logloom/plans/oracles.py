@@ -4,7 +4,8 @@ The SQL is DuckDB's dialect over the raw tables registered as views under their
 It is kept beside the jobs in ``plans/sql/<job>.sql`` and used by the tests to check
 each job against an independent formulation. ``{{utf8:expr}}`` in a file stands for the
 bytes ``expr`` decoded as UTF-8 with each invalid sequence replaced by U+FFFD (the
-maximal-subpart rule), which DuckDB has no built-in for.
+maximal-subpart rule), which DuckDB has no built-in for, and ``{{shared:name}}`` for the
+common table expressions in ``plans/sql/shared/<name>.sql``.
 """
 
 from __future__ import annotations
@@ -49,7 +50,16 @@ def duckdb_utf8(expr: str) -> str:
 _MACRO = re.compile(r"\{\{utf8:([^}]+)\}\}")
 
 
+_SHARED = re.compile(r"\{\{shared:(\w+)\}\}")
+
+
+def _shared(m: re.Match) -> str:
+    with open(os.path.join(SQL_DIR, "shared", f"{m.group(1)}.sql"), encoding="utf-8") as f:
+        return f.read().rstrip()
+
+
 def expand(sql: str) -> str:
+    sql = _SHARED.sub(_shared, sql)
     return _MACRO.sub(lambda m: duckdb_utf8(m.group(1).strip()), sql)
 
 

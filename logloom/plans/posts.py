@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import strip_trailing_cr
 from logloom.operators.keyed import number_by_order
 from logloom.operators.ranking import top_n
-from logloom.session import materialize, new_work_dir, use_utc
+from logloom.session import new_work_dir, use_utc
+from logloom.sinks.kafka import publish
 from logloom.sources.tables import read_table
 
 POST_FIELDS = ["uid", "mid", "time", "forward_count", "comment_count", "like_count", "content"]
@@ -46,10 +49,10 @@ def posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_posts_into(spark: SparkSession, data_dir: str, table_path: str,
                     contents_path: str) -> DataFrame:
     """Write the post table and, as a side output, every loaded post's content."""
-    posts = materialize(posts_table(spark, data_dir))
-    posts.write.mode("errorifexists").parquet(table_path)
-    write_post_contents(posts, contents_path)
-    return spark.read.parquet(table_path)
+    posts_table(spark, data_dir).write.mode("errorifexists").parquet(table_path)
+    loaded = spark.read.parquet(table_path)
+    write_post_contents(loaded, contents_path)
+    return loaded
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +96,20 @@ def replay_messages(lines: DataFrame, topic: str = REPLAY_TOPIC) -> DataFrame:
                            F.col("value").cast("binary").alias("value"))
 
 
-def replay_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post export as broker messages for the ``posts_replay`` topic."""
-    return replay_messages(post_lines(spark, data_dir))
+def replay_lines_to_topic(spark: SparkSession, data_dir: str,
+                          send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Publish the post export to the ``posts_replay`` topic and return the messages sent.
+
+    ``send`` publishes a table of messages; :func:`broker_sender` makes one for a broker. The
+    messages are stored first, so what is sent is what is returned, also after a retry.
+    """
+    path = f"{new_work_dir(spark, 'replay_lines_to_topic')}/messages"
+    replay_messages(post_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    messages = spark.read.parquet(path)
+    if send is not None:
+        send(messages)
+    return messages
+
+
+def broker_sender(bootstrap_servers: str) -> Callable[[DataFrame], None]:
+    return lambda messages: publish(messages, bootstrap_servers)

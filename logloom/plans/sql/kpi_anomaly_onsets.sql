@@ -1,11 +1,4 @@
-WITH valid AS (
-    SELECT DISTINCT kpi_id, "time", value, label FROM metric_points
-    WHERE value IS NOT NULL AND NOT isnan(value)
-), series AS (
-    SELECT kpi_id, "time", avg(value) AS value, max(label) AS label FROM valid GROUP BY kpi_id, "time"
-), s AS (
-    SELECT *, row_number() OVER (PARTITION BY kpi_id ORDER BY "time") AS point_no FROM series
-)
+WITH {{shared:kpi_series}}
 , f AS (
     SELECT kpi_id, "time", value, label, point_no,
            CASE WHEN point_no > 30 THEN avg(value) OVER h END AS forecast,

@@ -1,11 +1,4 @@
-WITH valid AS (
-    SELECT DISTINCT kpi_id, "time", value, label FROM metric_points
-    WHERE value IS NOT NULL AND NOT isnan(value)
-), series AS (
-    SELECT kpi_id, "time", avg(value) AS value, max(label) AS label FROM valid GROUP BY kpi_id, "time"
-), s AS (
-    SELECT *, row_number() OVER (PARTITION BY kpi_id ORDER BY "time") AS point_no FROM series
-)
+WITH {{shared:kpi_series}}
 SELECT kpi_id, "time", value, avg(value) OVER w AS sma_5,
        (5 * value + 4 * coalesce(lag(value, 1) OVER p, 0) + 3 * coalesce(lag(value, 2) OVER p, 0)
         + 2 * coalesce(lag(value, 3) OVER p, 0) + coalesce(lag(value, 4) OVER p, 0))

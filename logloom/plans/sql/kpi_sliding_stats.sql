@@ -1,11 +1,4 @@
-WITH valid AS (
-    SELECT DISTINCT kpi_id, "time", value, label FROM metric_points
-    WHERE value IS NOT NULL AND NOT isnan(value)
-), series AS (
-    SELECT kpi_id, "time", avg(value) AS value, max(label) AS label FROM valid GROUP BY kpi_id, "time"
-), s AS (
-    SELECT *, row_number() OVER (PARTITION BY kpi_id ORDER BY "time") AS point_no FROM series
-)
+WITH {{shared:kpi_series}}
 SELECT kpi_id, make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start, count(*) AS n, avg(value) AS mean, max(value) AS max_v
 FROM (SELECT kpi_id, value, epoch_us("time") - epoch_us("time") % 900000000 - k * 900000000 AS ws FROM s, range(0, 4) r(k))
 GROUP BY kpi_id, ws

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.session import materialize
@@ -70,68 +72,58 @@ def changelog_from_updates(log: DataFrame, keys: Sequence[str], value_cols: Sequ
 
 
 _VERSION = re.compile(r"^v=(\d+)$")
-_BUCKET = re.compile(r"^bucket=(\d+)$")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = []
-    for name in fs.child_dirs(spark, path):
-        m = _VERSION.match(name)
-        if m and _committed(spark, f"{path}/{name}"):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    """Numbers of all version folders, committed or left by an interrupted merge."""
+    return sorted(int(m.group(1)) for m in map(_VERSION.match, fs.child_dirs(spark, path)) if m)
 
 
-def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """The newest committed folder of every bucket of a merged table."""
+def _day_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The newest committed folder of every day of a merged table."""
     latest = {}
     for v in _versions(spark, path):
-        for name in fs.child_dirs(spark, f"{path}/v={v}"):
-            m = _BUCKET.match(name)
-            if m:
-                latest[int(m.group(1))] = f"{path}/v={v}/{name}"
+        if _committed(spark, f"{path}/v={v}"):
+            for name in fs.child_dirs(spark, f"{path}/v={v}"):
+                latest[name.removeprefix("day_part=")] = f"{path}/v={v}/{name}"
     return latest
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a merged table, or None before the first merge."""
-    folders = _bucket_folders(spark, path)
+    folders = _day_folders(spark, path)
     if not folders:
         return None
-    return spark.read.option("basePath", path).parquet(*folders.values()).drop("v", "bucket")
+    return spark.read.option("basePath", path).parquet(*folders.values()).drop("v", "day_part")
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 buckets: int = 16) -> DataFrame:
+                 day: Column) -> DataFrame:
     """Insert new keys and overwrite existing ones with the incoming rows.
 
-    Rows live in ``buckets`` hash buckets of the key; the number that the first merge gave is
-    stored with the table and holds for all later ones. A merge rewrites only the buckets its
-    rows touch, as a new committed version folder; untouched buckets keep their files, and
-    no committed folder is ever changed. Incoming copies of one key are identical, so any
-    of them stands for the key; merging the same rows again yields the same table.
+    ``day`` is a date that all rows of one key share, such as the day of a message's
+    timestamp. A merge rewrites only the days its rows touch, as a new committed version
+    folder; other days keep their files, and no committed folder is ever changed. Incoming
+    copies of one key are identical, so any of them stands for the key; merging the same rows
+    again yields the same table, and merging no rows writes nothing.
     """
-    if fs.exists(spark, f"{path}/layout/_SUCCESS"):
-        buckets = spark.read.parquet(f"{path}/layout").first()["buckets"]
-    else:
-        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/layout")
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    others = [c for c in updates.columns if c not in keys]
-    # computed once: it feeds both the list of touched buckets and the rewrite
-    incoming = materialize(updates.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
-                           .withColumn("bucket", bucket))
-    # the touched bucket numbers: at most ``buckets`` small integers
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    current = _bucket_folders(spark, path)
+    # computed once: it feeds both the list of touched days and the rewrite
+    incoming = materialize(updates.withColumn("day_part", F.coalesce(day.cast("string"), F.lit("none")))
+                           .dropDuplicates(list(keys)))
+    # calendar days, so a short list however many rows come in
+    touched = sorted(r["day_part"] for r in incoming.select("day_part").distinct().collect())
+    current = _day_folders(spark, path)
+    if not touched:
+        return updates if not current else read_merged(spark, path)
     merged = incoming
-    old_paths = [current[b] for b in touched if b in current]
+    old_paths = [current[d] for d in touched if d in current]
     if old_paths:
         old = (spark.read.option("basePath", path).parquet(*old_paths).drop("v")
-               .withColumn("bucket", F.col("bucket").cast("int")))
-        kept = old.join(incoming.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(incoming.select(*kept.columns))
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    (merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
-     .parquet(f"{path}/v={nxt}"))
+               .withColumn("day_part", F.col("day_part").cast("string")))
+        same = reduce(and_, [old[k].eqNullSafe(incoming[k]) for k in keys])
+        merged = old.join(incoming, same, "left_anti").unionByName(incoming)
+    version = max(_versions(spark, path), default=0) + 1
+    # rebalancing splits the files of a large day and joins those of small ones
+    (merged.hint("rebalance", F.col("day_part")).write.mode("errorifexists").partitionBy("day_part")
+     .parquet(f"{path}/v={version}"))
     return read_merged(spark, path)

@@ -24,7 +24,7 @@ from logloom.operators.parsing import (
     TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
 )
 from logloom.plans.common import TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic
-from logloom.plans.monitor_rules import MonitorRule
+from logloom.plans.monitor_rules import MonitorRule, register_log_table, run_rule
 from logloom.operators.joins import lookup_join
 from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
 from logloom.sinks import fs
@@ -276,22 +276,34 @@ def register_log_stream(spark: SparkSession, messages: DataFrame, name: str = "t
 def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[MonitorRule],
                 checkpoint_root: str, sender: Sender | None = None, alerts_path: str | None = None,
                 trigger: Trigger = DRAIN) -> list[StreamingQuery]:
-    """Fan one parsed stream out to every rule; each rule is its own checkpointed query
-    delivering to the alert endpoint (``sender``) or landing alerts in ``alerts_path``."""
+    """Run every rule on the parsed stream, delivering to the alert endpoint (``sender``) or
+    landing alerts in ``alerts_path``. All rules that judge single rows share one query, so
+    they scan and parse once; each aggregate keeps state of its own and is a query of its own."""
     register_log_stream(spark, messages)
-    queries = []
-    for rule in rules:
-        keys = list(rule.keys) or None
-        sink = (alert_sink(rule.name, sender, keys) if sender is not None
-                else alert_table_sink(rule.name, alerts_path, keys))
-        queries.append(_start_rule(spark, rule, sink, f"{checkpoint_root}/{rule.name}", trigger))
+    sinks = {rule.name: alert_sink(rule.name, sender, list(rule.keys) or None) if sender is not None
+             else alert_table_sink(rule.name, alerts_path, list(rule.keys) or None) for rule in rules}
+    queries = [_start_rule(spark, rule, sinks[rule.name], f"{checkpoint_root}/{rule.name}", trigger)
+               for rule in rules if not rule.per_row]
+    row_rules = [rule for rule in rules if rule.per_row]
+
+    def judge(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.persist()
+        register_log_table(batch_df)
+        for rule in row_rules:
+            sinks[rule.name](run_rule(batch_df.sparkSession, rule), batch_id)
+        batch_df.unpersist()
+
+    if row_rules:
+        parsed = parsed_transactions(messages).where("_accepted")
+        queries.append(trigger.apply(parsed.writeStream.queryName("monitor_rows").foreachBatch(judge)
+                                     .option("checkpointLocation", f"{checkpoint_root}/rows")).start())
     return queries
 
 
 def _start_rule(spark: SparkSession, rule: MonitorRule, sink, checkpoint: str,
                 trigger: Trigger) -> StreamingQuery:
     def start(mode: str) -> StreamingQuery:
-        writer = (spark.sql(rule.sql).writeStream.outputMode(mode)
+        writer = (run_rule(spark, rule).writeStream.outputMode(mode)
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"monitor_{rule.name}").foreachBatch(sink))
         return trigger.apply(writer).start()

@@ -7,19 +7,22 @@ what the job wrote, read back as a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.time import utc_date
 from logloom.plans.common import TRANS_TOPIC, trans_records
 from logloom.plans.monitor_rules import DEFAULT_RULES
 from logloom.plans.transactions import error_alert_rows
 from logloom.session import new_work_dir, use_utc
 from logloom.sinks import fs
 from logloom.sinks.alerts import alert_payloads, deliver, http_sender
-from logloom.sinks.tables import latest_per_key, merge_by_key
+from logloom.sinks.tables import batch_log_sink, latest_per_key, merge_by_key
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
-from logloom.streaming import continuous
+from logloom.streaming import continuous, database, kpi_store, live_alarms
 from logloom.streaming.sources import table_stream
 
 RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
@@ -66,13 +69,33 @@ def load_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*TRANS_TABLE_COLUMNS)
 
 
+def load_trans_log_to_database(spark: SparkSession, data_dir: str,
+                               insert: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Insert every accepted transaction into a database table and return the rows inserted.
+
+    Without ``insert`` (see ``sources.jdbc.jdbc_batch_sink``) the table is a Parquet folder.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "load_trans_log_to_database")
+    keep = batch_log_sink(f"{work}/table")
+
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        keep(batch_df, batch_id)
+        if insert is not None:
+            insert(spark.read.parquet(f"{work}/table/batch_id={batch_id}"), batch_id)
+
+    _drain(database.load_into_database(_land(spark, data_dir, work), write, f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/table").select(*database.TRANS_COLUMNS)
+
+
 def upsert_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge parsed transaction-topic rows into a table keyed by (partition, offset)."""
     use_utc(spark)
     work = new_work_dir(spark, "upsert_trans_log")
     rows = trans_records(log_messages(spark, data_dir), keep_topic=True) \
-        .where(F.col("topic") == TRANS_TOPIC).select(*UPSERT_COLUMNS)
-    return merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"]).select(*UPSERT_COLUMNS)
+        .where(F.col("topic") == TRANS_TOPIC).select(*UPSERT_COLUMNS, "timestamp")
+    table = merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"], utc_date(F.col("timestamp")))
+    return table.select(*UPSERT_COLUMNS)
 
 
 def stream_trade_sequences_from(spark: SparkSession, messages: DataFrame) -> DataFrame:
@@ -132,6 +155,32 @@ def monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_alerts(spark, f"{work}/alerts")
 
 
+def monitor_live_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow transactions, and every change to the list of branches that fail too often."""
+    use_utc(spark)
+    work = new_work_dir(spark, "monitor_live_alarms")
+    _drain(live_alarms.watch_transactions(_land(spark, data_dir, work), work, f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/alerts").select(
+        "rule", "batch_hour", "is_add", "branch", "topic", "partition", "offset", "trans_code",
+        "trans_cust_time", "n_trans", "n_errors")
+
+
+def stream_kpi_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly features of the live KPI series, corrected as late points arrive."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream_kpi_feature_store")
+    _drain(kpi_store.keep_features(table_stream(spark, data_dir, "metric_points"), work, f"{work}/checkpoint"))
+    return kpi_store.read_features(spark, work)
+
+
+def stream_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per anomaly of the live KPI series, from its first flagged point to its last."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream_kpi_alerts")
+    _drain(kpi_store.keep_alerts(table_stream(spark, data_dir, "metric_points"), work, f"{work}/checkpoint"))
+    return kpi_store.read_alerts(spark, work)
+
+
 def _read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     if not fs.exists(spark, folder):
         return spark.createDataFrame([], "rule string, key string, payload string")

@@ -140,9 +140,8 @@ def test_merge_is_idempotent_in_any_order(spark, small_dir, scratch):
     late = rows.where(F.col("partition") >= 4)
     early = rows.where(F.col("partition") < 4)
     path = f"{scratch}/merged"
-    merge_by_key(spark, path, late, ["partition", "offset"])
-    merge_by_key(spark, path, early, ["partition", "offset"])
-    merge_by_key(spark, path, late, ["partition", "offset"], buckets=5)  # the table keeps its own number
+    for part in (late, early, late):
+        merge_by_key(spark, path, part, ["partition", "offset"], F.col("trans_date"))
     table = read_merged(spark, path)
     cols = rows.columns
     assert as_multiset(spark_rows(table, cols)) == as_multiset(spark_rows(rows, cols))
