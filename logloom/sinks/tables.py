@@ -71,7 +71,7 @@ def changelog_from_updates(log: DataFrame, keys: Sequence[str], value_cols: Sequ
         .select(*keys, version_col, "_c.*")
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^merge_version=(\d+)$")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -83,9 +83,9 @@ def _day_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The newest committed folder of every day of a merged table."""
     latest = {}
     for v in _versions(spark, path):
-        if _committed(spark, f"{path}/v={v}"):
-            for name in fs.child_dirs(spark, f"{path}/v={v}"):
-                latest[name.removeprefix("day_part=")] = f"{path}/v={v}/{name}"
+        if _committed(spark, f"{path}/merge_version={v}"):
+            for name in fs.child_dirs(spark, f"{path}/merge_version={v}"):
+                latest[name.removeprefix("day_part=")] = f"{path}/merge_version={v}/{name}"
     return latest
 
 
@@ -94,7 +94,7 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     folders = _day_folders(spark, path)
     if not folders:
         return None
-    return spark.read.option("basePath", path).parquet(*folders.values()).drop("v", "day_part")
+    return spark.read.option("basePath", path).parquet(*folders.values()).drop("merge_version", "day_part")
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -118,12 +118,12 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     merged = incoming
     old_paths = [current[d] for d in touched if d in current]
     if old_paths:
-        old = (spark.read.option("basePath", path).parquet(*old_paths).drop("v")
+        old = (spark.read.option("basePath", path).parquet(*old_paths).drop("merge_version")
                .withColumn("day_part", F.col("day_part").cast("string")))
         same = reduce(and_, [old[k].eqNullSafe(incoming[k]) for k in keys])
         merged = old.join(incoming, same, "left_anti").unionByName(incoming)
     version = max(_versions(spark, path), default=0) + 1
     # rebalancing splits the files of a large day and joins those of small ones
     (merged.hint("rebalance", F.col("day_part")).write.mode("errorifexists").partitionBy("day_part")
-     .parquet(f"{path}/v={version}"))
+     .parquet(f"{path}/merge_version={version}"))
     return read_merged(spark, path)
