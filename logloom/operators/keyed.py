@@ -95,43 +95,27 @@ def next_rows_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float,
-                 tie_breaks: Sequence[str] = (),
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 out: str = "session_start") -> DataFrame:
-    """Label every row with the start time of its gap session.
+                 counts: dict[str, Column], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per gap session: keys, ``session_start``, ``last_time`` and summed ``counts``.
 
     Rows of one key, in time order, belong to one session while each follows the previous
-    one by at most ``gap_seconds``; a longer pause starts a new session. The label is the
-    time of the session's first row, so ``groupBy(keys, session_start)`` then aggregates
-    sessions with ordinary partial aggregation.
+    one by at most ``gap_seconds``. Sessions are first built within each bucket, where at most
+    ``bucket_seconds / gap_seconds`` of them fit; those few are then merged per key.
     """
-    keys = list(keys)
-    part = [*keys, "_bucket"]
-    t = F.col(time_col)
     gap_us = int(round(gap_seconds * 1_000_000))
-    base = materialize(df).withColumn("_bucket", bucket_index(t, bucket_seconds))
-
-    last_time = base.groupBy(*part).agg(F.max(time_col).alias("_last_t"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_bucket_last = last_time.select(
-        *part, F.lag("_last_t").over(by_bucket).alias("_prev_bucket_last"))
-
-    w = Window.partitionBy(*part).orderBy(t, *tie_breaks)
-    rows = _null_safe_join(base, prev_bucket_last, part, "left")
-    prev_t = F.coalesce(F.lag(t).over(w), F.col("_prev_bucket_last"))
-    is_start = prev_t.isNull() | ((F.unix_micros(t) - F.unix_micros(prev_t)) > gap_us)
-    rows = (rows.withColumn("_is_start", is_start)
-            .withColumn("_run_start",
-                        F.max(F.when(F.col("_is_start"), t))
-                        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-
-    last_start = rows.groupBy(*part).agg(F.max(F.when(F.col("_is_start"), t)).alias("_ls"))
-    carry = last_start.select(
-        *part, F.max("_ls").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"))
-    labelled = _null_safe_join(rows, carry, part, "left")
-    return (labelled.withColumn(out, F.coalesce(F.col("_run_start"), F.col("_carry")))
-            .drop("_bucket", "_prev_bucket_last", "_is_start", "_run_start", "_carry"))
+    t = F.col(time_col)
+    parts = (df.groupBy(*keys, bucket_index(t, bucket_seconds).alias("_bucket"),
+                        F.session_window(t, f"{gap_us} microseconds").alias("_span"))
+             .agg(F.min(t).alias("_first"), F.max(t).alias("last_time"),
+                  *[F.count(F.when(c, 1)).alias(n) for n, c in counts.items()]))
+    w = Window.partitionBy(*keys).orderBy("_first")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("last_time").over(w))
+    opened = F.max(F.when(F.col("_opens"), F.col("_first"))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parts.withColumn("_opens", F.coalesce(pause > gap_us, F.lit(True)))
+            .withColumn("session_start", opened)
+            .groupBy(*keys, "session_start")
+            .agg(F.max("last_time").alias("last_time"), *[F.sum(n).alias(n) for n in counts]))
 
 
 def global_row_numbers(df: DataFrame, order_col: str, out: str = "row_no",

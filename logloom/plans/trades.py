@@ -127,16 +127,10 @@ def device_activity_sessions(spark: SparkSession, data_dir: str,
                              gap_seconds: int = 60) -> DataFrame:
     """Per device, activity sessions: lines less than a minute apart (touching spans of
     ``[event_time, event_time + 60 s)``) merge into one session."""
-    t = trade_table(spark, data_dir).select(
-        "device", "event_time", "partition", "offset",
-        is_marker(F.col("className"), F.col("rowNum")).alias("_marker"))
-    s = gap_sessions(t, ["device"], "event_time", gap_seconds, MARKER_ORDER)
-    return (s.groupBy("device", "session_start")
-            .agg(F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("n_lines"),
-                 F.count(F.when(F.col("_marker"), 1)).alias("n_markers"))
-            .select("device", "session_start",
-                    (F.col("_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-                    "n_lines", "n_markers"))
+    counts = {"n_lines": F.lit(True), "n_markers": is_marker(F.col("className"), F.col("rowNum"))}
+    s = gap_sessions(trade_table(spark, data_dir), ["device"], "event_time", gap_seconds, counts)
+    end = F.col("last_time") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    return s.select("device", "session_start", end.alias("session_end"), *counts)
 
 
 def late_arrivals_by_topic(spark: SparkSession, data_dir: str,

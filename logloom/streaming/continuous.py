@@ -143,12 +143,12 @@ def detect_trades(messages: DataFrame, path: str, checkpoint: str,
 
 
 def device_sessions(messages: DataFrame, gap: str = "60 seconds",
-                    delay: str = "10 minutes") -> DataFrame:
-    """Per device, activity sessions of trade lines on the stream: lines less than ``gap``
-    apart merge. Each session is emitted once the watermark has passed its end."""
+                    delay: str = "3 hours") -> DataFrame:
+    """Per device, activity sessions of landed trade lines: lines less than ``gap`` apart
+    merge. Each session is emitted once the watermark has passed its end, so ``delay`` must
+    cover the time that lines take to arrive; later ones are left out."""
     rows = (trade_rows_stream(messages).where(F.col("event_time").isNotNull())
-            .withWatermark("event_time", delay)
-            .dropDuplicates(["partition", "offset", "event_time"]))
+            .withWatermark("event_time", delay))
     return (rows.groupBy("device", F.session_window("event_time", gap).alias("s"))
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count(F.when(F.col("ok"), 1)).alias("n_markers"))

@@ -43,7 +43,10 @@ def _drain(query) -> None:
 
 def _land(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Land the message table below ``work`` and return it as a stream of distinct messages."""
-    messages = table_stream(spark, data_dir, "log_messages")
+    return _land_stream(spark, table_stream(spark, data_dir, "log_messages"), work)
+
+
+def _land_stream(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame:
     _drain(continuous.land_raw_messages(messages, f"{work}/raw", f"{work}/landing"))
     return continuous.landed_messages(spark, f"{work}/raw", messages.schema)
 
@@ -108,8 +111,8 @@ def stream_trade_sequences_from(spark: SparkSession, messages: DataFrame) -> Dat
 def stream_device_sessions_from(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Run the streaming per-device activity sessions over a message stream."""
     work = new_work_dir(spark, "stream_device_sessions")
-    _drain(continuous.write_append(continuous.device_sessions(messages), f"{work}/sessions",
-                                   f"{work}/checkpoint"))
+    sessions = continuous.device_sessions(_land_stream(spark, messages, work))
+    _drain(continuous.write_append(sessions, f"{work}/sessions", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/sessions")
 
 
@@ -123,11 +126,11 @@ def stream_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/pairs")
 
 
-def stream_branch_errors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute failure counts per branch, each window written once it is final."""
-    use_utc(spark)
+def stream_branch_errors_per_minute_from(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Per-minute failure counts per branch over a message stream, each window written once
+    it is final."""
     work = new_work_dir(spark, "stream_branch_errors_per_minute")
-    counts = continuous.branch_errors_per_window(_land(spark, data_dir, work))
+    counts = continuous.branch_errors_per_window(_land_stream(spark, messages, work))
     _drain(continuous.write_append(counts, f"{work}/counts", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/counts")
 

@@ -63,17 +63,18 @@ def test_next_rows_within_a_span_equal_lead(spark, seed, bucket):
 @pytest.mark.parametrize("seed,bucket,gap", [(5, 1, 1.0), (6, 7, 30.0), (7, 60, 60.0), (8, 3600, 45.0)])
 def test_gap_sessions_equal_sequential_scan(spark, seed, bucket, gap):
     rows = made_up_rows(seed)
-    got = gap_sessions(df_of(spark, rows), ["k"], "ts", gap, ["p", "o"], bucket_seconds=bucket)
-    got = {r.o: r.s for r in got.select("o", F.unix_micros("session_start").alias("s")).collect()}
+    got = gap_sessions(df_of(spark, rows), ["k"], "ts", gap, {"n": F.lit(True), "odd": F.col("v") % 2 == 1},
+                       bucket_seconds=bucket)
     want = {}
     for key, rs in ordered(rows).items():
         start, prev = None, None
         for r in rs:
             if prev is None or r[1] - prev > gap * 1_000_000:
                 start = r[1]
-            want[r[3]] = start
+            _, n, odd = want.get((key, start), (0, 0, 0))
+            want[key, start] = (r[1], n + 1, odd + r[4] % 2)
             prev = r[1]
-    assert got == want
+    assert {r[:2]: r[2:] for r in spark_rows(got, ["k", "session_start", "last_time", "n", "odd"])} == want
 
 
 @pytest.mark.parametrize("seed,bucket", [(9, 1), (10, 3600)])

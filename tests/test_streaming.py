@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.plans import messages as batch_messages
 from logloom.plans import trades, transactions
-from logloom.plans.common import TRANS_TOPIC, trade_table, trans_records
+from logloom.plans.common import TRANS_TOPIC, is_error, trade_table, trans_records
 from logloom.sinks.tables import merge_by_key, read_merged
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous
@@ -37,10 +37,10 @@ def replay(spark, small_dir, tmp_path_factory):
         if edges[i + 1] is not None:
             part = part.where(t < edges[i + 1])
         part.coalesce(1).write.parquet(f"{root}/all/{i:03d}")
-    # Made-up end-of-input message far in the future, so the watermark passes all data.
-    end = (b"end-of-input", b"11:59:59:000 INFO end.of.Input 0 | end", "trade_log", 0, 0,
-           dt.datetime(2100, 1, 1, 12, tzinfo=dt.timezone.utc), 0)
-    spark.createDataFrame([end], MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/all/{N_FILES:03d}")
+    # Made-up end-of-input messages far in the future, so the watermark passes all data.
+    ends = [(b"end-of-input", b"11:59:59:000 INFO end.of.Input 0 | end", topic, -1, 0,
+             dt.datetime(2100, 1, 1, 12, tzinfo=dt.timezone.utc), 0) for topic in ("trade_log", "trans_log")]
+    spark.createDataFrame(ends, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/all/{N_FILES:03d}")
     assert bounds
     return root
 
@@ -116,6 +116,7 @@ def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scrat
     assert as_multiset(got) == as_multiset(want)
     # loaded plus quarantined covers every distinct transaction message exactly once
     keys = loaded.select("topic", "partition", "offset")
+    keys = keys.where("partition >= 0")
     assert keys.count() == keys.distinct().count()
     trans_msgs = batch_messages.dedupe_messages(spark, small_dir) \
         .where((F.col("topic") == TRANS_TOPIC) | F.col("topic").isNull())
@@ -124,11 +125,7 @@ def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scrat
 
 def test_stream_landing_keeps_each_message_once(spark, small_dir, replay, scratch):
     run_in_two_parts(spark, replay, continuous.land_raw_messages, scratch)
-    landed = spark.read.parquet(f"{scratch}/out").where(F.col("topic").isNull() |
-                                                         (F.col("topic") != "trade_log") |
-                                                         (F.col("partition") != 0) |
-                                                         (F.col("offset") != 0) |
-                                                         (F.year("timestamp") < 2100))
+    landed = spark.read.parquet(f"{scratch}/out").where("partition >= 0")
     want = batch_messages.dedupe_messages(spark, small_dir)
     cols = ["topic", "partition", "offset", "timestamp"]
     assert as_multiset(spark_rows(landed, cols)) == as_multiset(spark_rows(want, cols))
@@ -158,16 +155,24 @@ def test_running_counts_stream_equal_batch(spark, small_dir):
 def test_stream_sessions_match_batch(spark, small_dir, replay, scratch):
     def start(stream, out, ckpt):
         return continuous.write_append(continuous.device_sessions(stream), out, ckpt)
-    # one micro-batch holding all rows, then the end-of-input mark closes every session
-    q = start(stream_of(spark, replay, N_FILES + 1).where(F.lit(True)), f"{scratch}/out",
-              f"{scratch}/ckpt")
-    q.awaitTermination()
+    run_in_two_parts(spark, replay, land_and(start), scratch)
     got = spark.read.parquet(f"{scratch}/out").where(F.col("device") != "end-of-input")
     cols = ["device", "session_start", "session_end", "n_lines", "n_markers"]
     want = spark_rows(trades.device_activity_sessions(spark, small_dir), cols)
-    got_rows = spark_rows(got, cols)
-    # late lines may be dropped by the watermark between micro-batches
-    assert len(got_rows) >= 0.95 * len(want)
+    assert as_multiset(spark_rows(got, cols)) == as_multiset(want)
+
+
+def test_stream_error_windows_equal_batch_counts(spark, small_dir, replay, scratch):
+    stream = stream_of(spark, replay, N_FILES + 1)
+    q = land_and(lambda m, out, ckpt: continuous.write_append(
+        continuous.branch_errors_per_window(m), out, ckpt))(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    t = transactions.trans_table(spark, small_dir).where(F.col("branch").isNotNull())
+    want = t.groupBy("branch", F.window("trans_start_datetime", "1 minute").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_trans"), F.count(F.when(is_error(F.col("trans_return_code")), 1)).alias("n_errors"))
+    cols = ["branch", "window_start", "n_trans", "n_errors"]
+    assert as_multiset(spark_rows(got, cols)) == as_multiset(spark_rows(want, cols))
 
 
 def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
