@@ -4,8 +4,7 @@ Sequence matching and sessionisation need each key's rows in time order. Partiti
 by the key alone would send a hot device (a third of all rows, say) to one task. Here
 rows are partitioned by ``(key, time bucket)`` instead, every bucket is ordered
 independently, and the little information that crosses bucket borders (the first rows of
-the following buckets, or the last time and session start of the preceding ones) flows
-through a per-bucket summary that is tiny compared with the rows. The results are exact
+the following buckets, or the row counts of the preceding ones) flows through a per-bucket summary that is tiny compared with the rows. The results are exact
 for any bucket width; the width only trades task size against summary size.
 """
 
@@ -141,6 +140,23 @@ def global_row_numbers(df: DataFrame, order_col: str, out: str = "row_no",
             .drop("_block", "_offset"))
 
 
+def _number_in_parts(rows: DataFrame, keys: Sequence[str], part: str, order: Sequence[Column], out: str,
+                     start: int = 1) -> DataFrame:
+    """Number each key's rows from ``start``, where ``part`` cuts them into consecutive ranges.
+
+    Key and range form one struct, which is never null even if a key is: rows are joined to
+    their range's first number and then ordered within the same shuffle.
+    """
+    ranged = rows.withColumn("_part", F.struct(*keys, part)).drop(part)
+    before = Window.partitionBy(*[F.col(f"_part.{k}") for k in keys]).orderBy(F.col(f"_part.{part}")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (ranged.join(starts, "_part").withColumn(out, F.col("_start") + place + (start - 1))
+            .drop("_part", "_start"))
+
+
 def number_per_key(df: DataFrame, keys: Sequence[str], time_col: str,
                    tie_breaks: Sequence[str] = (), out: str = "point_no",
                    bucket_seconds: int = 86_400) -> DataFrame:
@@ -150,18 +166,9 @@ def number_per_key(df: DataFrame, keys: Sequence[str], time_col: str,
     table gives every bucket its starting number, and each bucket numbers its own rows.
     The input is computed once, as it feeds both the counts and the numbering.
     """
-    keys = list(keys)
-    part = [*keys, "_bucket"]
     base = materialize(df).withColumn("_bucket", bucket_index(F.col(time_col), bucket_seconds))
-    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*part, F.coalesce(F.sum("_n").over(by_bucket), F.lit(0))
-                           .alias("_start"))
-    w = Window.partitionBy(*part).orderBy(F.col(time_col), *[F.col(c) for c in tie_breaks])
-    return (_null_safe_join(base, starts, part, "inner")
-            .withColumn(out, F.col("_start") + F.row_number().over(w))
-            .drop("_bucket", "_start"))
+    order = [F.col(time_col), *[F.col(c) for c in tie_breaks]]
+    return _number_in_parts(base, keys, "_bucket", order, out)
 
 
 def blocked(df: DataFrame, number_col: str, before: int, after: int,
@@ -202,14 +209,5 @@ def number_by_order(df: DataFrame, keys: Sequence[str], order_col: str, out: str
     values)``, starting offsets from a running sum over that small table, and per-block
     numbering in parallel.
     """
-    keys = list(keys)
-    part = [*keys, "_block"]
     base = materialize(df).withColumn("_block", F.floor(F.col(order_col) / block).cast("bigint"))
-    counts = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    by_block = Window.partitionBy(*keys).orderBy("_block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*part, F.coalesce(F.sum("_n").over(by_block), F.lit(0)).alias("_start"))
-    w = Window.partitionBy(*part).orderBy(order_col)
-    return (_null_safe_join(base, starts, part, "inner")
-            .withColumn(out, F.col("_start") + F.row_number().over(w) - 1 + start)
-            .drop("_block", "_start"))
+    return _number_in_parts(base, keys, "_block", [F.col(order_col)], out, start)

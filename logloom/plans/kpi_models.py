@@ -48,20 +48,23 @@ def window_features(series: DataFrame) -> DataFrame:
         ratio(F.col("mean") - F.col("_hod_mean"), level_scale).alias("f_level"))
 
 
-def cluster_windows(series: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
+def cluster_windows(series: DataFrame, k: int = 2, starts: int = 8) -> DataFrame:
     """Cluster hourly windows with k-means on scaled statistics.
 
-    The largest cluster is taken as normal behaviour; windows in the other clusters are
-    marked abnormal.
+    k-means finds a local optimum that depends on its start, so the tightest clustering of
+    ``starts`` runs is taken. The largest cluster is taken as normal behaviour; windows in the
+    other clusters are marked abnormal.
     """
     feats = window_features(series)
     cols = ["f_level", "f_spread", "f_range"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
     ])
-    scored = pipe.fit(feats).transform(feats)
+    scaled = materialize(pipe.fit(feats).transform(feats))
+    models = [KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, initSteps=10).fit(scaled)
+              for seed in range(starts)]
+    scored = min(models, key=lambda m: m.summary.trainingCost).transform(scaled)
     # The model's cluster sizes (k numbers) decide which cluster is normal.
     sizes = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
     normal = sizes.orderBy(F.col("_size").desc(), F.col("cluster")).first()["cluster"]
