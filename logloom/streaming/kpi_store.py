@@ -59,10 +59,12 @@ def keep_features(points: DataFrame, path: str, checkpoint: str, trigger: Trigge
     return _start(points, write, checkpoint, trigger)
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame | None:
-    """The feature table kept at ``path``, or None before the first point."""
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table kept at ``path``; empty before the first point."""
     hours = read_merged(spark, f"{path}/hours")
-    return None if hours is None else hour_features(hours)
+    if hours is None:
+        hours = hour_summaries(spark.createDataFrame([], f"{KEY} string, time timestamp, value double, label int"))
+    return hour_features(hours)
 
 
 def _start(points: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
@@ -139,10 +141,11 @@ def keep_alerts(points: DataFrame, path: str, checkpoint: str, sender: Sender |
     return _start(points, write, checkpoint, trigger)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame | None:
-    """The anomalies known at ``path``, or None before the first one."""
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The anomalies known at ``path``; empty before the first one."""
     stored = read_merged(spark, f"{path}/anomalies")
     if stored is None:
-        return None
+        stored = spark.createDataFrame([], f"{KEY} string, start_time timestamp, end_time timestamp, n_points long, "
+                                           "peak_residual double, next_time timestamp, removed boolean")
     return stored.where(~F.col("removed")).select(
         KEY, "start_time", "end_time", "n_points", "peak_residual", F.col("next_time").isNull().alias("is_open"))

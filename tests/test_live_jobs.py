@@ -65,6 +65,21 @@ def test_kpi_alerts_do_not_depend_on_arrival(spark, mixed_points, scratch):
     assert changes.where("removed").count() > 0  # late points withdrew some alerts
 
 
+def test_calm_series_have_features_but_no_alerts(spark, scratch):
+    """Made-up constant series, one of them without any valid value."""
+    start = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [("calm", start + dt.timedelta(minutes=i), 1.0, None) for i in range(70)] + \
+        [("broken", start, None, 1), ("broken", start, float("nan"), 1)]
+    points = spark.createDataFrame(rows, "kpi_id string, time timestamp, value double, label int")
+    assert kpi_store.read_features(spark, scratch).count() == kpi_store.read_alerts(spark, scratch).count() == 0
+    points.coalesce(1).write.parquet(f"{scratch}/in/000")
+    stream = file_stream(spark, f"{scratch}/in/*/*.parquet", points.schema, f"{scratch}/in")
+    drain(kpi_store.keep_alerts(stream, scratch, f"{scratch}/checkpoint"))
+    assert kpi_store.read_alerts(spark, scratch).count() == 0
+    assert spark_rows(kpi_store.read_features(spark, scratch).orderBy("window_start"),
+                      ["kpi_id", "n", "wma_5", "mean_change"]) == [("calm", 60, 1.0, None), ("calm", 10, 1.0, 0.0)]
+
+
 def alarm_rows(spark, rows):
     """Made-up transactions: hour, branch and return code."""
     start = dt.datetime(2026, 1, 1, tzinfo=UTC)
