@@ -12,13 +12,13 @@ BATCH_BYTES = 1 << 25  # texts whose words are held at once
 PART_WORDS = 1 << 18  # words whose tokens are laid out at once
 
 
-def batches(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, in slices of about BATCH_BYTES; a longer text is alone in one."""
+def batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about ``size`` bytes; a longer text is alone in one."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+        upto = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(at, upto - at)
         at = upto
 

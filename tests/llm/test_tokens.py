@@ -52,6 +52,26 @@ def test_dropout_follows_seed_and_chance(piece_file):
     assert cut[0] < cut[1] < cut[2] == len("▁international")
 
 
+@pytest.mark.parametrize("word", ["of", "international", "x" + "international" * 5])
+def test_every_occurrence_is_cut_anew(spark, piece_file, word):
+    docs = spark.createDataFrame([(i, " ".join([word] * 2000)) for i in range(2)], "doc_id long, text string")
+    pieces = merge_dropout.load_pieces(piece_file)
+    usual = merge_dropout.word_ids(word, pieces, 0, b"")
+    cuts = []
+    for r in merge_dropout.encode_documents(docs, skip=0.1).orderBy("doc_id").collect():
+        cuts.append([])
+        for i in r.ids:
+            if pieces.spelled[i].startswith(b" "):
+                cuts[-1].append([])
+            cuts[-1][-1].append(i)
+    assert cuts[0] != cuts[1]
+    one_by_one = [merge_dropout.word_ids(word, pieces, 0.1, b"%d" % i) for i in range(4000)]
+    for found in cuts:
+        assert len(found) == 2000 and usual in found and len(set(map(tuple, found))) > 1
+        assert abs(found.count(usual) / 2000 - one_by_one.count(usual) / 4000) < 0.06
+        assert abs(np.mean([*map(len, found)]) / np.mean([*map(len, one_by_one)]) - 1) < 0.05
+
+
 def plain_count(word, scores):
     """Best score and its tokens, over all segmentations of a short word."""
     best = [(0.0, 0)]
