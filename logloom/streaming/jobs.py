@@ -20,6 +20,7 @@ from logloom.session import new_work_dir, use_utc
 from logloom.sinks import fs
 from logloom.sinks.alerts import alert_payloads, deliver, http_sender
 from logloom.sinks.tables import batch_log_sink, latest_per_key, merge_by_key
+from logloom.sources.envelope import IDENTITY
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous, database, kpi_store, live_alarms
@@ -31,7 +32,7 @@ TRANS_TABLE_COLUMNS = [
     "partition", "offset", "trans_date", "trans_code", "trans_channel_id", "trans_start_datetime",
     "trans_end_datetime", "trans_cust_time", "trans_org_id", "trans_clerk", "trans_return_code",
     "trans_err_msg", "trans_tuexdo_name"]
-UPSERT_COLUMNS = ["partition", "offset", "trans_date", "trans_code", "trans_start_datetime",
+UPSERT_COLUMNS = [*IDENTITY, "trans_date", "trans_code", "trans_start_datetime",
                   "trans_end_datetime", "trans_cust_time", "trans_return_code", "trans_err_msg"]
 
 
@@ -92,12 +93,11 @@ def load_trans_log_to_database(spark: SparkSession, data_dir: str,
 
 
 def upsert_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge parsed transaction-topic rows into a table keyed by (partition, offset)."""
+    """Merge parsed transaction rows, untagged ones included, into a table keyed by message identity."""
     use_utc(spark)
     work = new_work_dir(spark, "upsert_trans_log")
-    rows = trans_records(log_messages(spark, data_dir), keep_topic=True) \
-        .where(F.col("topic") == TRANS_TOPIC).select(*UPSERT_COLUMNS, "timestamp")
-    table = merge_by_key(spark, f"{work}/table", rows, ["partition", "offset"], utc_date(F.col("timestamp")))
+    rows = trans_records(log_messages(spark, data_dir), keep_topic=True).select(*UPSERT_COLUMNS, "timestamp")
+    table = merge_by_key(spark, f"{work}/table", rows, IDENTITY, utc_date(F.col("timestamp")))
     return table.select(*UPSERT_COLUMNS)
 
 

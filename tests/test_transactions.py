@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from logloom.plans import transactions
+from logloom.streaming.jobs import upsert_trans_log
 from tests import models
 from tests.helpers import as_multiset, micros, spark_rows
 
@@ -72,3 +73,11 @@ def test_error_rows_payload_keeps_nulls(spark, case):
                                  "trans_err_msg"]
         assert payload["branch"] == r.branch
         assert payload["trans_date"] == r.trans_date.isoformat()
+
+
+def test_merged_transactions_are_all_parsed_ones(spark, case):
+    d, _ = case
+    merged = upsert_trans_log(spark, d)
+    assert merged.where("topic is null").count() > 0
+    cols = [c for c in merged.columns if c != "topic"]
+    assert as_multiset(spark_rows(merged, cols)) == as_multiset(spark_rows(transactions.parse_trans_lines(spark, d), cols))
