@@ -21,11 +21,16 @@ from logloom.sources.tables import read_table
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 #: Elements whose content is no page text at all.
 HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "select", "iframe", "svg",
-          "object", "math", "audio", "video", "canvas"}
+          "object", "audio", "video", "canvas"}
 #: Elements inside a line of text; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "sub", "sup", "time", "tt", "u", "var", "wbr",
+          # formulas
+          "math", "annotation", "annotation-xml", "maction", "menclose", "merror", "mfenced", "mfrac", "mi",
+          "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms",
+          "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder",
+          "munderover", "none", "semantics"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
         "track", "wbr"}
 #: Elements, and words in class, id and role, that mark what surrounds an article.
@@ -107,7 +112,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
             if depth is not None:
                 del open_tags[depth:]
             in_link = 0 if name == "a" else in_link
-        elif name in HIDDEN:
+        elif name in HIDDEN and not (name == "svg" and m[3].endswith("/")):
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name == "a":
