@@ -69,18 +69,42 @@ LABELLED_PAGES = (
     <p>+See <a href=/y>the list of all stations that we visited</a></p><section class="related"><h3>-Read
     next</h3><p>-A longer note on the same subject that appeared some weeks ago in this place</p></section>
     </article>""",
+    """<body><header><a href=/>-The Harbour Times</a></header><div class="content-sidebar-wrap"><div><h1>+Ferry
+    timetable changes</h1><p>+From the first of May the early ferry leaves at six and calls at both islands
+    before it turns back to the harbour.</p><p>+Dogs travel free.</p><p>+The late ferry keeps its time, but it
+    will wait for the last train when that is less than ten minutes behind.</p></div><div class="sidebar"><p>-Sign
+    up for our weekly letter about boats and tides</p></div></div><footer>-All rights reserved</footer>""",
+    """<body><form id="page"><div class="nav"><a href=/>-Start</a> <a href=/m>-Maps</a></div><h1>+Walking the
+    old wall</h1><p>+The wall runs for nine miles over the hills, and most of it can be walked in a day with good
+    shoes and an early start.</p><p>+Bring water.</p><p>+There is one inn on the way, and it closes in winter when
+    the road is under snow.</p><div class="footer">-Contact and imprint of the walking club</div></form>""",
+    """<body><main class="has-sidebar"><h1>+Honey</h1><p>+Bees fill a comb in about two weeks when the lime trees
+    are in flower and the nights stay warm.</p><p>+Leave them some.</p></main><div class="comments"><div><p>-We had no honey at all last year because it rained from the middle of May until the end of July.</p>
+    </div><article class="comment"><p>-Mine swarmed twice and I never found out where they went, so
+    now I keep the second box ready from April on.</p></article></div>""",
+    """<body><div class="comments"><p>-Thanks, I baked it twice this week and everybody at home liked it</p></div>""",
+    """<body><div><h1>+Lost cat</h1><p>+A grey cat was found near the station.</p></div><div class="comments"><p>-She
+    looks like the one that sits on our wall every morning and waits for the milk.</p><p>-Ours is grey too, but she
+    has been asleep on the sofa since noon.</p><p>-So sweet!</p><p>-Please ask at the bakery, they know every cat in
+    the street by its name.</p></div>""",
+    """<article><p>+The shop stays closed until Monday.</p></article>""",
+    """<p>+The reading room opens at nine and closes when the last reader has left.</p>""",
 )
 
 
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The page's text blocks and one row of features for each.
 
-    Features: words, link density, both of the block before and the block after, whether an
-    element around the block belongs to a page's frame, and whether one is an article.
+    Features: words, link density, both of the block before and the block after, the share of the page's words that the smallest
+    frame element around the block holds (2 without one), whether an article is around it, and
+    the words of that frame element against those beside them in no frame or an outer one.
+    A frame element that leaves no text outside is a wrapper, whatever its name.
     White space in a block is one space, and character references are decoded.
     """
     blocks, rows = [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, part of the frame, part of an article
+    open_tags: list[tuple[str, int, bool]] = []  # name, number of the frame element or 0, part of an article
+    held, own_words = [0], [0]  # words of the page, then of each frame element: all, and those in no inner one
+    above: list[list[int]] = [[]]  # the frame elements around each
     pieces: list[str] = []
     in_link = linked = at = 0
 
@@ -89,8 +113,12 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         words = html.unescape("".join(pieces)).split()
         if words:
             blocks.append(" ".join(words))
-            rows.append((len(words), min(1.0, linked / len(words)),
-                         any(t[1] for t in open_tags), any(t[2] for t in open_tags)))
+            frames = [t[1] for t in open_tags if t[1]]
+            for f in (0, *frames):
+                held[f] += len(words)
+            own_words[frames[-1] if frames else 0] += len(words)
+            rows.append((len(words), min(1.0, linked / len(words)), frames[-1] if frames else 0,
+                         any(t[2] for t in open_tags)))
         pieces.clear()
         linked = 0
 
@@ -121,14 +149,22 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
             marks = " ".join("".join(x) for x in MARKING.findall(m[3])).lower()
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()  # the end tag of these may be left out
-            framed = name in AROUND or name != "body" and bool(AROUND_WORDS.search(marks))
-            open_tags.append((name, framed, name in ARTICLE))
+            framed = name in AROUND or name not in ("body", "main") and bool(AROUND_WORDS.search(marks))
+            if framed:
+                held.append(0)
+                own_words.append(0)
+                above.append([t[1] for t in open_tags if t[1]])
+            open_tags.append((name, len(held) - 1 if framed else 0, name in ARTICLE))
     add(page[at:] if "<" not in page[at:] else page[at:page.index("<", at)])
     close_block()
     own = np.array(rows, np.float64).reshape(-1, 4)
+    frame = own[:, 2].astype(np.int64)
+    own[:, 2] = np.where(frame > 0, np.array(held)[frame] / max(1, held[0]), 2)
+    beside = [0] + [sum(own_words[a] for a in (0, *outer)) for outer in above[1:]]
+    alone = np.array([n / max(1, n + b) for n, b in zip(own_words, beside)])[frame]
     none = np.zeros((1, 2))
     return blocks, np.hstack([own[:, :2], np.vstack([none, own[:-1, :2]])[:len(own)],
-                              np.vstack([own[1:, :2], none])[:len(own)], own[:, 2:]])
+                              np.vstack([own[1:, :2], none])[:len(own)], own[:, 2:], alone[:, None]])
 
 
 def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple:
