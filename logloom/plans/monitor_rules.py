@@ -59,9 +59,6 @@ BRANCH_ERROR_RATE_RULE = MonitorRule(
             HAVING n_errors >= 2""",
     keys=("branch", "window_start"))
 
-DEFAULT_RULES = (ERROR_ROWS_RULE, BRANCH_ERROR_RATE_RULE)
-
-
 def register_log_table(t: DataFrame, name: str = LOG_TABLE) -> None:
     """Expose parsed transactions to SQL rules under ``name``."""
     t.createOrReplaceTempView(name)

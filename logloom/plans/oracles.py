@@ -15,6 +15,9 @@ import re
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
+#: Live jobs whose result equals that of a job on stored tables.
+SAME_RESULT = {"stream_trade_sequences": "detect_trade_sequences", "stream_device_sessions": "device_activity_sessions"}
+
 # One byte of a hex string spaced as "XY ", by range.
 _ASCII = "[0-7][0-9A-F] "
 _CONT = "[89AB][0-9A-F] "
@@ -71,4 +74,4 @@ def oracle_queries() -> dict[str, str]:
             if name.endswith(".sql"):
                 with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
                     out[name[:-4]] = expand(f.read())
-    return out
+    return out | {live: out[stored] for live, stored in SAME_RESULT.items() if stored in out}

@@ -1,5 +1,5 @@
 """Continuous jobs: raw landing, transaction loading, trade detection, window join,
-windowed and running error counts, and the SQL rule monitor.
+running error counts, and the rule monitor.
 
 Each function takes a streaming DataFrame and returns a started ``StreamingQuery`` (or
 the streaming DataFrame to start), so the same job runs from a broker topic in
@@ -32,6 +32,10 @@ from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
 from logloom.sinks.tables import batch_log_sink
 from logloom.sources.envelope import IDENTITY
 from logloom.streaming.sequences import detect_sequences_stream
+from logloom.streaming.windows import LiveWindows, WindowRule, alerts_of
+
+#: Number of the batch that holds what was open at the end of a stream; no real batch gets there.
+LAST_BATCH = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -132,9 +136,11 @@ def trade_rows_stream(messages: DataFrame, rule: ParseRule = TRADE_RULE) -> Data
 
 
 def detect_trades(messages: DataFrame, path: str, checkpoint: str,
-                  within_seconds: float = 90, delay: str = "10 minutes",
+                  within_seconds: int = 90, delay: str = "48 hours",
                   trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Emit each completed trade once, as soon as its last step is placed."""
+    """Emit each completed trade once, when no step within ``delay`` of the newest row can
+    change it any more. A line's date is guessed from its message's time, which can be half a
+    day before it or a day after it; the delay covers both."""
     matches = detect_sequences_stream(trade_rows_stream(messages), TRADE_STEPS, within_seconds,
                                       delay)
     writer = (matches.writeStream.format("parquet").outputMode("append")
@@ -231,20 +237,6 @@ def parsed_transactions(messages: DataFrame, rule: ParseRule = TRANS_RULE,
     return parsed.withColumn("trans_start_datetime", start).withWatermark("trans_start_datetime", delay)
 
 
-def branch_errors_per_window(messages: DataFrame, size: str = "1 minute",
-                             delay: str = "1 minute") -> DataFrame:
-    """Per branch and window of transaction start: transactions and failures, each window
-    emitted once the watermark has passed its end."""
-    t = parsed_transactions(messages, delay=delay)
-    acc = F.col("_accepted")
-    agg = (t.groupBy("branch", F.window("trans_start_datetime", size).alias("w"))
-           .agg(F.count(F.when(acc, 1)).alias("n_trans"),
-                F.count(F.when(acc & is_error(F.col("trans_return_code")), 1)).alias("n_errors")))
-    return agg.where((F.col("n_trans") > 0) & F.col("branch").isNotNull()).select(
-        "branch", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "n_trans", "n_errors")
-
-
 def running_branch_counts(messages: DataFrame) -> DataFrame:
     """Unwindowed running counts per branch (null branch is a group), updated every batch."""
     t = parsed_transactions(messages)
@@ -273,33 +265,67 @@ def register_log_stream(spark: SparkSession, messages: DataFrame, name: str = "t
     return view
 
 
-def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[MonitorRule],
+def run_monitor(spark: SparkSession, messages: DataFrame, rules: Sequence[MonitorRule | WindowRule],
                 checkpoint_root: str, sender: Sender | None = None, alerts_path: str | None = None,
-                trigger: Trigger = DRAIN) -> list[StreamingQuery]:
+                partitions: Sequence[tuple[str | None, int]] = (), trigger: Trigger = DRAIN) -> list[StreamingQuery]:
     """Run every rule on the parsed stream, delivering to the alert endpoint (``sender``) or
-    landing alerts in ``alerts_path``. All rules that judge single rows share one query, so
-    they scan and parse once; each aggregate keeps state of its own and is a query of its own."""
-    register_log_stream(spark, messages)
-    sinks = {rule.name: alert_sink(rule.name, sender, list(rule.keys) or None) if sender is not None
-             else alert_table_sink(rule.name, alerts_path, list(rule.keys) or None) for rule in rules}
+    landing alerts in ``alerts_path``.
+
+    Rules that judge single rows and window rules share one query, so they scan and parse
+    once; ``finish_monitor`` delivers the last windows of a stream that has ended. An
+    aggregate in SQL keeps state of its own and is a query of its own.
+    """
+    sinks = _alert_sinks(rules, sender, alerts_path)
+    windows = _live_windows(rules, checkpoint_root, partitions)
+    row_rules = [r for r in rules if isinstance(r, MonitorRule) and r.per_row]
+    aggregates = [r for r in rules if isinstance(r, MonitorRule) and not r.per_row]
+    if aggregates:
+        register_log_stream(spark, messages)
     queries = [_start_rule(spark, rule, sinks[rule.name], f"{checkpoint_root}/{rule.name}", trigger)
-               for rule in rules if not rule.per_row]
-    row_rules = [rule for rule in rules if rule.per_row]
+               for rule in aggregates]
 
     def judge(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
-        register_log_table(batch_df)
+        register_log_table(batch_df.where("_accepted"))
         for rule in row_rules:
             sinks[rule.name](run_rule(batch_df.sparkSession, rule), batch_id)
+        if windows.rules:
+            _send_windows(windows.add(batch_df, batch_id), windows.rules, sinks, batch_id)
         batch_df.unpersist()
 
-    if row_rules:
-        parsed = parsed_transactions(messages).where("_accepted")
-        queries.append(trigger.apply(parsed.writeStream.queryName("monitor_rows").foreachBatch(judge)
-                                     .option("checkpointLocation", f"{checkpoint_root}/rows")).start())
+    if row_rules or windows.rules:
+        queries.append(trigger.apply(parsed_transactions(messages).writeStream.queryName("monitor_rows")
+                                     .foreachBatch(judge).option("checkpointLocation", f"{checkpoint_root}/rows")).start())
     return queries
 
 
+def finish_monitor(spark: SparkSession, rules: Sequence[MonitorRule | WindowRule], checkpoint_root: str,
+                   sender: Sender | None = None, alerts_path: str | None = None) -> None:
+    """Deliver the windows that were still open when the stream ended."""
+    windows = _live_windows(rules, checkpoint_root, ())
+    rest = windows.rest(spark) if windows.rules else None
+    if rest is not None:
+        _send_windows(rest, windows.rules, _alert_sinks(rules, sender, alerts_path), LAST_BATCH)
+
+
+def _alert_sinks(rules, sender: Sender | None, alerts_path: str | None) -> dict[str, Callable[[DataFrame, int], None]]:
+    def keys(rule):
+        return [rule.group, "window_start"] if isinstance(rule, WindowRule) else list(rule.keys) or None
+    return {r.name: alert_sink(r.name, sender, keys(r)) if sender is not None
+            else alert_table_sink(r.name, alerts_path, keys(r)) for r in rules}
+
+
+def _live_windows(rules, checkpoint_root: str, partitions: Sequence[tuple[str | None, int]]) -> LiveWindows:
+    return LiveWindows(f"{checkpoint_root}/windows", [r for r in rules if isinstance(r, WindowRule)], partitions)
+
+
+def _send_windows(final: DataFrame, rules: Sequence[WindowRule], sinks: dict, batch_id: int) -> None:
+    alerts = alerts_of(final, rules)
+    for rule in rules:
+        rows = alerts.where(F.col("rule") == rule.name).drop("rule")
+        sinks[rule.name](rows.withColumnRenamed("group_value", rule.group), batch_id)
+
+
 def _start_rule(spark: SparkSession, rule: MonitorRule, sink, checkpoint: str,
                 trigger: Trigger) -> StreamingQuery:
     def start(mode: str) -> StreamingQuery:

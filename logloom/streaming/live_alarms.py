@@ -11,29 +11,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.time import floor_to_seconds
-from logloom.plans.common import SUCCESS_CODE
-from logloom.plans.monitor_rules import MonitorRule, checked, register_log_table, run_rule
-from logloom.sinks import fs
-from logloom.sinks.alerts import Sender, alert_payloads, deliver
+from logloom.plans.monitor_rules import MonitorRule, register_log_table, run_rule
+from logloom.sinks.alerts import Sender, alert_payloads
+from logloom.sinks.outbox import deliver_once
 from logloom.sinks.tables import batch_log_sink
-from logloom.streaming.continuous import DRAIN, Trigger, parsed_transactions
+from logloom.streaming.continuous import DRAIN, Trigger
+from logloom.streaming.windows import LiveWindows, WindowRule, last_before
+
+HOUR = 3600  # seconds
 
 
 @dataclass(frozen=True)
 class ListRule:
-    """Keys listed while ``where`` holds on their running ``counts`` (name to SQL aggregate
-    over the rows, a count or a sum). ``schema`` declares the entry's columns and types."""
+    """Keys listed while ``where`` holds on their running counts (see ``windows.COUNTS``)."""
 
     name: str
     key: str
-    counts: dict[str, str]
     where: str
-    schema: str
+    counts: tuple[str, ...] = ("n_trans", "n_errors")
+
+    def hourly(self) -> WindowRule:
+        """The counts per key and hour of message time that the list is made from."""
+        return WindowRule(self.name, self.key, HOUR, time="timestamp", keep_empty=True)
 
 
 SLOW_TRANSACTION = MonitorRule(
@@ -43,31 +47,20 @@ SLOW_TRANSACTION = MonitorRule(
     schema="batch_hour timestamp, branch string, topic string, partition int, offset bigint, "
            "trans_code string, trans_cust_time double")
 
-BRANCH_ALARM = ListRule(
-    name="branch_alarm", key="branch",
-    counts={"n_trans": "count(*)",
-            "n_errors": f"count_if(trans_return_code <> '{SUCCESS_CODE}' AND trans_return_code <> '')"},
-    where="n_trans >= 20 AND n_errors * 20 > n_trans",
-    schema="branch string, n_trans bigint, n_errors bigint")
+BRANCH_ALARM = ListRule("branch_alarm", "branch", "n_trans >= 20 AND n_errors * 20 > n_trans")
 
 
-def list_changes(rows: DataFrame, totals: DataFrame | None, rule: ListRule) -> tuple[DataFrame, DataFrame]:
-    """Changes of the rule's list caused by ``rows``, hour by hour, and the new totals.
+def list_changes(counted: DataFrame, totals: DataFrame | None, rule: ListRule) -> tuple[DataFrame, DataFrame]:
+    """Changes of the rule's list caused by complete hours, hour by hour, and the new totals.
 
-    ``totals`` holds every key's counts so far and the last hour it had rows in. Rows that
-    come later than that hour's end count for that hour, since its changes were sent already.
+    ``counted`` has the key, batch_hour and counts; ``totals`` the same with the sums so far
+    and the last hour that changed them.
     """
     key, names = rule.key, list(rule.counts)
-    counted = (rows.where(F.col(key).isNotNull()).groupBy(key, "batch_hour")
-               .agg(*[F.expr(sql).alias(n) for n, sql in rule.counts.items()]))
-    history = counted.withColumn("_new", F.lit(True))
+    history = counted.select(key, "batch_hour", *names, F.lit(True).alias("_new"))
     if totals is not None:
-        reached = totals.select(key, F.col("batch_hour").alias("_reached"))
-        counted = (counted.join(reached, key, "left")
-                   .groupBy(key, F.greatest("batch_hour", "_reached").alias("batch_hour"))
-                   .agg(*[F.sum(n).alias(n) for n in names]))
-        history = counted.withColumn("_new", F.lit(True)).unionByName(totals.withColumn("_new", F.lit(False)))
-    order = Window.partitionBy(key).orderBy("batch_hour", "_new")
+        history = history.unionByName(totals.withColumn("_new", F.lit(False)))
+    order = Window.partitionBy(key).orderBy("batch_hour")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = history.withColumns({n: F.sum(n).over(so_far) for n in names})
     listed = running.withColumn("_entry", F.when(F.expr(rule.where), F.struct(key, *names))) \
@@ -76,43 +69,65 @@ def list_changes(rows: DataFrame, totals: DataFrame | None, rule: ListRule) -> t
                      F.struct(F.lit(True).alias("is_add"), F.col("_entry").alias("entry")))
     changes = (listed.where(F.col("_new") & ~F.col("_old").eqNullSafe(F.col("_entry")))
                .select("batch_hour", F.explode(change).alias("_c")).where(F.col("_c.entry").isNotNull()))
-    checked(changes.select("_c.entry.*"), rule.name, rule.schema)
     new_totals = history.groupBy(key).agg(F.max("batch_hour").alias("batch_hour"),
                                           *[F.sum(n).alias(n) for n in names])
-    return changes.select("batch_hour", "_c.is_add", "_c.entry.*"), new_totals
+    return changes.select(F.lit(rule.name).alias("rule"), "batch_hour", "_c.is_add", "_c.entry.*"), new_totals
 
 
-def watch_transactions(messages: DataFrame, path: str, checkpoint: str,
-                       row_rules: Sequence[MonitorRule] = (SLOW_TRANSACTION,),
-                       list_rules: Sequence[ListRule] = (BRANCH_ALARM,), sender: Sender | None = None,
-                       trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Feed all rules from one parse of the landed messages and store each batch's alerts.
+@dataclass(frozen=True)
+class Alarms:
+    """Row and list rules on one parsed stream, with their state and alerts below ``path``.
 
-    Alerts go to ``<path>/alerts`` and then to ``sender``, keyed by their content so that
-    the receiver can drop repeats. A batch's totals go to ``<path>/<rule>``: a batch that is
-    run again starts from those of the batch before it and gives the same alerts.
+    A list changes by whole hours of message time. An hour waits until all partitions, those
+    in ``partitions`` included, have passed it, so changes don't depend on micro-batches.
     """
-    land = batch_log_sink(f"{path}/alerts")
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        rows = batch_df.withColumn("batch_hour", floor_to_seconds(F.col("timestamp"), 3600)).persist()
-        register_log_table(rows)
-        alerts = [run_rule(spark, r).withColumns({"rule": F.lit(r.name), "is_add": F.lit(True)})
-                  for r in row_rules]
-        for rule in list_rules:
-            folder = f"{path}/{rule.name}"
-            earlier = [int(d[9:]) for d in fs.child_dirs(spark, folder) if int(d[9:]) < batch_id]
-            totals = spark.read.parquet(f"{folder}/batch_id={max(earlier)}") if earlier else None
-            changes, new_totals = list_changes(rows, totals, rule)
-            batch_log_sink(folder)(new_totals, batch_id)
-            alerts.append(changes.withColumn("rule", F.lit(rule.name)))
-        land(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alerts), batch_id)
-        rows.unpersist()
+
+    path: str
+    row_rules: Sequence[MonitorRule] = (SLOW_TRANSACTION,)
+    list_rules: Sequence[ListRule] = (BRANCH_ALARM,)
+    partitions: Sequence[tuple[str | None, int]] = ()
+
+    def _hours(self) -> LiveWindows:
+        return LiveWindows(f"{self.path}/hours", [r.hourly() for r in self.list_rules], self.partitions, lateness=0)
+
+    def _changes(self, hours: DataFrame, batch_id: int | None) -> list[DataFrame]:
+        """List changes caused by complete hours; the new totals are stored for a batch."""
+        spark, alerts = hours.sparkSession, []
+        for rule in self.list_rules:
+            folder = f"{self.path}/totals/{rule.name}"
+            counted = hours.where(F.col("rule") == rule.name).select(
+                F.col("group_value").alias(rule.key), F.col("window_start").alias("batch_hour"), *rule.counts)
+            earlier = last_before(spark, folder, batch_id)
+            changes, totals = list_changes(counted, spark.read.parquet(earlier) if earlier else None, rule)
+            if batch_id is not None:
+                batch_log_sink(folder)(totals, batch_id)
+            alerts.append(changes)
+        return alerts
+
+    def watch(self, parsed: DataFrame, checkpoint: str, sender: Sender | None = None,
+              trigger: Trigger = DRAIN) -> StreamingQuery:
+        """Judge a stream of parsed messages; alerts go to ``<path>/alerts``, then to ``sender``."""
+        land, hours = batch_log_sink(f"{self.path}/alerts"), self._hours()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            rows = batch.withColumn("batch_hour", floor_to_seconds(F.col("timestamp"), HOUR)).persist()
+            register_log_table(rows.where("_accepted"))
+            alerts = [run_rule(spark, r).withColumns({"rule": F.lit(r.name), "is_add": F.lit(True)})
+                      for r in self.row_rules]
+            alerts += self._changes(hours.add(rows, batch_id), batch_id)
+            land(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alerts), batch_id)
+            rows.unpersist()
+            self.send(spark.read.parquet(f"{self.path}/alerts/batch_id={batch_id}"), sender)
+
+        return trigger.apply(parsed.writeStream.option("checkpointLocation", checkpoint)
+                             .foreachBatch(write)).start()
+
+    def send(self, alerts: DataFrame, sender: Sender | None) -> None:
         if sender is not None:
-            stored = spark.read.parquet(f"{path}/alerts/batch_id={batch_id}")
-            deliver(alert_payloads(stored, "alarms", batch_id), sender)
+            deliver_once(alert_payloads(alerts, "alarms", 0), sender, f"{self.path}/acknowledged")
 
-    parsed = parsed_transactions(messages).where("_accepted")
-    return trigger.apply(parsed.writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(write)).start()
+    def last_changes(self, spark: SparkSession) -> DataFrame | None:
+        """Changes by the hours that were still waiting when the stream ended."""
+        hours = self._hours().rest(spark)
+        return None if hours is None else reduce(DataFrame.unionByName, self._changes(hours, None))

@@ -1,120 +1,58 @@
-"""Continuous trade detection with per-device state.
-
-Rows arrive out of event-time order, within and across micro-batches. Each device keeps
-the marker rows it has not yet placed and the last four placed rows. A row is placed once
-the watermark has passed its event time (no earlier row can still arrive), in
-``(event_time, partition, offset)`` order, and a match is emitted when its fifth row is
-placed, so every match is emitted exactly once. Event-time timeouts flush idle devices;
-state and source offsets live in the query checkpoint, so a restart resumes without
-losing or repeating matches.
+"""Sequence matching and count-or-time windows on live streams.
+
+Rows arrive out of event-time order, within and across micro-batches. Sequence matching
+keeps each device's step rows in overlapping spans of time until the watermark has passed
+them, so a busy device is many small groups and no row is too late within the delay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-ROW_FIELDS = "t long, p int, o long, code int, content string"
-STATE_SCHEMA = f"pending array<struct<{ROW_FIELDS}>>, ctx array<struct<{ROW_FIELDS}>>"
-MATCH_SCHEMA = ("device string, start_partition int, start_offset bigint, start_time timestamp, "
-                "end_time timestamp, duration_ms bigint, start_content string")
-
-
-FIELDS = ("t", "p", "o", "code", "content")
-
-
-def _rows(values) -> list[tuple]:
-    out = []
-    for r in values if values is not None else []:
-        out.append(tuple(r[f] for f in FIELDS) if isinstance(r, dict) else tuple(r))
-    return out
+SPAN_SECONDS = 600
 
 
-def _stored(rows: list[tuple]) -> list[dict]:
-    return [dict(zip(FIELDS, r)) for r in rows]
-
-
-def sequence_matcher(codes: Sequence[int], within_us: int):
-    """The per-device state function of :func:`detect_sequences_stream`."""
-    codes = list(codes)
-    need = len(codes)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.exists:
-            pending_raw, ctx_raw = state.get
-            pending, ctx = _rows(pending_raw), _rows(ctx_raw)
-        else:
-            pending, ctx = [], []
-        last_placed = (ctx[-1][0], ctx[-1][1], ctx[-1][2]) if ctx else None
-        seen = {(r[1], r[2]) for r in pending} | {(r[1], r[2]) for r in ctx}
-        for pdf in batches:
-            if pdf.empty or "ok" not in pdf.columns:
-                continue  # a timeout call carries no rows
-            pdf = pdf[pdf["ok"].astype(bool)]
-            for t, p, o, code, content in zip(pdf["t"], pdf["p"], pdf["o"], pdf["code"],
-                                               pdf["content"]):
-                row = (int(t), int(p), int(o), int(code), content)
-                if (row[1], row[2]) in seen:
-                    continue
-                if last_placed is not None and row[:3] <= last_placed:
-                    continue  # older than rows already placed: it can no longer be matched
-                seen.add((row[1], row[2]))
-                pending.append(row)
-
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda r: (r[0], r[1], r[2]))
-        ready = [r for r in pending if r[0] < watermark_us]
-        pending = [r for r in pending if r[0] >= watermark_us]
-        out = []
-        for row in ready:
-            window = ctx + [row]
-            if len(window) == need and [r[3] for r in window] == codes and \
-                    window[-1][0] - window[0][0] < within_us:
-                first, last = window[0], window[-1]
-                out.append((device, first[1], first[2], first[0], last[0],
-                            (last[0] - first[0]) // 1000, first[4]))
-            ctx = window[-(need - 1):]
-
-        expired = not ctx or ctx[0][0] + within_us < watermark_us
-        if not pending and expired:
-            state.remove()
-        else:
-            state.update((_stored(pending), _stored(ctx)))
-            wake_us = pending[0][0] if pending else ctx[0][0] + within_us
-            state.setTimeoutTimestamp(max(wake_us // 1000, state.getCurrentWatermarkMs()))
-        if out:
-            df = pd.DataFrame(out, columns=["device", "start_partition", "start_offset", "t0",
-                                            "t1", "duration_ms", "start_content"])
-            df["start_time"] = pd.to_datetime(df.pop("t0"), unit="us", utc=True)
-            df["end_time"] = pd.to_datetime(df.pop("t1"), unit="us", utc=True)
-            yield df[["device", "start_partition", "start_offset", "start_time", "end_time",
-                      "duration_ms", "start_content"]]
-
-    return step
-
-
-def detect_sequences_stream(rows: DataFrame, codes: Sequence[int], within_seconds: float,
-                            delay: str = "10 minutes") -> DataFrame:
+def detect_sequences_stream(rows: DataFrame, codes: Sequence[int], within_seconds: int,
+                            delay: str = "48 hours") -> DataFrame:
     """Streaming matches of ``codes`` on consecutive ``ok`` rows of each device.
 
     ``rows`` needs: device, event_time, partition, offset, rowNum, logContent and a boolean
-    ``ok`` telling which rows take part (accepted marker lines). Other rows are ignored.
+    ``ok`` telling which rows take part (accepted marker lines). Others only
+    move the watermark.
+
+    A span reaches ``within_seconds`` into the next one, so it holds every match that starts
+    in it. Its rows are matched once, when the watermark, ``delay`` behind the newest row,
+    has passed it: each match is emitted exactly once, whatever order its rows came in.
+    Redelivered copies of a row are equal and count once.
     """
-    prepared = rows.select(
-        "device", "event_time",
-        F.unix_micros("event_time").alias("t"), F.col("partition").alias("p"),
-        F.col("offset").alias("o"), F.col("rowNum").alias("code"),
-        F.col("logContent").alias("content"), F.coalesce("ok", F.lit(False)).alias("ok"))
-    return (prepared.withWatermark("event_time", delay)
-            .groupBy("device")
-            .applyInPandasWithState(sequence_matcher(codes, int(within_seconds * 1_000_000)),
-                                    MATCH_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    # other rows are nulls, which the set leaves out: a filter would parse every line twice
+    step = F.when(F.col("ok"), F.struct(
+        F.unix_micros("event_time").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"),
+        F.col("rowNum").alias("code"), F.when(F.col("rowNum") == codes[0], F.col("logContent")).alias("content")))
+    span = F.window("event_time", f"{SPAN_SECONDS + within_seconds} seconds", f"{SPAN_SECONDS} seconds")
+    spans = (rows.withWatermark("event_time", delay).groupBy("device", span.alias("span"))
+             .agg(F.array_sort(F.collect_set(step)).alias("steps")))
+    span_end = F.unix_micros("span.start") + SPAN_SECONDS * 1_000_000
+
+    def match(first, i):
+        last = F.get("steps", i + len(codes) - 1)
+        fits = reduce(and_, [F.get("steps", i + k)["code"] == code for k, code in enumerate(codes)])
+        fits &= (last["t"] - first["t"] < within_seconds * 1_000_000) & (first["t"] < span_end)
+        return F.when(fits, F.struct(first.alias("first"), last["t"].alias("end")))
+
+    found = spans.select("device", F.explode(F.array_compact(F.transform("steps", match))).alias("m"))
+    return found.select(
+        "device", F.col("m.first.p").alias("start_partition"), F.col("m.first.o").alias("start_offset"),
+        F.timestamp_micros("m.first.t").alias("start_time"), F.timestamp_micros("m.end").alias("end_time"),
+        F.floor((F.col("m.end") - F.col("m.first.t")) / 1000).cast("bigint").alias("duration_ms"),
+        F.col("m.first.content").alias("start_content"))
 
 
 WINDOW_STATE = "t0 long, first_seq long, n long, total long"
