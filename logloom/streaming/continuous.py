@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logloom.functions.text import utf8_text
-from logloom.functions.time import utc_date
 from logloom.operators.parsing import (
     TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
 )
@@ -27,8 +26,8 @@ from logloom.plans.common import TRADE_STEPS, TRADE_TOPIC, is_error, is_marker,
 from logloom.plans.monitor_rules import MonitorRule, register_log_table, run_rule
 from logloom.operators.joins import lookup_join
 from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
-from logloom.sinks import fs
 from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
+from logloom.sinks.raw_table import RawTable
 from logloom.sinks.tables import batch_log_sink
 from logloom.sources.envelope import IDENTITY
 from logloom.streaming.sequences import detect_sequences_stream
@@ -57,39 +56,15 @@ DRAIN = Trigger()
 
 def land_raw_messages(messages: DataFrame, path: str, checkpoint: str,
                       trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Land every message once, unchanged, in Parquet by micro-batch, topic and UTC day.
-
-    Redelivered copies are identical, so they share topic and day: each batch is compared
-    with what earlier batches landed for its days. No message is too late, however unevenly
-    the partitions of a topic are drained.
-    """
-    land = batch_log_sink(path, partition_by=("topic", "ingest_date"))
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        fresh = batch_df.dropDuplicates(IDENTITY).withColumn("ingest_date", utc_date(F.col("timestamp")))
-        earlier = [d for d in fs.child_dirs(spark, path) if d.startswith("batch_id=") and int(d[9:]) < batch_id]
-        if earlier:
-            days = [r[0] for r in batch_df.select(utc_date(F.col("timestamp"))).distinct().collect()]
-            landed = (spark.read.option("basePath", path).schema(fresh.schema)
-                      .parquet(*[f"{path}/{d}" for d in earlier])
-                      .where(F.col("ingest_date").isin(days)).select(*IDENTITY))
-            same = (fresh["partition"] == landed["partition"]) & (fresh["offset"] == landed["offset"]) \
-                & fresh["topic"].eqNullSafe(landed["topic"])
-            fresh = fresh.join(landed, same, "left_anti")
-        land(fresh, batch_id)
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    """Land every message once, unchanged, in the raw table at ``path``; none is too late."""
+    table = RawTable(messages.sparkSession, path, messages.schema)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.add)
     return trigger.apply(writer).start()
 
 
 def landed_messages(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table that ``land_raw_messages`` writes, as a stream that holds each message once.
-
-    ``schema`` is that of the landed messages. Jobs that count or load read this stream, so
-    they need no deduplication of their own and no bound on lateness.
-    """
-    return spark.readStream.schema(schema).parquet(path).select(schema.names)
+    """The raw table at ``path`` as a stream that holds each message once."""
+    return RawTable(spark, path, schema).stream()
 
 
 def trans_load_rows(messages: DataFrame, rule: ParseRule = TRANS_RULE) -> DataFrame:

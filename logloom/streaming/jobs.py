@@ -20,13 +20,14 @@ from logloom.session import new_work_dir, use_utc
 from logloom.sinks import fs
 from logloom.sinks.alerts import Sender, alert_payloads, http_sender
 from logloom.sinks.outbox import deliver_once
+from logloom.sinks.raw_table import RawTable
 from logloom.sinks.tables import batch_log_sink, latest_per_key, merge_by_key
 from logloom.sources.envelope import IDENTITY
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous, database, kpi_store, live_alarms
 from logloom.streaming.replay import drain, run_to_end
-from logloom.streaming.sources import table_stream
+from logloom.streaming.sources import MESSAGE_SCHEMA, table_stream
 from logloom.streaming.windows import (
     AGGREGATE_RULES, LiveWindows, WindowRule, alerts_of, send_windows, watch_windows,
 )
@@ -57,7 +58,22 @@ def ingest_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest_raw_messages")
     drain(continuous.land_raw_messages(table_stream(spark, data_dir, "log_messages"),
                                        f"{work}/raw", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/raw").select(*RAW_COLUMNS)
+    return RawTable(spark, f"{work}/raw", MESSAGE_SCHEMA).read().select(*RAW_COLUMNS)
+
+
+def compact_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the landed message table; per topic and day, what it holds and in how many files."""
+    use_utc(spark)
+    work = new_work_dir(spark, "compact_raw_messages")
+    drain(continuous.land_raw_messages(table_stream(spark, data_dir, "log_messages", max_files_per_trigger=1),
+                                       f"{work}/raw", f"{work}/checkpoint"))
+    table = RawTable(spark, f"{work}/raw", MESSAGE_SCHEMA)
+    table.compact()
+    return table.read().withColumn("file", F.input_file_name()).groupBy("topic", "ingest_date").agg(
+        F.count("*").alias("n_messages"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("value_bytes"),
+        F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+        F.count_distinct("file").alias("n_files"))
 
 
 def load_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.time import floor_to_seconds
 from logloom.plans.monitor_rules import MonitorRule, register_log_table, run_rule
+from logloom.sinks import fs
 from logloom.sinks.alerts import Sender, alert_payloads
 from logloom.sinks.outbox import deliver_once
 from logloom.sinks.tables import batch_log_sink
 from logloom.streaming.continuous import DRAIN, Trigger
-from logloom.streaming.windows import LiveWindows, WindowRule, last_before
+from logloom.streaming.windows import LiveWindows, WindowRule
 
 HOUR = 3600  # seconds
 
@@ -97,7 +98,7 @@ class Alarms:
             folder = f"{self.path}/totals/{rule.name}"
             counted = hours.where(F.col("rule") == rule.name).select(
                 F.col("group_value").alias(rule.key), F.col("window_start").alias("batch_hour"), *rule.counts)
-            earlier = last_before(spark, folder, batch_id)
+            earlier = fs.last_batch(spark, folder, batch_id)
             changes, totals = list_changes(counted, spark.read.parquet(earlier) if earlier else None, rule)
             if batch_id is not None:
                 batch_log_sink(folder)(totals, batch_id)

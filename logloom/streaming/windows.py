@@ -58,17 +58,6 @@ AGGREGATE_RULES = (
 )
 
 
-def last_before(spark: SparkSession, path: str, batch_id: int | None) -> str | None:
-    """The newest folder committed below ``path`` before ``batch_id``; None if there is none."""
-    if batch_id is not None and fs.exists(spark, f"{path}/batch_id={batch_id - 1}/_SUCCESS"):
-        return f"{path}/batch_id={batch_id - 1}"
-    ids = sorted((int(d[9:]) for d in fs.child_dirs(spark, path) if d.startswith("batch_id=")), reverse=True)
-    for i in ids:
-        if (batch_id is None or i < batch_id) and fs.exists(spark, f"{path}/batch_id={i}/_SUCCESS"):
-            return f"{path}/batch_id={i}"
-    return None
-
-
 def window_counts(rows: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
     """Counts of ``rows`` for all rules from one pass: a row enters one window of each rule."""
     entries = []
@@ -104,7 +93,7 @@ class LiveWindows:
         None while one of them has not delivered anything."""
         spark, path = batch.sparkSession, f"{self.path}/progress"
         seen = batch.groupBy("topic", "partition").agg(F.max("timestamp").alias("reached"))
-        earlier = last_before(spark, path, batch_id)
+        earlier = fs.last_batch(spark, path, batch_id)
         if earlier:
             seen = seen.unionByName(spark.read.schema(seen.schema).parquet(earlier)) \
                 .groupBy("topic", "partition").agg(F.max("reached").alias("reached"))
@@ -124,7 +113,7 @@ class LiveWindows:
         spark, path = batch.sparkSession, f"{self.path}/open"
         passed = self._passed(batch, batch_id)
         counts = window_counts(batch.where("_accepted"), self.rules)
-        earlier = last_before(spark, path, batch_id)
+        earlier = fs.last_batch(spark, path, batch_id)
         if earlier:
             counts = counts.unionByName(self._read(spark, earlier, counts, final=False)) \
                 .groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in COUNTS])
@@ -140,7 +129,7 @@ class LiveWindows:
 
     def rest(self, spark: SparkSession) -> DataFrame | None:
         """Windows that are still open: final too, once the stream has ended."""
-        folder = last_before(spark, f"{self.path}/open", None)
+        folder = fs.last_batch(spark, f"{self.path}/open")
         return spark.read.parquet(folder).where("NOT final").drop("final") if folder else None
 
 
