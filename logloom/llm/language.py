@@ -8,11 +8,11 @@ windows' log-probabilities.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from logloom.sources.tables import read_table
 UNKNOWN = "und"
 WINDOW = 192  # bytes
 EMBED, FILTERS, WIDTHS = 8, 24, (2, 3, 4, 5)
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
