@@ -80,28 +80,23 @@ def test_calm_series_have_features_but_no_alerts(spark, scratch):
                       ["kpi_id", "n", "wma_5", "mean_change"]) == [("calm", 60, 1.0, None), ("calm", 10, 1.0, 0.0)]
 
 
-def alarm_rows(spark, rows):
-    """Made-up transactions: hour, branch and return code."""
-    start = dt.datetime(2026, 1, 1, tzinfo=UTC)
-    return spark.createDataFrame([(start + dt.timedelta(hours=h), b, c) for h, b, c in rows],
-                                 "batch_hour timestamp, branch string, trans_return_code string")
-
-
 def test_list_rule_sends_every_change(spark):
-    first = [(0, "a", "000000")] * 18 + [(0, "a", "900001")] * 2 + [(0, None, "900001")] * 30
-    then = [(1, "a", "")] * 20 + [(0, "b", "900001")] * 20 + [(0, "a", None)]
-    changes, totals = live_alarms.list_changes(alarm_rows(spark, first), None, live_alarms.BRANCH_ALARM)
+    def hours(*rows):
+        """Made-up counts: hour, branch, transactions and failures."""
+        return spark.createDataFrame([(dt.datetime(2026, 1, 1, h, tzinfo=UTC), *r) for h, *r in rows],
+                                     "batch_hour timestamp, branch string, n_trans long, n_errors long")
     cols = ["branch", "is_add", "n_trans", "n_errors"]
-    assert spark_rows(changes, cols) == [("a", True, 20, 2)]
-    changes, totals = live_alarms.list_changes(alarm_rows(spark, then), totals, live_alarms.BRANCH_ALARM)
-    # the late row of branch a (hour 0) is counted before hour 1, which takes it off the list
+    changes, totals = live_alarms.list_changes(hours((0, "a", 20, 2), (0, "", 30, 30)), None, live_alarms.BRANCH_ALARM)
+    assert sorted(spark_rows(changes, cols)) == [("", True, 30, 30), ("a", True, 20, 2)]
+    changes, totals = live_alarms.list_changes(
+        hours((1, "a", 1, 0), (2, "a", 20, 0), (1, "b", 20, 20)), totals, live_alarms.BRANCH_ALARM)
     assert sorted(spark_rows(changes, cols)) == [
         ("a", False, 20, 2), ("a", False, 21, 2), ("a", True, 21, 2), ("b", True, 20, 20)]
-    assert sorted(spark_rows(totals, ["branch", "n_trans", "n_errors"])) == [("a", 41, 2), ("b", 20, 20)]
+    assert sorted(spark_rows(totals, ["branch", "n_trans", "n_errors"])) == [("", 30, 30), ("a", 41, 2), ("b", 20, 20)]
 
 
 def test_rule_result_must_have_its_declared_schema(spark):
-    register_log_table(alarm_rows(spark, [(0, "a", "1")]))
+    register_log_table(spark.createDataFrame([("a",)], "branch string"))
     rule = MonitorRule("r", "SELECT branch FROM trans_log", schema="branch string")
     assert run_rule(spark, rule).count() == 1
     with pytest.raises(ValueError, match="declares"):

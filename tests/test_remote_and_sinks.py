@@ -2,11 +2,13 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators.remote import remote_lookup
 from logloom.plans import feeds, trades
-from logloom.sinks.alerts import alert_payloads, deliver
+from logloom.sinks.alerts import alert_payloads, deliver, http_sender
+from logloom.sinks.outbox import DeliveryError, deliver_once
 from logloom.sinks.tables import write_partitioned
 from tests.helpers import as_multiset, spark_rows
 
@@ -30,8 +32,6 @@ def test_remote_lookup_matches_join(spark, small_dir):
 
 def test_remote_lookup_that_hangs_fails_in_time(spark):
     import time
-
-    import pytest
     started = time.time()
     with pytest.raises(Exception, match="TimeoutError"):
         remote_lookup(spark.createDataFrame([(1,)], "id long"), "id", lambda: lambda keys: time.sleep(30),
@@ -61,6 +61,55 @@ def test_alerts_delivered_once_per_key(spark, small_dir, scratch):
     assert all(a["rule"] == "error_rows" for a in sent)
 
 
+def sent_keys(folder):
+    return [json.loads(line)["key"] for name in sorted(os.listdir(folder))
+            for line in open(os.path.join(folder, name), encoding="utf-8")]
+
+
+def test_only_unacknowledged_alerts_are_sent_again(spark, scratch):
+    """Made-up alerts; the endpoint refuses some batches until a file is gone."""
+    alerts = spark.range(40).selectExpr("'r' AS rule", "cast(id AS string) AS key", "'{}' AS payload").repartition(4)
+    accept, refusing = file_sender(f"{scratch}/sent"), f"{scratch}/refusing"
+    open(refusing, "w").close()
+
+    def sender(batch):
+        if os.path.exists(refusing) and any(int(a["key"]) % 8 == 0 for a in batch):
+            raise ConnectionError("refused")
+        accept(batch)
+    with pytest.raises(DeliveryError, match="refused"):
+        deliver_once(alerts, sender, f"{scratch}/acknowledged", batch_size=2)
+    first = sent_keys(f"{scratch}/sent")
+    assert 0 < len(first) < 40
+    os.remove(refusing)
+    deliver_once(alerts, sender, f"{scratch}/acknowledged", batch_size=2)
+    deliver_once(alerts, sender, f"{scratch}/acknowledged", batch_size=2)
+    assert sorted(map(int, sent_keys(f"{scratch}/sent"))) == list(range(40))
+
+
+def test_http_sender_posts_json_and_checks_the_answer(monkeypatch):
+    requests = []
+
+    class Answer:
+        status = 204
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            return False
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: requests.append((request, timeout)) or Answer())
+    batch = [{"rule": "r", "key": "r:1", "payload": {"text": "é"}}]
+    send = http_sender("http://alerts.example/in", timeout=3, headers={"X-Team": "ops"})
+    send(batch)
+    request, timeout = requests[0]
+    assert (request.get_method(), request.full_url, timeout) == ("POST", "http://alerts.example/in", 3)
+    assert json.loads(request.data) == batch and request.get_header("X-team") == "ops"
+    Answer.status = 302
+    with pytest.raises(RuntimeError, match="302"):
+        send(batch)
+
+
 def test_routes_written_per_folder(spark, small_dir, scratch):
     routed = trades.routed_trade_lines(spark, small_dir)
     write_partitioned(routed, f"{scratch}/routes", ["route"])

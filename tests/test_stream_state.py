@@ -1,90 +1,41 @@
-"""The per-device trade state function driven directly, batch by batch, on generated rows
-that arrive out of order; the watermark trails the newest event time."""
+"""Sequence matching over spans of time, on generated rows, against a plain search."""
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import datetime as dt
+import random
 
-from logloom.streaming.sequences import sequence_matcher
+from pyspark.sql import functions as F
 
-STEPS = [234, 190, 406, 204, 423]
-WITHIN_US = 90_000_000
-
-
-class FakeState:
-    """Just enough of Spark's group state for the function under test."""
-
-    def __init__(self):
-        self.value, self.watermark_ms, self.timeout = None, 0, None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    @property
-    def hasTimedOut(self):
-        return False
-
-    def update(self, v):
-        self.value = v
-
-    def remove(self):
-        self.value = None
+from logloom.streaming.sequences import SPAN_SECONDS, detect_sequences_stream
 
-    def getCurrentWatermarkMs(self):
-        return self.watermark_ms
-
-    def setTimeoutTimestamp(self, ms):
-        assert ms >= self.watermark_ms
-        self.timeout = ms
-
-
-def model(rows):
-    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
-    out = set()
-    for i in range(len(ordered) - 4):
-        w = ordered[i:i + 5]
-        if [r[3] for r in w] == STEPS and w[-1][0] - w[0][0] < WITHIN_US:
-            out.add((w[0][1], w[0][2]))
-    return out
-
-
-rows_strategy = st.lists(st.tuples(st.integers(0, 600), st.sampled_from(STEPS)), min_size=1,
-                         max_size=40)
-
-
-@settings(max_examples=200, deadline=None)
-@given(rows_strategy, st.integers(1, 6), st.integers(0, 2), st.sampled_from([600, 10]))
-def test_state_function_equals_batch_when_nothing_is_late(rows, n_batches, jitter, delay_s):
-    # event times in seconds; rows arrive roughly in time order but shuffled within a batch
-    data = [(secs * 1_000_000, 0, i, code, f"c{i}") for i, (secs, code) in enumerate(sorted(rows))]
-    batches = [data[i::n_batches] if jitter == 2 else data[i * len(data) // n_batches:
-                                                           (i + 1) * len(data) // n_batches]
-               for i in range(n_batches)]
-    step = sequence_matcher(STEPS, WITHIN_US)
-    state, emitted, seen_max = FakeState(), [], None
-    for batch in batches:
-        pdf = pd.DataFrame(batch, columns=["t", "p", "o", "code", "content"]).assign(ok=True)
-        pdf = pdf.sample(frac=1, random_state=jitter) if len(pdf) else pdf
-        for out in step(("d",), iter([pdf]), state):
-            emitted += [(r.start_partition, r.start_offset) for r in out.itertuples()]
-        if batch:
-            seen_max = max([seen_max or 0] + [r[0] for r in batch])
-            state.watermark_ms = max(state.watermark_ms, (seen_max - delay_s * 1_000_000) // 1000)
-    # end of input: the watermark passes everything
-    state.watermark_ms = 10 ** 15
-    for out in step(("d",), iter([]), state):
-        emitted += [(r.start_partition, r.start_offset) for r in out.itertuples()]
-    # round-robin batches with a short delay deliver rows behind the watermark: those are
-    # dropped, so only a subset of the matches can appear
-    placed_late = jitter == 2 and n_batches > 1 and delay_s < 600
-    want = model(data)
-    assert len(emitted) == len(set(emitted))
-    if placed_late:
-        assert set(emitted) <= want
-    else:
-        assert set(emitted) == want
+STEPS = [234, 190, 406, 204, 423]
+WITHIN = 90
+START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def test_spans_find_the_matches_of_a_plain_search(spark):
+    rng = random.Random(4)
+    rows, want = [], set()
+    for device in range(300):
+        # steps around the borders of spans, some repeated, missing, swapped or too slow
+        at, own = rng.choice([0, SPAN_SECONDS - 100, SPAN_SECONDS - 5, 3 * SPAN_SECONDS - 60]), []
+        for _ in range(rng.randint(1, 4)):
+            steps = STEPS[:]
+            if rng.random() < 0.3:
+                steps[rng.randrange(5)] = rng.choice(STEPS)
+            for code in steps:
+                at += rng.choice([0, 1, 5, 22, 23])
+                own.append((at, len(own), code))
+        ordered = sorted(own)
+        for i in range(len(ordered) - 4):
+            part = ordered[i:i + 5]
+            if [c for _, _, c in part] == STEPS and part[-1][0] - part[0][0] < WITHIN:
+                want.add((str(device), part[0][1], (part[-1][0] - part[0][0]) * 1000, f"c{part[0][1]}"))
+        rows += [(str(device), START + dt.timedelta(seconds=t), 0, o, code, f"c{o}", True) for t, o, code in own]
+        rows.append((str(device), START + dt.timedelta(seconds=own[0][0]), 1, 0, 190, "noise", False))
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows + rows[:100], "device string, event_time timestamp, partition int, offset long, "
+                                                     "rowNum int, logContent string, ok boolean")
+    found = detect_sequences_stream(table, STEPS, WITHIN)
+    got = [tuple(r) for r in found.select("device", "start_offset", "duration_ms", "start_content").collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 100
+    assert found.where(F.col("start_time") + F.expr("INTERVAL 1 MILLISECOND") * F.col("duration_ms") != F.col("end_time")).count() == 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from logloom.plans import messages as batch_messages
 from logloom.plans import trades, transactions
-from logloom.plans.common import TRANS_TOPIC, is_error, trade_table, trans_records
+from logloom.plans.common import TRANS_TOPIC, trans_records
+from logloom.sinks.raw_table import RawTable
 from logloom.sinks.tables import merge_by_key, read_merged
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous
@@ -59,22 +60,13 @@ def run_in_two_parts(spark, root, start, scratch):
         assert q.exception() is None
 
 
-def test_stream_trades_match_batch_after_restart(spark, small_dir, replay, scratch):
+def test_stream_trades_equal_batch_after_restarts(spark, small_dir, replay, scratch):
     run_in_two_parts(spark, replay, continuous.detect_trades, scratch)
-    got = spark.read.parquet(f"{scratch}/out").where(F.col("device") != "end-of-input")
+    got = spark.read.parquet(f"{scratch}/out")
     cols = ["device", "start_partition", "start_offset", "start_time", "end_time", "duration_ms",
             "start_content"]
-    got_rows = spark_rows(got, cols)
-    assert len(got_rows) == len({(r[1], r[2]) for r in got_rows}), "a match was emitted twice"
     want = spark_rows(trades.detect_trade_sequences(spark, small_dir), cols)
-    got_set, want_set = as_multiset(got_rows), as_multiset(want)
-    assert set(got_set) <= set(want_set)
-    # A step produced long after its line time reaches the stream after the watermark has
-    # passed it and is dropped as late; only matches holding such a step may be missing.
-    late = trades.markers(trade_table(spark, small_dir)).where(
-        F.unix_micros("timestamp") - F.unix_micros("event_time") > 10 * 60 * 1_000_000).count()
-    assert len(set(want_set) - set(got_set)) <= late
-    assert len(got_set) > 0.99 * len(want_set)
+    assert as_multiset(spark_rows(got, cols)) == as_multiset(want)
 
 
 def land_and(job):
@@ -101,7 +93,7 @@ def test_partition_far_behind_loses_nothing(spark, scratch):
         q = land_and(continuous.load_transactions)(stream, f"{scratch}/out", f"{scratch}/ckpt")
         q.awaitTermination()
         assert q.exception() is None
-    assert spark.read.parquet(f"{scratch}/out-raw").count() == 30
+    assert RawTable(spark, f"{scratch}/out-raw", MESSAGE_SCHEMA).read().count() == 30
     loaded = spark.read.parquet(f"{scratch}/out")
     assert loaded.count() == loaded.select("topic", "partition", "offset").distinct().count() == 30
 
@@ -125,7 +117,7 @@ def test_stream_load_matches_batch_after_restart(spark, small_dir, replay, scrat
 
 def test_stream_landing_keeps_each_message_once(spark, small_dir, replay, scratch):
     run_in_two_parts(spark, replay, continuous.land_raw_messages, scratch)
-    landed = spark.read.parquet(f"{scratch}/out").where("partition >= 0")
+    landed = RawTable(spark, f"{scratch}/out", MESSAGE_SCHEMA).read().where("partition >= 0")
     want = batch_messages.dedupe_messages(spark, small_dir)
     cols = ["topic", "partition", "offset", "timestamp"]
     assert as_multiset(spark_rows(landed, cols)) == as_multiset(spark_rows(want, cols))
@@ -162,19 +154,6 @@ def test_stream_sessions_match_batch(spark, small_dir, replay, scratch):
     assert as_multiset(spark_rows(got, cols)) == as_multiset(want)
 
 
-def test_stream_error_windows_equal_batch_counts(spark, small_dir, replay, scratch):
-    stream = stream_of(spark, replay, N_FILES + 1)
-    q = land_and(lambda m, out, ckpt: continuous.write_append(
-        continuous.branch_errors_per_window(m), out, ckpt))(stream, f"{scratch}/out", f"{scratch}/ckpt")
-    q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
-    t = transactions.trans_table(spark, small_dir).where(F.col("branch").isNotNull())
-    want = t.groupBy("branch", F.window("trans_start_datetime", "1 minute").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_trans"), F.count(F.when(is_error(F.col("trans_return_code")), 1)).alias("n_errors"))
-    cols = ["branch", "window_start", "n_trans", "n_errors"]
-    assert as_multiset(spark_rows(got, cols)) == as_multiset(spark_rows(want, cols))
-
-
 def test_stream_join_drops_rows_of_closed_windows(spark, scratch):
     """Made-up feed lines, one file per micro-batch; window 5 s, watermark delay 5 s.
     Lines dated a day after their arrival close no window."""
@@ -215,10 +194,10 @@ def test_monitor_rules_deliver_batch_results(spark, small_dir):
     want = transactions.monitor_error_rows(spark, small_dir)
     assert sorted((r["partition"], r["offset"]) for r in rows) == \
         sorted((r.partition, r.offset) for r in want.collect())
-    windows = {(json.loads(a.payload)["branch"], json.loads(a.payload)["n_errors"])
-               for a in alerts if a.rule == "branch_error_rate"}
-    batch = {(r.branch, r.n_errors) for r in transactions.monitor_branch_error_rate(spark, small_dir).collect()}
-    assert windows and windows <= batch
+    windows = sorted((json.loads(a.payload)["branch"], json.loads(a.payload)["n_errors"])
+                     for a in alerts if a.rule == "branch_errors")
+    batch = transactions.monitor_branch_error_rate(spark, small_dir).where("branch <> ''")
+    assert windows == sorted((r.branch, r.n_errors) for r in batch.collect())
     keys = [a.key for a in alerts]
     assert len(keys) == len(set(keys))
 
