@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -103,40 +104,51 @@ def point_features(series: DataFrame) -> DataFrame:
     return out.withColumn("abs_r5", F.abs("r5")).withColumn("abs_r60", F.abs("r60"))
 
 
-def fit_and_score(features: DataFrame, score_from: dt.datetime, seed: int = 11,
-                  max_iter: int = 40) -> DataFrame:
-    """Fit on labelled points before ``score_from``; score every point from then on.
+@dataclass(frozen=True)
+class PointModel:
+    """A fitted classifier of points, and the score from which a point counts as anomalous."""
+
+    model: PipelineModel
+    threshold: float
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """(kpi_id, time, score, predicted) for every row of ``features``."""
+        return _with_score(self.model, features).select(
+            KEY, "time", "score", (F.col("score") >= F.lit(self.threshold)).cast("int").alias("predicted"))
+
+
+def _with_score(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return model.transform(features).withColumn("score", vector_to_array("probability")[1])
+
+
+def fit_points(train: DataFrame, seed: int = 11, max_iter: int = 40) -> PointModel:
+    """Fit on the labelled rows of ``train``, some of which must have label 1.
 
     The decision threshold is the one with the best F1 on the training points, but never
     below 0.5: a point is flagged only when the model finds it at least as likely
-    anomalous as not. Running again with a later ``score_from`` refits on the newly
-    labelled days.
+    anomalous as not.
     """
-    features = materialize(features)  # read for fitting, for the threshold and for scoring
-    cutoff = F.lit(score_from).cast("timestamp")
-    train = features.where((F.col("time") < cutoff) & F.col("label").isNotNull()) \
-        .withColumn("_y", F.col("label").cast("double"))
+    train = train.where(F.col("label").isNotNull()).withColumn("_y", F.col("label").cast("double"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_x"),
         GBTClassifier(featuresCol="_x", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed),
     ]).fit(train)
-
-    def prob(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("score", vector_to_array("probability")[1])
-
-    fitted = prob(train)
     grid = [i / 40 for i in range(1, 40)]
-    stats = fitted.select(F.explode(F.array(*[F.lit(t) for t in grid])).alias("_t"), "score", "_y") \
+    stats = _with_score(model, train).select(F.explode(F.array(*[F.lit(t) for t in grid])).alias("_t"), "score", "_y") \
         .groupBy("_t").agg(
             F.sum(((F.col("score") >= F.col("_t")) & (F.col("_y") == 1)).cast("long")).alias("tp"),
             F.sum(((F.col("score") >= F.col("_t")) & (F.col("_y") == 0)).cast("long")).alias("fp"),
             F.sum(((F.col("score") < F.col("_t")) & (F.col("_y") == 1)).cast("long")).alias("fn"))
     best = stats.select("_t", (2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")))
                         .alias("_f1")).orderBy(F.col("_f1").desc_nulls_last(), "_t").first()
-    threshold = max(best["_t"], 0.5) if best is not None else 0.5
-    scored = prob(features.where(F.col("time") >= cutoff))
-    return scored.select(KEY, "time", "score",
-                         (F.col("score") >= F.lit(threshold)).cast("int").alias("predicted"))
+    return PointModel(model, max(best["_t"], 0.5) if best is not None else 0.5)
+
+
+def fit_and_score(features: DataFrame, score_from: dt.datetime) -> DataFrame:
+    """Fit on labelled points before ``score_from``; score every point from then on."""
+    features = materialize(features)  # read for fitting, for the threshold and for scoring
+    cutoff = F.lit(score_from).cast("timestamp")
+    return fit_points(features.where(F.col("time") < cutoff)).score(features.where(F.col("time") >= cutoff))
 
 
 def kpi_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ what the job wrote, read back as a table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from logloom.sources.envelope import IDENTITY
 from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous, database, kpi_store, live_alarms
+from logloom.streaming.kpi_model import LiveModel
 from logloom.streaming.replay import drain, run_to_end
 from logloom.streaming.sources import MESSAGE_SCHEMA, table_stream
 from logloom.streaming.windows import (
@@ -226,6 +228,15 @@ def stream_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_store.read_alerts(spark, work)
 
 
+def stream_kpi_model_scores(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2026, 3, 5)) -> DataFrame:
+    """Anomaly scores of the live KPI points, each day by a model of all labelled days before it."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream_kpi_model_scores")
+    model = LiveModel(spark, work, first_day)
+    drain(model.watch(table_stream(spark, data_dir, "metric_points"), f"{work}/checkpoint"))
+    return model.scores()
+
+
 def _read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     if not fs.exists(spark, folder):
         return spark.createDataFrame([], "rule string, key string, payload string")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from logloom.functions.time import floor_to_seconds
 from logloom.plans.common import SUCCESS_CODE
@@ -124,7 +125,7 @@ class LiveWindows:
 
     @staticmethod
     def _read(spark: SparkSession, folder: str, like: DataFrame, final: bool) -> DataFrame:
-        table = spark.read.schema(like.schema.add("final", "boolean")).parquet(folder)
+        table = spark.read.schema(StructType([*like.schema, StructField("final", BooleanType())])).parquet(folder)
         return table.where(F.col("final") == final).drop("final")
 
     def rest(self, spark: SparkSession) -> DataFrame | None:
