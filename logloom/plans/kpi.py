@@ -9,6 +9,7 @@ so a long series is spread over many tasks and each result is still exact.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -302,3 +303,49 @@ def kpi_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KPI: true positives, false positives, misses, precision and recall of the
     three-sigma detector."""
     return detector_evaluation(forecast_flags(_series(spark, data_dir)))
+
+
+TUNING_UNTIL = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
+
+
+def tuned_detectors(series: DataFrame, until: dt.datetime, widths=(30, 60, 120, 240, 480),
+                    factors=(2, 3, 4, 5)) -> DataFrame:
+    """Per KPI the forecast width and threshold factor with the best F1 on points before
+    ``until``, and how that choice does on the points from then on.
+
+    Ties go to the greater factor, then to the smaller width. Points without a label enter
+    forecasts but aren't judged.
+    """
+    frames = {}
+    for width in widths:
+        frames[f"_mean_{width}"] = (lambda n: lambda w: F.avg("value").over(w.rowsBetween(-n, -1)))(width)
+        frames[f"_sd_{width}"] = (lambda n: lambda w: F.stddev_samp("value").over(w.rowsBetween(-n, -1)))(width)
+    rows = framed(series, max(widths), 0, frames).where(F.col("label").isNotNull())
+    settings = [F.struct(
+        F.lit(width).alias("width"), F.lit(factor).alias("factor"),
+        F.coalesce((F.col("point_no") > width)
+                   & (F.abs(F.col("value") - F.col(f"_mean_{width}")) > factor * F.col(f"_sd_{width}")),
+                   F.lit(False)).alias("flagged")) for width in widths for factor in factors]
+    judged = rows.select(KEY, (F.col("time") < F.lit(until)).alias("early"), (F.col("label") == 1).alias("real"),
+                         F.explode(F.array(*settings)).alias("s"))
+
+    def count(early: bool, flagged: bool, real: bool) -> Column:
+        return F.count_if((F.col("early") == early) & (F.col("s.flagged") == flagged) & (F.col("real") == real))
+    counts = judged.groupBy(KEY, F.col("s.width").alias("width"), F.col("s.factor").alias("factor")).agg(
+        count(True, True, True).alias("_tp"), count(True, True, False).alias("_fp"), count(True, False, True).alias("_fn"),
+        count(False, True, True).alias("tp"), count(False, True, False).alias("fp"), count(False, False, True).alias("fn"))
+    wrong = F.col("_fp") + F.col("_fn")
+    f1 = F.when(F.col("_tp") + wrong > 0, 2 * F.col("_tp") / (2 * F.col("_tp") + wrong)).otherwise(0.0)
+    best = F.max_by(F.struct("width", "factor", f1.alias("train_f1"), "tp", "fp", "fn"),
+                    F.struct(f1, "factor", -F.col("width")))
+    chosen = counts.groupBy(KEY).agg(best.alias("_b")).select(KEY, "_b.*")
+    # a series without any label has nothing to tell the settings apart
+    unlabelled = series.select(KEY).distinct().join(chosen, KEY, "left_anti").select(
+        KEY, F.lit(min(widths)).alias("width"), F.lit(max(factors)).alias("factor"), F.lit(0.0).alias("train_f1"),
+        *[F.lit(0).cast("long").alias(c) for c in ("tp", "fp", "fn")])
+    return chosen.unionByName(unlabelled)
+
+
+def kpi_detector_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast detector's best setting for each KPI, chosen on early and tested on later days."""
+    return tuned_detectors(materialize(_series(spark, data_dir)), TUNING_UNTIL)

@@ -100,6 +100,32 @@ def incomplete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(codes_ok, F.lit("too_slow")).otherwise(F.lit("broken")).alias("reason")))
 
 
+def trade_outcomes(rows: DataFrame) -> DataFrame:
+    """Every trade of a device by the id in its marker lines, with its step codes and outcome.
+
+    Lines of other trades may lie between. Lines without an id are left out.
+    """
+    lines = markers(rows).select(
+        "device", F.regexp_extract("logContent", r"txn=\[([^\]]*)\]", 1).alias("trade_id"),
+        F.struct("event_time", "partition", "offset", F.col("rowNum").cast("int").alias("code")).alias("_step"))
+    trades = (lines.where(F.col("trade_id") != "").groupBy("device", "trade_id")
+              .agg(F.array_sort(F.collect_list("_step")).alias("_steps")))
+    codes = F.transform("_steps", lambda s: s["code"])
+    start, end = F.col("_steps")[0]["event_time"], F.element_at("_steps", -1)["event_time"]
+    outcome = (F.when(F.size(F.array_distinct(codes)) < len(TRADE_STEPS), "incomplete")
+               .when(F.size(codes) > len(TRADE_STEPS), "repeated")
+               .when(codes != F.array(*map(F.lit, TRADE_STEPS)), "disordered")
+               .when(micros_between(start, end) >= TRADE_WITHIN_SECONDS * 1_000_000, "slow")
+               .otherwise("completed"))
+    return trades.select("device", "trade_id", start.alias("start_time"), end.alias("end_time"),
+                         codes.alias("codes"), outcome.alias("outcome"))
+
+
+def trade_outcomes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every trade, rebuilt from the transaction id in its log lines."""
+    return trade_outcomes(trade_table(spark, data_dir))
+
+
 def trade_latency_by_device(spark: SparkSession, data_dir: str,
                             accuracy: int = 10_000) -> DataFrame:
     """Per device and day: completed trades, mean and approximate p50/p95 duration."""

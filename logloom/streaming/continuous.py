@@ -18,14 +18,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from logloom.functions.text import utf8_text
+from logloom.functions.text import int32_text, utf8_text
 from logloom.operators.parsing import (
     TRADE_RULE, TRANS_RULE, ParseRule, message_line, parse_trade_frame, parse_trans_frame,
 )
 from logloom.plans.common import TRADE_STEPS, TRADE_TOPIC, is_error, is_marker, is_trans_topic
 from logloom.plans.monitor_rules import MonitorRule, register_log_table, run_rule
 from logloom.operators.joins import lookup_join
-from logloom.plans.feeds import JOIN_WINDOW_MS, parse_ids, tokenize_keyed
+from logloom.operators.windows import fold_values
+from logloom.plans.feeds import JOIN_WINDOW_MS, halve_sum, parse_ids, tokenize_keyed
 from logloom.sinks.alerts import Sender, alert_sink, alert_table_sink
 from logloom.sinks.raw_table import RawTable
 from logloom.sinks.tables import batch_log_sink
@@ -124,10 +125,10 @@ def detect_trades(messages: DataFrame, path: str, checkpoint: str,
 
 
 def device_sessions(messages: DataFrame, gap: str = "60 seconds",
-                    delay: str = "3 hours") -> DataFrame:
+                    delay: str = "48 hours") -> DataFrame:
     """Per device, activity sessions of landed trade lines: lines less than ``gap`` apart
-    merge. Each session is emitted once the watermark has passed its end, so ``delay`` must
-    cover the time that lines take to arrive; later ones are left out."""
+    merge, and a late line can join two sessions. Each session is emitted once the watermark
+    has passed its end, so ``delay`` must cover the disorder of the lines' own times."""
     rows = (trade_rows_stream(messages).where(F.col("event_time").isNotNull())
             .withWatermark("event_time", delay))
     return (rows.groupBy("device", F.session_window("event_time", gap).alias("s"))
@@ -161,6 +162,24 @@ def join_feeds(lines: DataFrame, window_ms: int = JOIN_WINDOW_MS,
                     "left_ts_ms", "right_ts_ms", left["w"]["start"].alias("window_start"))
 
 
+def feed_windows(lines: DataFrame, size: str = "10 seconds", delay: str = "0 seconds") -> DataFrame:
+    """Number feeds in windows of arrival time: count, sum, bounds, values in order, and fold.
+
+    A window is emitted once any feed has a line after its end; a line that is no number, such
+    as a heartbeat, will do. ``delay`` is how much later than its neighbours a line may be read.
+    """
+    number = int32_text(F.col("line")).cast("bigint")
+    # lines that are no numbers stay in as nulls, because they too show how late it is
+    row = F.when(number.isNotNull(), F.struct("received_at", "seq", number.alias("v")))
+    windows = (lines.withWatermark("received_at", delay).groupBy("source", F.window("received_at", size).alias("w"))
+               .agg(F.array_sort(F.collect_list(row)).alias("_rows")).where(F.size("_rows") > 0)
+               .withColumn("values", F.transform("_rows", lambda r: r["v"])))
+    total = F.aggregate("values", F.lit(0).cast("bigint"), lambda a, x: a + x)
+    return windows.select("source", F.col("w.start").alias("window_start"), F.size("values").cast("bigint").alias("n"),
+                          total.alias("total"), F.array_min("values").alias("min_v"), F.array_max("values").alias("max_v"),
+                          "values", fold_values(F.col("values"), halve_sum).cast("bigint").alias("folded"))
+
+
 def print_stream(df: DataFrame, checkpoint: str, mode: str = "append",
                  trigger: Trigger = DRAIN) -> StreamingQuery:
     """Print every micro-batch to the driver's console (for development)."""

@@ -28,7 +28,7 @@ from logloom.sources.rules import load_rules, rule_table
 from logloom.sources.tables import log_messages
 from logloom.streaming import continuous, database, kpi_store, live_alarms
 from logloom.streaming.kpi_model import LiveModel
-from logloom.streaming.replay import drain, run_to_end
+from logloom.streaming.replay import FAR_AHEAD, drain, run_to_end
 from logloom.streaming.sources import MESSAGE_SCHEMA, table_stream
 from logloom.streaming.windows import (
     AGGREGATE_RULES, LiveWindows, WindowRule, alerts_of, send_windows, watch_windows,
@@ -168,6 +168,17 @@ def stream_branch_errors_per_minute(spark: SparkSession, data_dir: str) -> DataF
         F.col("group_value").alias("branch"), "window_start", "window_end", "n_trans", "n_errors")
 
 
+def stream_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second windows of every live number feed, each written once its time is over."""
+    use_utc(spark)
+    work = new_work_dir(spark, "stream_feed_windows")
+    lines = table_stream(spark, data_dir, "burst_lines").select("seq", "source", "line", "received_at")
+    run_to_end(lines, lambda rows: continuous.write_append(
+        continuous.feed_windows(rows), f"{work}/windows", f"{work}/checkpoint"), work,
+        beats=[(-1, "heartbeat", "", FAR_AHEAD)])
+    return spark.read.parquet(f"{work}/windows")
+
+
 def stream_join_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-second window join of the left and right feeds, run as a stream."""
     use_utc(spark)

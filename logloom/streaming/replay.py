@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.plans.common import TRADE_TOPIC, TRANS_TOPIC
-from logloom.streaming.sources import MESSAGE_SCHEMA, file_stream
+from logloom.streaming.sources import file_stream
 
 HEARTBEAT_PARTITION = -1
 FAR_AHEAD = dt.datetime(2100, 1, 1, 12, tzinfo=dt.timezone.utc)
@@ -33,15 +33,17 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def run_to_end(messages: DataFrame, start: Callable[[DataFrame], StreamingQuery], work: str) -> None:
-    """Run the job ``start`` on all of ``messages``, then restart it once with heartbeats.
+def run_to_end(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], work: str,
+               beats: list[tuple] | None = None) -> None:
+    """Run the job ``start`` on all of the stream ``rows``, then restart it once with heartbeats.
 
     ``start`` takes a stream and starts a query that drains it, always with the same
-    checkpoint. ``work`` is a new folder for the heartbeats.
+    checkpoint. ``work`` is a new folder for the heartbeats; ``beats`` are their rows if the
+    stream holds no broker messages.
     """
-    spark, folder = messages.sparkSession, f"{work}/heartbeats"
-    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(folder)
-    stream = messages.unionByName(file_stream(spark, folder, MESSAGE_SCHEMA, folder))
+    spark, folder, schema = rows.sparkSession, f"{work}/heartbeats", rows.schema
+    spark.createDataFrame([], schema).write.parquet(folder)
+    stream = rows.unionByName(file_stream(spark, folder, schema, folder))
     drain(start(stream))
-    spark.createDataFrame(heartbeats(FAR_AHEAD), MESSAGE_SCHEMA).write.mode("append").parquet(folder)
+    spark.createDataFrame(beats or heartbeats(FAR_AHEAD), schema).write.mode("append").parquet(folder)
     drain(start(stream))
