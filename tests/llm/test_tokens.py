@@ -84,14 +84,35 @@ def plain_count(word, scores):
 
 
 def test_token_counts_equal_separate_scoring(docs, piece_file):
-    scores, _ = token_counts.piece_scores(piece_file)
-    got = docs.select("text", token_counts.count_tokens("text").alias("c")).select("text", "c.*").collect()
+    logs = token_counts.learn_scores(docs)
+    scores = dict(zip(token_counts.model_pieces(piece_file), logs.tolist()))
+    got = docs.select("text", token_counts.count_tokens("text", logs).alias("c")).select("text", "c.*").collect()
     for r in got:
         words = r.text.split(" ") if r.text else []
         assert r.n_words == len(words)
         assert r.n_tokens == sum(plain_count("▁" + w, scores) for w in words)
 
 
+def test_estimated_probabilities():
+    """Made-up pieces: the words below are best told by "ab", which comes last by rank."""
+    pieces = ["a", "b", "c", "ba", "ab"]
+    scores = token_counts.estimate_scores({"abab": 50, "ab": 50, "c": 10, "\u6f22": 3, "c" * 65: 9}, pieces, rounds=10)
+    assert abs(np.exp(scores).sum() - 1) < 1e-9
+    assert np.exp(scores[4]) > 0.8 and scores[2] > scores[3]
+    # each round makes the words likelier
+    def likelihood(rounds):
+        logs = dict(zip(pieces, token_counts.estimate_scores({"abab": 5, "ba": 2}, pieces, rounds)))
+        return 5 * np.logaddexp.reduce([2 * logs["ab"], logs["a"] + logs["ba"] + logs["b"], 2 * (logs["a"] + logs["b"]),
+                                        logs["ab"] + logs["a"] + logs["b"], logs["a"] + logs["b"] + logs["ab"]]) \
+            + 2 * np.logaddexp(logs["ba"], logs["a"] + logs["b"])
+    assert likelihood(1) < likelihood(2) < likelihood(5)
+
+
+def test_token_counts_of_no_documents(docs):
+    logs = token_counts.learn_scores(docs.limit(0))
+    assert docs.limit(0).select(token_counts.count_tokens("text", logs)).collect() == []
+
+
 @pytest.mark.parametrize("counts", [[], [0, 0], [0, 5], [1, 1], [1] * 1000, [2 ** i for i in range(40)]])
 def test_code_lengths(counts):
     lengths = token_files.code_lengths(np.array(counts, np.int64))
