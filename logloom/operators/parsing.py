@@ -39,9 +39,9 @@ TEXT_SLOT = r".*"
 NO_SPACE_SLOT = r"[^ ]*"
 
 # Shapes accepted before a text field is converted to a typed value.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 @dataclass(frozen=True)
@@ -166,6 +166,22 @@ def extract_regex(pattern: str) -> tuple[str, list[str]]:
     return "".join(pieces), names
 
 
+#: Stands between the slots of a matched line; lines that hold it themselves are rare.
+MARK = "\x01"
+
+
+def _joined_slots(line: Column, regex: str, n: int) -> Column:
+    """The slots of a matching line, each after a mark: one regex run for all of them."""
+    return F.regexp_replace(line, regex, "".join(f"{MARK}${i}" for i in range(1, n + 1)))
+
+
+def _slot_texts(line: Column, joined: Column, regex: str, n: int) -> Column:
+    """An array of an empty text and the slots' texts; null for lines that don't match."""
+    by_slot = F.array(F.lit(""), *[F.regexp_extract(line, regex, i) for i in range(1, n + 1)])
+    return F.when(line.contains(MARK), F.when(line.rlike(regex), by_slot)) \
+        .when(joined.startswith(MARK), F.split(joined, MARK, n + 1))
+
+
 def convert(text: Column, spark_type: str) -> Column:
     """Convert one text field to ``spark_type``; null when the text does not fit."""
     if spark_type == "string":
@@ -179,7 +195,7 @@ def convert(text: Column, spark_type: str) -> Column:
     if spark_type == "int":
         return int32_text(text)
     if spark_type == "bigint":
-        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     raise ValueError(f"unsupported type {spark_type}")
 
 
@@ -218,11 +234,10 @@ def parse_frame(df: DataFrame, line_col: str, rule: ParseRule, types: dict[str,
         regex, slots = extract_regex(rule.pattern)
         if len(slots) != len(rule.fields):
             raise ValueError(f"rule {rule.rule_id!r}: {len(slots)} slots, {len(rule.fields)} fields")
-        staged = df.withColumn(f"{p}_m", F.coalesce(active & line.rlike(regex), F.lit(False)))
-        matched = F.col(f"{p}_m")
-        texts = {name: F.when(matched, F.regexp_extract(line, regex, i + 1))
-                 for i, name in enumerate(rule.fields)}
-        layout = matched
+        staged = df.withColumn(f"{p}_joined", F.when(active, _joined_slots(line, regex, len(slots)))) \
+            .withColumn(f"{p}_parts", _slot_texts(line, F.col(f"{p}_joined"), regex, len(slots))).drop(f"{p}_joined")
+        texts = {name: F.get(f"{p}_parts", i + 1) for i, name in enumerate(rule.fields)}
+        layout = F.col(f"{p}_parts").isNotNull()
     staged = staged.withColumns({f"{p}_t_{n}": c for n, c in texts.items()}) \
         .withColumn(f"{p}_layout", layout)
     text_cols = {n: F.col(f"{p}_t_{n}") for n in rule.fields}
@@ -231,9 +246,7 @@ def parse_frame(df: DataFrame, line_col: str, rule: ParseRule, types: dict[str,
     ok = F.col(f"{p}_layout") & conform_checks(
         text_cols, {n: F.col(f"{p}{n}") for n in rule.fields}, types, rule.required)
     staged = staged.withColumn(f"{p}_accepted", F.coalesce(ok, F.lit(False)))
-    drop = [f"{p}_t_{n}" for n in rule.fields] + [f"{p}_layout",
-                                                   f"{p}_parts" if rule.kind == "split" else f"{p}_m"]
-    return staged.drop(*drop)
+    return staged.drop(*[f"{p}_t_{n}" for n in rule.fields], f"{p}_layout", f"{p}_parts")
 
 
 def parse_trans_frame(df: DataFrame, line_col: str, rule: ParseRule = TRANS_RULE,

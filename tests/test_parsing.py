@@ -101,3 +101,26 @@ def test_integers_allow_no_line_break_and_times_no_overflow(spark):
     assert [r[0] for r in rows.select(int32_text(rows["t"])).collect()] == [12, None, None, 7]
     line = spark.createDataFrame([(1, "left", "k,1,9223372036854775807")], "seq long, source string, line string")
     assert [(r.ts_ms, r.event_time) for r in tokenize_keyed(line).collect()] == [(2 ** 63 - 1, None)]
+
+
+def test_slots_of_lines_that_hold_the_mark(spark):
+    """Made-up trade lines, some with the control character that joins slots."""
+    from logloom.operators.parsing import MARK, parse_trade_frame
+    lines = [f"10:00:00:001 INFO a.b 234 | x{MARK}y", f"10:00:00:001 IN{MARK}FO a.b 234 | x", f"{MARK}", f"{MARK}a | b",
+             "10:00:00:001 INFO a.b 234 | x | y", "10:00:00:001 INFO a.b 234 | ", "10:00:00:001 INFO a.b x | y", None]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string") \
+        .selectExpr("*", "timestamp '2026-03-02 12:00:00' AS ts")
+    got = parse_trade_frame(rows, "line", "ts").orderBy("i").select("_accepted", "logLevel", "rowNum", "logContent")
+    assert [tuple(r) for r in got.collect() if r[0]] == [
+        (True, "INFO", 234, f"x{MARK}y"), (True, f"IN{MARK}FO", 234, "x"), (True, "INFO", 234, "x | y"),
+        (True, "INFO", 234, "")]
+
+
+def test_a_final_line_break_is_no_part_of_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from logloom.operators.parsing import convert
+    texts = spark.createDataFrame([("12\r", "2026-03-02\n", "2026-03-02 10:00:00\r\n")], "n string, d string, t string")
+    row = texts.select(convert(F.col("n"), "double"), convert(F.col("n"), "bigint"), convert(F.col("d"), "date"),
+                       convert(F.col("t"), "timestamp")).first()
+    assert list(row) == [None] * 4
