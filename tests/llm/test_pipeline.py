@@ -19,3 +19,14 @@ def test_stages_keep_clean_documents(spark, data_root):
 
 def test_stages_take_odd_rows(spark, data_root):
     assert corpus_pipeline.run(spark, f"{data_root}/odd").count() > 0
+
+
+def test_benchmark_stage_tells_rows_with_one_id_apart(spark, scratch):
+    """Made-up texts; one item of ten words."""
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(5, f"x {item}"), (5, "clean"), (None, item), (None, "clean too"), (6, None)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, "clean"), (None, "clean too"), (6, None)], key=str)
+    assert corpus_pipeline.without_benchmarks(spark, docs.limit(0), scratch).collect() == []
