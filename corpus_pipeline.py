@@ -36,9 +36,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Rows are told apart by a hash of id and text, so null and repeated ids do no harm; null
+    texts stay.
+    """
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = benchmark_overlap(named.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
