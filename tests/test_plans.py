@@ -1,7 +1,7 @@
 """Plan checks: parsing stays in native expressions, filters and columns reach the scan,
 and ordered per-device work is partitioned by device and time bucket."""
 
-from logloom.plans import trades, transactions
+from logloom.plans import messages, trades, transactions
 from logloom.sources.tables import log_messages
 
 
@@ -35,3 +35,9 @@ def test_trade_matching_partitions_by_device_and_bucket(spark, small_dir):
     assert "_bucket" in full
     assert "hashpartitioning(device" in full.replace(" ", "") or "hashpartitioning(device#" in full
     assert log_messages(spark, small_dir).count() > 0
+
+
+def test_quarantine_parses_each_message_once(spark, small_dir):
+    dispatched = messages._dispatch(spark, small_dir, with_text=True)
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (dispatched, messages.quarantine(dispatched))]
+    assert 0 < plans[1].count("regexp_replace") <= plans[0].count("regexp_replace")
