@@ -3,7 +3,7 @@
 The distinct words of a batch go into a trie. The best segmentation of a prefix is the
 same for every word that begins with it, so each trie node is scored once from its
 ancestors; the node where a word ends holds the word's token count. The probabilities of
-the pieces are estimated on a sample of the texts by expectation-maximisation.
+the pieces are estimated on all texts by expectation-maximisation.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.pretokens import batches, distinct_words, sums
+from logloom.session import materialize
 from logloom.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
@@ -39,57 +41,85 @@ def _scores(model_file: str, logs: bytes) -> dict[str, float]:
     return dict(zip(model_pieces(model_file), np.frombuffer(logs).tolist()))
 
 
-def _expected(word: str, scores: dict[str, float], longest: int) -> dict[str, float]:
-    """How often each piece occurs in a word, on average over its segmentations."""
-    n = len(word)
-    ends = [[(i, scores[word[j:i]]) for i in range(j + 1, min(n, j + longest) + 1) if word[j:i] in scores]
-            + [(j + 1, BYTE_SCORE * len(word[j].encode("utf-8", "surrogatepass")))] for j in range(n)]
-    before, after = [1.0] + [0.0] * n, [0.0] * n + [1.0]  # probabilities of what precedes and follows a place
-    for j in range(n):
-        for i, score in ends[j]:
-            before[i] += before[j] * math.exp(score)
-    for j in range(n - 1, -1, -1):
-        after[j] = sum(after[i] * math.exp(score) for i, score in ends[j])
+def expected_pieces(words: Iterable[tuple[str, int]], scores: dict[str, float]) -> dict[str, float]:
+    """How often each piece occurs in the counted words, on average over their segmentations.
+
+    Each node of the words' trie knows how likely its last token is each of the fitting pieces.
+    From the longest prefixes down, a node's occurrences pass to the nodes before those tokens.
+    """
+    longest = max(map(len, scores))
+    child: dict[tuple[int, str], int] = {}
+    total, times, last = [0.0], [0.0], [[]]
+    for word, n in words:
+        path = [0]
+        for i, char in enumerate(word, 1):
+            step = (path[-1], char)
+            node = child.get(step)
+            if node is None:
+                size = len(char.encode("utf-8", "surrogatepass"))
+                ways = [(path[-1], "", total[path[-1]] + BYTE_SCORE * size)]
+                for start in range(max(0, i - longest), i):
+                    piece = word[start:i]
+                    if piece in scores:
+                        ways.append((path[start], piece, total[path[start]] + scores[piece]))
+                top = max(w[2] for w in ways)
+                whole = top + math.log(sum([math.exp(w[2] - top) for w in ways]))
+                node = child[step] = len(total)
+                total.append(whole)
+                times.append(0.0)
+                last.append([(before, piece, math.exp(score - whole)) for before, piece, score in ways])
+            path.append(node)
+        times[path[-1]] += n
     found: dict[str, float] = {}
-    for j in range(n):
-        for i, score in ends[j][:-1]:
-            if before[n]:
-                found[word[j:i]] = found.get(word[j:i], 0.0) + before[j] * math.exp(score) * after[i] / before[n]
+    for node in range(len(total) - 1, 0, -1):
+        for before, piece, share in last[node]:
+            times[before] += times[node] * share
+            if piece:
+                found[piece] = found.get(piece, 0.0) + times[node] * share
     return found
 
 
-def estimate_scores(words: dict[str, int], pieces: list[str], rounds: int = 3) -> np.ndarray:
+def estimate_scores(words: dict[str, int] | DataFrame, pieces: list[str], rounds: int = 3,
+                    expect: Callable[..., dict[str, float]] | None = None) -> np.ndarray:
     """Log-probabilities of ``pieces`` that make the counted ``words`` likely.
 
     Pieces that never occur keep a small probability. The first guess is Zipf's law, since
-    models list their pieces by falling frequency. Words of over 64 characters don't count.
+    models list their pieces by falling frequency. ``expect(words, logs)`` finds how often
+    each piece is expected; by default ``words`` is a dict that is worked through here.
     """
-    logs, longest = -np.log(np.arange(1, len(pieces) + 1)), max(map(len, pieces))
+    logs = -np.log(np.arange(1, len(pieces) + 1))
     logs -= np.log(np.exp(logs).sum())
-    place = {p: i for i, p in enumerate(pieces)}
     for _ in range(rounds):
-        scores, counts = dict(zip(pieces, logs.tolist())), np.full(len(pieces), 0.1)
-        for word, n in words.items():
-            if len(word) <= 64:
-                for piece, times in _expected(word, scores, longest).items():
-                    counts[place[piece]] += n * times
+        found = expect(words, logs) if expect else expected_pieces(words.items(), dict(zip(pieces, logs.tolist())))
+        counts = np.array([0.1 + found.get(p, 0.0) for p in pieces])
         logs = np.log(counts / counts.sum())
     return logs
 
 
-def learn_scores(docs: DataFrame, model_file: str | None = None, sample: int = 1000, max_chars: int = 1000) -> np.ndarray:
-    """Log-probabilities of the model's pieces in ``docs``.
+def learn_scores(docs: DataFrame, model_file: str | None = None) -> np.ndarray:
+    """Log-probabilities of the model's pieces in all texts of ``docs``.
 
-    They are estimated on about ``sample`` texts that a hash of doc_id chooses, of each at
-    most ``max_chars`` characters from anywhere in it.
+    The distinct words are counted once; every round then goes through them in parallel and
+    brings back one figure for each piece.
     """
-    filled = docs.where(F.length("text") > 0)
-    share = min(1.0, sample / max(1, filled.count()))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - max_chars + 1))
-    part = F.substring(F.col("text"), (start + 1).cast("int"), F.lit(max_chars))
-    words = (filled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
-             .select(F.explode(F.split(part, " ")).alias("word")).groupBy("word").count().collect())
-    return estimate_scores({SPACE + r["word"]: r["count"] for r in sorted(words)}, model_pieces(_file(model_file)))
+    words = materialize(docs.where(F.length("text") > 0).select(F.explode(F.split("text", " ")).alias("word"))
+                        .groupBy("word").count().orderBy("word"))  # neighbours share prefixes
+
+    def expect(words: DataFrame, logs: np.ndarray) -> dict[str, float]:
+        packed = logs.tobytes()
+
+        def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scores = _scores(_file(model_file), packed)
+            for part in parts:
+                spelled = (SPACE + w for w in part.column(0).to_pylist())
+                found = expected_pieces(zip(spelled, part.column(1).to_pylist()), scores)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], ["piece", "times"])
+
+        exact = F.sum(F.col("times").cast("decimal(28,9)"))  # the same in whatever order tasks end
+        rows = words.mapInArrow(count, "piece string, times double").groupBy("piece").agg(exact.alias("times"))
+        return {r["piece"]: float(r["times"]) for r in rows.collect()}
+    return estimate_scores(words, model_pieces(_file(model_file)), expect=expect)
 
 
 def _file(model_file: str | None) -> str:

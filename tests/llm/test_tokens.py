@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,11 +95,11 @@ def test_token_counts_equal_separate_scoring(docs, piece_file):
 
 
 def test_estimated_probabilities():
-    """Made-up pieces: the words below are best told by "ab", which comes last by rank."""
+    """Made-up pieces: the words below are best told by "c" and by "ab", which comes last by rank."""
     pieces = ["a", "b", "c", "ba", "ab"]
     scores = token_counts.estimate_scores({"abab": 50, "ab": 50, "c": 10, "\u6f22": 3, "c" * 65: 9}, pieces, rounds=10)
     assert abs(np.exp(scores).sum() - 1) < 1e-9
-    assert np.exp(scores[4]) > 0.8 and scores[2] > scores[3]
+    assert np.allclose(np.exp(scores[[2, 4]]), [595 / 745, 150 / 745], atol=1e-3) and scores[2] > scores[3]
     # each round makes the words likelier
     def likelihood(rounds):
         logs = dict(zip(pieces, token_counts.estimate_scores({"abab": 5, "ba": 2}, pieces, rounds)))
@@ -108,6 +109,15 @@ def test_estimated_probabilities():
     assert likelihood(1) < likelihood(2) < likelihood(5)
 
 
+def test_every_text_counts_for_the_probabilities(spark, piece_file):
+    """Made-up texts: one rare word in each, and one text that is long."""
+    texts = [f"the n{i}" for i in range(3000)] + ["of " * 5000 + "international"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = Counter("\u2581" + w for t in texts for w in t.split(" "))
+    want = token_counts.estimate_scores(words, token_counts.model_pieces(piece_file))
+    assert np.allclose(token_counts.learn_scores(docs), want, atol=1e-6)
+
+
 def test_token_counts_of_no_documents(docs):
     logs = token_counts.learn_scores(docs.limit(0))
     assert docs.limit(0).select(token_counts.count_tokens("text", logs)).collect() == []
