@@ -1,6 +1,7 @@
 """Tokenization with merge dropout, token counts and token files."""
 
 import os
+import sys
 import zlib
 from collections import Counter
 
@@ -109,6 +110,43 @@ def test_estimated_probabilities():
     assert likelihood(1) < likelihood(2) < likelihood(5)
 
 
+def segmentations(word, pieces):
+    if not word:
+        return [[]]
+    return [[p, *rest] for p in pieces if word.startswith(p) for rest in segmentations(word[len(p):], pieces)]
+
+
+def test_estimate_equals_listing_all_segmentations():
+    pieces = ["a", "b", "ab", "ba", "aba", "bab", "c"]
+    words = {"": 4, "a": 1, "ab": 3, "abab": 2, "ababa": 5, "abc": 7, "b": 2, "cabab": 1, "cababbaba": 3}
+    first = 1 / np.arange(1, 8)
+    chance = dict(zip(pieces, first / first.sum()))
+    want = Counter(dict.fromkeys(pieces, 0.1))
+    for word, n in words.items():
+        found = [(np.prod([chance[p] for p in s]), s) for s in segmentations(word, pieces)]
+        for weight, s in found:
+            for p in s:
+                want[p] += n * weight / sum(w for w, _ in found)
+    got = np.exp(token_counts.estimate_scores(words, pieces, rounds=1))
+    assert np.allclose(got, [want[p] / want.total() for p in pieces], atol=1e-6)
+    assert np.allclose(np.exp(token_counts.estimate_scores({}, pieces)), 1 / 7)
+
+
+def test_words_are_scored_side_by_side():
+    """Ten times the words take hardly more calls, as whole arrays of prefixes are scored at once."""
+    def calls(n):
+        seen = []
+        words = {f"{i:06d}": 1 for i in range(n)}
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            token_counts.estimate_scores(words, [*"0123456789", "00", "12"])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+    calls(10)  # prepares the pieces
+    assert calls(5000) < 2 * calls(500)
+
+
 def test_every_text_counts_for_the_probabilities(spark, piece_file):
     """Made-up texts: one rare word in each, and one text that is long."""
     texts = [f"the n{i}" for i in range(3000)] + ["of " * 5000 + "international"]
