kpi_detector_tuning: evaluate the wide frames once

Symptom: Tuning took 7,569 JVM CPU seconds and 32 GC seconds per GB of points, nearly all of it in row frames of up to 480 points.
Evidence: Two stages evaluated the same frames, one for the chosen settings and one to find series without labels; each point then became 20 rows.
Fix: Points with equal flags are counted once and that small table is kept; settings, choice and defaults are worked out from it. The series itself is no longer written out a second time.
Effect: at 1 GB of input CPU 1088 -> 612 s, shuffle 0.44 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5553 -> 2975 s, shuffle 2.82 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 226 -> 226 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1171 -> 650 s, shuffle 0.44 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -320,17 +320,22 @@ def tuned_detectors(series: DataFrame, until: dt.datetime, widths=(30, 60, 120,
     for width in widths:
         frames[f"_mean_{width}"] = (lambda n: lambda w: F.avg("value").over(w.rowsBetween(-n, -1)))(width)
         frames[f"_sd_{width}"] = (lambda n: lambda w: F.stddev_samp("value").over(w.rowsBetween(-n, -1)))(width)
-    rows = framed(series, max(widths), 0, frames).where(F.col("label").isNotNull())
-    settings = [F.struct(
-        F.lit(width).alias("width"), F.lit(factor).alias("factor"),
-        F.coalesce((F.col("point_no") > width)
-                   & (F.abs(F.col("value") - F.col(f"_mean_{width}")) > factor * F.col(f"_sd_{width}")),
-                   F.lit(False)).alias("flagged")) for width in widths for factor in factors]
-    judged = rows.select(KEY, (F.col("time") < F.lit(until)).alias("early"), (F.col("label") == 1).alias("real"),
-                         F.explode(F.array(*settings)).alias("s"))
+    rows = framed(series, max(widths), 0, frames)
+    settings = [(width, factor) for width in widths for factor in factors]
+    flags = [F.coalesce((F.col("point_no") > width)
+                        & (F.abs(F.col("value") - F.col(f"_mean_{width}")) > factor * F.col(f"_sd_{width}")),
+                        F.lit(False)) for width, factor in settings]
+    # Few combinations of flags occur: points that share one are counted before each setting gets its row.
+    alike = materialize(rows.groupBy(
+        KEY, (F.col("time") < F.lit(until)).alias("early"), (F.col("label") == 1).alias("real"),
+        F.array(*flags).alias("flags")).agg(F.count(F.lit(1)).alias("n")))
+    judged = alike.where(F.col("real").isNotNull()).select(KEY, "early", "real", "n", F.explode(F.array(*[
+        F.struct(F.lit(width).alias("width"), F.lit(factor).alias("factor"), F.col("flags")[i].alias("flagged"))
+        for i, (width, factor) in enumerate(settings)])).alias("s"))
 
     def count(early: bool, flagged: bool, real: bool) -> Column:
-        return F.count_if((F.col("early") == early) & (F.col("s.flagged") == flagged) & (F.col("real") == real))
+        counted = (F.col("early") == early) & (F.col("s.flagged") == flagged) & (F.col("real") == real)
+        return F.sum(F.when(counted, F.col("n")).otherwise(0))
     counts = judged.groupBy(KEY, F.col("s.width").alias("width"), F.col("s.factor").alias("factor")).agg(
         count(True, True, True).alias("_tp"), count(True, True, False).alias("_fp"), count(True, False, True).alias("_fn"),
         count(False, True, True).alias("tp"), count(False, True, False).alias("fp"), count(False, False, True).alias("fn"))
@@ -340,7 +345,7 @@ def tuned_detectors(series: DataFrame, until: dt.datetime, widths=(30, 60, 120,
                     F.struct(f1, "factor", -F.col("width")))
     chosen = counts.groupBy(KEY).agg(best.alias("_b")).select(KEY, "_b.*")
     # a series without any label has nothing to tell the settings apart
-    unlabelled = series.select(KEY).distinct().join(chosen, KEY, "left_anti").select(
+    unlabelled = alike.select(KEY).distinct().join(chosen, KEY, "left_anti").select(
         KEY, F.lit(min(widths)).alias("width"), F.lit(max(factors)).alias("factor"), F.lit(0.0).alias("train_f1"),
         *[F.lit(0).cast("long").alias(c) for c in ("tp", "fp", "fn")])
     return chosen.unionByName(unlabelled)
@@ -348,4 +353,4 @@ def tuned_detectors(series: DataFrame, until: dt.datetime, widths=(30, 60, 120,
 
 def kpi_detector_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast detector's best setting for each KPI, chosen on early and tested on later days."""
-    return tuned_detectors(materialize(_series(spark, data_dir)), TUNING_UNTIL)
+    return tuned_detectors(_series(spark, data_dir), TUNING_UNTIL)

@@ -158,3 +158,20 @@ def test_window_clusters_find_planted_anomalies(spark, small_dir):
     share = {r.abnormal: r.share for r in
              j.groupBy("abnormal").agg(F.avg(F.col("label").cast("double")).alias("share")).collect()}
     assert share[True] > 10 * share[False]
+
+
+def test_tuning_evaluates_frames_once_and_covers_unlabelled_series(spark):
+    # made-up points: a peak is labelled on each side of the cut, other series have no label
+    cut = pd.Timestamp("2026-03-07", tz="UTC")
+    rows = []
+    for i in range(200):
+        time, peak = cut + pd.Timedelta(minutes=i - 100), i in (80, 160)
+        rows += [("peaks", time.to_pydatetime(), 50.0 if peak else float(i % 3), int(peak), i + 1),
+                 ("unlabelled", time.to_pydatetime(), float(i % 3), None, i + 1),
+                 (None, time.to_pydatetime(), float(i % 3), None, i + 1)]
+    series = spark.createDataFrame(rows, "kpi_id string, time timestamp, value double, label int, point_no long")
+    tuned = kpi.tuned_detectors(series, cut.to_pydatetime(), (30, 60))
+    # the costly frames have been evaluated once, neither choice nor defaults do it again
+    assert "Window" not in tuned._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["kpi_id"]: tuple(r)[1:] for r in tuned.collect()}
+    assert got == {"peaks": (30, 5, 1.0, 1, 0, 0), "unlabelled": (30, 5, 0.0, 0, 0, 0), None: (30, 5, 0.0, 0, 0, 0)}
