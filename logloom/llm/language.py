op4_language: apply the network's filters to few windows at once

Symptom: Language identification took 573 Python CPU seconds per GB of documents, nearly all in the network's convolution.
Evidence: Each of four filter widths copied the embedded bytes, multiplied them for 256 windows at a time and added its bias at every place; the answers far exceeded the processor's cache.
Fix: Filters of all widths are applied in one product to eight windows at a time, and the bias is added after the maximum.
Effect: at 0.6 GB of input CPU 716 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5590 -> 3318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 125 -> 71 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 309 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,6 +22,7 @@ from logloom.sources.tables import read_table
 UNKNOWN = "und"
 WINDOW = 192  # bytes
 EMBED, FILTERS, WIDTHS = 8, 24, (2, 3, 4, 5)
+BLOCK = 8  # windows read at once
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -47,8 +48,26 @@ class ByteNetwork:
                 + bias[:, None, None]
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        best = np.concatenate([x.max(axis=2) for x in self.answers(windows)]).T
-        return _log_softmax(np.maximum(best, 0) @ self.out + self.out_bias)
+        """Of each language, for every window.
+
+        Filters of all widths, the narrow ones filled up with zeros, are applied in one product,
+        to few windows at a time so that its result stays in the processor's cache.
+        """
+        widest = max(WIDTHS)
+        filters = np.concatenate([np.pad(f, ((0, widest * EMBED - len(f)), (0, 0))) for f in self.filters], axis=1).T
+        best = np.empty((len(filters), len(windows)), np.float32)
+        for at in range(0, len(windows), BLOCK):
+            part = windows[at:at + BLOCK]
+            seen = np.zeros((len(part), part.shape[1] + widest - 1, EMBED), np.float32)
+            seen[:, :part.shape[1]] = self.embedding[part]
+            runs = np.lib.stride_tricks.as_strided(
+                seen, (*part.shape, widest * EMBED), seen.strides, writeable=False)
+            answers = (filters @ runs.reshape(-1, widest * EMBED).T).reshape(len(WIDTHS), FILTERS, *part.shape)
+            for k, width in enumerate(WIDTHS):
+                places = part.shape[1] - width + 1
+                best[k * FILTERS:(k + 1) * FILTERS, at:at + BLOCK] = answers[k, :, :, :places].max(axis=2)
+        best += np.concatenate(self.biases)[:, None]
+        return _log_softmax(np.maximum(best.T, 0) @ self.out + self.out_bias)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
